@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
+import warnings
 
 from pyspark.sql import SparkSession
 
@@ -18,9 +20,10 @@ def state_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        # Only a session without a cluster setting (a local run) gets here.
+        root = tempfile.mkdtemp(prefix="tabscope-state-")
+        warnings.warn(f"spark.checkpoint.dir is unset; using {root} for job state")
+        spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 
