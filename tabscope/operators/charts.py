@@ -91,6 +91,8 @@ def _bin(v, m: float, M: float, bins: int):
 def histogram(df: DataFrame, column: str, bins: int = 20) -> DataFrame:
     """Equal-width bins from min to max of the non-null values; the last bin is closed."""
     dt = df.schema[column].dataType
+    if not is_numeric(dt):
+        raise ValueError(f"column {column} is not numeric")
     v = as_double(column, dt)
     spark = df.sparkSession
     schema = "bin int, lo double, hi double, count bigint"
@@ -265,7 +267,10 @@ def group_agg_topk(df: DataFrame, x: str, y: str, aggs: Iterable[str] = ("mean",
         if a not in known:
             raise ValueError(f"unknown aggregate: {a}")
     xv = clean(x, df.schema[x].dataType)
-    yv = as_double(y, df.schema[y].dataType)
+    ydt = df.schema[y].dataType
+    if not is_numeric(ydt) and any(a != "count" for a in aggs):
+        raise ValueError(f"column {y} is not numeric")
+    yv = as_double(y, ydt) if is_numeric(ydt) else clean(y, ydt)
     grouped = df.where(xv.isNotNull()).groupBy(xv.cast("string").alias("x")).agg(
         *[known[a](yv).cast("double").alias(a) for a in aggs])
     long = grouped.select("x", F.inline(F.array(*[F.struct(F.lit(a).alias("agg"), F.col(a).alias("y")) for a in aggs])))
