@@ -273,11 +273,6 @@ def _quality_cards(df: DataFrame, exclude: Iterable[str], stats: DataFrame) -> l
     return [cs, sp]
 
 
-def quality_rules() -> list[tuple[str, InsightRule]]:
-    """The bundled data-quality rules (constant and sparse columns) as pluggable rules."""
-    return []
-
-
 def run_custom_rules(df: DataFrame, rules: Sequence[tuple[str, InsightRule]]) -> list[DataFrame]:
     """Run user rules in order; a rule that fails is skipped.
 
@@ -303,11 +298,11 @@ def run_custom_rules(df: DataFrame, rules: Sequence[tuple[str, InsightRule]]) ->
 
 
 def insight_report(df: DataFrame, exclude: Iterable[str] = (), order_by: str | None = None,
-                   custom_rules: Sequence[tuple[str, InsightRule]] = ()) -> DataFrame:
+                   custom_rules: Sequence[tuple[str, InsightRule]] = (), stats: DataFrame | None = None) -> DataFrame:
     """All cards, ranked: built-ins by severity (warning, success, info), stable in rule
     and column order; then constant and sparse cards; then custom rules' cards."""
     fields = _fields(df, exclude)
-    stats = profile.column_stats(df, fields)
+    stats = stats if stats is not None else profile.column_stats(df, fields)
     sev = F.create_map(*[x for i, s in enumerate(SEVERITY_ORDER) for x in (F.lit(s), F.lit(i))])
     parts = []
     for c in _cards(df, exclude, stats, order_by):

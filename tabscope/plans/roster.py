@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from ..operators import browse, charts, insights, pii, profile, sqlops
+from ..operators import approx, browse, charts, insights, pii, profile, sqlops
 from ..session import new_job_dir
 from ..sources.tables import read_table
 
@@ -266,3 +266,18 @@ GROUP BY ROLLUP(dept, remote)
 
 def sql_grouping_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sqlops.sql_query(roster(spark, tables_dir), SQL_GROUPING_SETS_TEXT)
+
+
+# ---- very large tables --------------------------------------------------------------------
+
+
+def approx_numeric_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.numeric_summary(roster(spark, tables_dir), EXCLUDE)
+
+
+def approx_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.column_profile(roster(spark, tables_dir), EXCLUDE)
+
+
+def approx_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.outliers(roster(spark, tables_dir), EXCLUDE)
