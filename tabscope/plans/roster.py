@@ -281,3 +281,12 @@ def approx_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.outliers(roster(spark, tables_dir), EXCLUDE)
+
+
+def csv_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Roster id, name, department, salary and notes as CSV text, written under `out_dir`."""
+    from ..sources.csv_files import csv_records, export_csv
+    recs = csv_records(roster(spark, tables_dir), [ORDER_KEY, "full_name", "dept", "salary", "notes"], ORDER_KEY)
+    out_dir = out_dir or new_job_dir(spark, "csv_export")
+    export_csv(recs, f"{out_dir}/csv")
+    return recs
