@@ -42,23 +42,30 @@ def numeric_summary(df: DataFrame, exclude: Iterable[str] = (), accuracy: int =
 def column_profile(df: DataFrame, exclude: Iterable[str] = (), rsd: float = 0.01,
                    exact_below: int = 40) -> DataFrame:
     """Exact null percentages and HyperLogLog++ distinct counts; columns whose estimate is
-    at most `exact_below` are recounted exactly (a cheap pass: they have few values)."""
+    at most `exact_below` are recounted exactly (a cheap pass: they have few values).
+
+    The table is unpivoted to (position, value) and each column gets one sketch
+    in a grouped aggregation, so the sketch buffers do not multiply with the
+    column count inside one generated aggregate; Spark merges partial sketches.
+    """
     fields = analysed_fields(df, exclude)
     spark = df.sparkSession
-    row = df.agg(F.count(F.lit(1)).alias("n"), F.array(*[F.struct(
-        F.count_if(as_text(f.name, f.dataType).isNull()).alias("nulls"),
-        F.approx_count_distinct(as_text(f.name, f.dataType), rsd).alias("approx"))
-        for f in fields]).alias("a")).first()
-    n = row["n"]
-    small = [f for f, s in zip(fields, row["a"]) if s["approx"] <= exact_below]
+    long = profile.long_text(df, fields)
+    rows = long.groupBy("position").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("value").isNull()).alias("nulls"),
+        F.approx_count_distinct("value", rsd).alias("approx")).collect()
+    by_pos = {r["position"]: r for r in rows}
+    small = [f for i, f in enumerate(fields) if by_pos.get(i + 1) is None or by_pos[i + 1]["approx"] <= exact_below]
     exact = {}
     if small:
         exact = {r["column"]: r["distinct_count"]
                  for r in profile.column_stats(df, small).select("column", "distinct_count").collect()}
     out = []
-    for i, (f, s) in enumerate(zip(fields, row["a"])):
-        null_pct = 0.0 if n == 0 else s["nulls"] * 100.0 / n
-        out.append((f.name, i + 1, type_name(f.dataType), null_pct, int(exact.get(f.name, s["approx"]))))
+    for i, f in enumerate(fields):
+        r = by_pos.get(i + 1)
+        n, nulls, est = (r["n"], r["nulls"], r["approx"]) if r else (0, 0, 0)
+        null_pct = 0.0 if n == 0 else nulls * 100.0 / n
+        out.append((f.name, i + 1, type_name(f.dataType), null_pct, int(exact.get(f.name, est))))
     res = spark.createDataFrame(out, "column string, position int, dtype string, null_raw double, approx_distinct bigint")
     return res.select("column", "position", "dtype", round_even(F.col("null_raw"), 1).alias("null_pct"), "approx_distinct")
 

@@ -67,24 +67,42 @@ def _normalise(v: np.ndarray) -> np.ndarray:
     return v / n if n > 0 else v
 
 
-def cosine_cells(units: DataFrame, n_cells: int | None = None, max_iter: int = 100, seed: int = 7):
+def _sample_kmeans(x: np.ndarray, c: int, iters: int = 50) -> np.ndarray:
+    """Spherical k-means on a small in-memory sample (the starting centroids)."""
+    centers = x[np.linspace(0, len(x) - 1, c).astype(int)].copy()
+    for _ in range(iters):
+        cell = np.argmax(x @ centers.T, axis=1)
+        new = centers.copy()
+        for i in range(c):
+            m = x[cell == i].sum(axis=0)
+            if np.linalg.norm(m) > 0:
+                new[i] = m / np.linalg.norm(m)
+        if np.allclose(new, centers):
+            break
+        centers = new
+    return centers
+
+
+def cosine_cells(units: DataFrame, n_cells: int | None = None, max_iter: int = 100, seed: int = 7,
+                 sample_rows: int = 20_000):
     """Spherical k-means to a fixed point. Returns (assigned DataFrame, centers array).
 
-    Starts from Spark ML's cosine k-means, then runs Lloyd steps until the
-    centroids stop moving; an empty cell is re-seeded with the vector farthest
-    from its own centroid.
+    Starting centroids come from k-means on a bounded random sample (at most
+    `sample_rows` vectors); Lloyd steps over all vectors then run to the fixed
+    point — assign each vector to its nearest centroid, move each centroid to
+    the normalised sum of its members — until the centroids stop moving. An
+    empty cell is re-seeded with the vector farthest from its own centroid.
+    Each step is one Spark job; only the c centroids come back.
     """
-    from pyspark.ml.clustering import KMeans
-    from pyspark.ml.functions import array_to_vector
-
+    units = units.cache()
     n = units.count()
-    c = n_cells or max(1, math.ceil(math.sqrt(n)))
-    c = min(c, n)
-    feats = units.select(array_to_vector("u").alias("features"))
-    model = KMeans(k=c, distanceMeasure="cosine", seed=seed, maxIter=30, tol=1e-9).fit(feats)
-    centers = np.array([_normalise(np.asarray(x)) for x in model.clusterCenters()])
-    if len(centers) < c:  # fewer distinct starting points than cells: pad, re-seeded below
-        centers = np.vstack([centers, np.zeros((c - len(centers), centers.shape[1]))])
+    c = max(1, min(n_cells or math.ceil(math.sqrt(n)), n))
+    frac = min(1.0, 2.0 * sample_rows / max(n, 1))
+    sample = units.sample(fraction=frac, seed=seed).limit(sample_rows).select("u").collect()
+    if len(sample) < c:
+        sample = units.orderBy(F.xxhash64(F.col(units.columns[0]), F.lit(seed))).limit(c).select("u").collect()
+    x = np.array([np.asarray(r["u"], dtype=float) for r in sample])
+    centers = _sample_kmeans(x, c)
     dim = centers.shape[1]
     for _ in range(max_iter):
         assigned = assign(units, centers)
@@ -92,7 +110,7 @@ def cosine_cells(units: DataFrame, n_cells: int | None = None, max_iter: int = 1
         empty = [i for i in range(c) if i not in sums]
         new = np.array([_normalise(sums[i]) if i in sums else centers[i] for i in range(c)])
         if empty:
-            far = assigned.orderBy(F.col("sim").asc(), "cell").limit(len(empty)).select("u").collect()
+            far = assigned.orderBy(F.col("sim").asc(), F.col(units.columns[0])).limit(len(empty)).select("u").collect()
             for i, r in zip(empty, far):
                 new[i] = _normalise(np.asarray(r["u"]))
         if not empty and np.allclose(new, centers, rtol=0, atol=1e-13):

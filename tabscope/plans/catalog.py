@@ -7,9 +7,12 @@ fresh job folder (a versioned Parquet table), so input tables stay untouched.
 
 from __future__ import annotations
 
+import hashlib
 import math
 from datetime import datetime
 
+import numpy as np
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,9 +20,10 @@ from ..functions.columns import analysed_fields, as_double, is_numeric, type_nam
 from ..operators import catalog as cat
 from ..operators import embed, profile, textsearch, vectors
 from ..operators import upload_profile as up
-from ..session import materialize, new_job_dir
+from ..session import materialize, new_job_dir, state_root, table_path
 from ..sources import uploads as U
 from ..sources import versioned
+from ..sources.versioned import _fs
 from ..sources.tables import read_table
 from .roster import EXCLUDE, roster
 
@@ -133,14 +137,39 @@ def text_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     return res.select("search_id", "rank", "entry_id", F.date_format("created_at", "yyyy-MM-dd HH:mm").alias("created"))
 
 
-def catalog_cells(spark: SparkSession, catalog: DataFrame, n_cells: int | None = None):
+def catalog_cells(spark: SparkSession, catalog: DataFrame, n_cells: int | None = None,
+                  layout_key: str | None = None):
+    """The vector layout of a catalog: (assigned entries, centroids, cell radii).
+
+    With a `layout_key` (identifying the catalog's stored version), the layout
+    is kept as tables in the shared state folder and reused by later searches,
+    like an index: built once per catalog version.
+    """
+    if layout_key:
+        root = f"{state_root(spark)}/vector_layouts/{hashlib.sha1(layout_key.encode()).hexdigest()[:16]}"
+        if versioned.current_path(spark, root) is not None:
+            assigned = versioned.read_current(spark, root)
+            meta = spark.read.parquet(f"{root}_centroids").orderBy("cell").collect()
+            return assigned, np.array([r["centroid"] for r in meta]), [r["radius"] for r in meta]
     units = vectors.unit_vectors(catalog, "entry_id", "embedding").cache()
     assigned, centers = vectors.cosine_cells(units, n_cells)
-    assigned = assigned.cache()
+    assigned = materialize(assigned.select("entry_id", "cell", "sim", "u"))
     radius = vectors.cell_radii(assigned, len(centers))
+    if layout_key:
+        spark.createDataFrame([(i, [float(x) for x in row], float(radius[i])) for i, row in enumerate(centers)],
+                              "cell int, centroid array<double>, radius double") \
+            .write.mode("overwrite").parquet(f"{root}_centroids")
+        versioned.write_version(assigned, root)
     return assigned, centers, radius
 
 
+def _layout_key(spark: SparkSession, tables_dir: str) -> str:
+    """Identity of the stored catalog file: path, length and modification time."""
+    fs, p, _ = _fs(spark, table_path(tables_dir, "catalog"))
+    st = fs.getFileStatus(p)
+    return f"{p.toString()}|{st.getLen()}|{st.getModificationTime()}"
+
+
 def _query_units(searches: DataFrame) -> DataFrame:
     q = vectors.unit_vectors(searches.withColumn("k", F.coalesce("k", F.lit(10))), "search_id", "query_vec")
     return q.withColumnRenamed("u", "qu").join(searches.select("search_id", F.coalesce("k", F.lit(10)).alias("k")),
@@ -148,7 +177,8 @@ def _query_units(searches: DataFrame) -> DataFrame:
 
 
 def _vector_results(spark, tables_dir, exact: bool, probes: int = 3):
-    assigned, centers, radius = catalog_cells(spark, _catalog(spark, tables_dir))
+    assigned, centers, radius = catalog_cells(spark, _catalog(spark, tables_dir),
+                                              layout_key=_layout_key(spark, tables_dir))
     q = _query_units(_searches(spark, tables_dir))
     res = vectors.search(q, assigned, centers, radius, probes=probes, exact=exact)
     return res.select("search_id", F.col("rank").cast("int").alias("rank"), "entry_id",
@@ -163,7 +193,7 @@ def vector_search_partitioned(spark: SparkSession, tables_dir: str, probes: int
     """Approximate top-k from the nearest cells only; measured recall against the exact
     search is written next to the catalog layout (`recall/`)."""
     c = _catalog(spark, tables_dir)
-    assigned, centers, radius = catalog_cells(spark, c)
+    assigned, centers, radius = catalog_cells(spark, c, layout_key=_layout_key(spark, tables_dir))
     n_cells = len(centers)
     probes = probes or max(2, math.ceil(n_cells * 0.25))
     q = _query_units(_searches(spark, tables_dir)).cache()
@@ -196,9 +226,10 @@ def vector_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     return assigned.select("entry_id", (F.col("cell") + 1).cast("int").alias("cell"))
 
 
-def search_batch(searches: DataFrame, catalog: DataFrame, default_k: int = 10) -> DataFrame:
+def search_batch(searches: DataFrame, catalog: DataFrame, default_k: int = 10,
+                 layout_key: str | None = None) -> DataFrame:
     """Vector ranking for searches with a usable vector, text matching for the rest."""
-    assigned, centers, radius = catalog_cells(searches.sparkSession, catalog)
+    assigned, centers, radius = catalog_cells(searches.sparkSession, catalog, layout_key=layout_key)
     q = _query_units(searches)
     vec = vectors.search(q, assigned, centers, radius, probes=3, exact=True).select(
         "search_id", F.col("rank").cast("int").alias("rank"), "entry_id", F.lit("vector").alias("mode"),
@@ -210,7 +241,8 @@ def search_batch(searches: DataFrame, catalog: DataFrame, default_k: int = 10) -
 
 
 def catalog_search_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return search_batch(_searches(spark, tables_dir), _catalog(spark, tables_dir))
+    return search_batch(_searches(spark, tables_dir), _catalog(spark, tables_dir),
+                        layout_key=_layout_key(spark, tables_dir))
 
 
 # ---- ingest uploads into the catalog ------------------------------------------------------
