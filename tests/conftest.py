@@ -30,7 +30,7 @@ def data_root():
 
 @pytest.fixture(scope="session")
 def employees(spark):
-    """The ten-row employee table the original application's tests use."""
+    """A ten-row employee table (made-up people) with a file-order column."""
     rows = [("Alice", 30, 70000, "Engineering"), ("Bob", 25, 55000, "Marketing"),
             ("Charlie", 35, 80000, "Engineering"), ("Diana", 28, 60000, "Sales"),
             ("Eve", 32, 75000, "Engineering"), ("Frank", 45, 90000, "Marketing"),
