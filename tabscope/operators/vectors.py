@@ -10,8 +10,9 @@
   the cells whose bound can still beat the k-th best found.
 * `approx_search` stops after phase one (probe-limited, approximate).
 
-Centroids are model parameters (c × d numbers, c growing as sqrt(n)); they
-travel to executors inside the plan. Entries are only joined by cell id.
+Centroids are model parameters (c × d numbers, c growing as sqrt(n)); they go
+to executors as a broadcast variable and are applied to Arrow batches with
+NumPy. Entries are only joined to queries by cell id.
 """
 
 from __future__ import annotations
@@ -19,8 +20,10 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 EPS = 1e-9
 
@@ -41,16 +44,33 @@ def unit_vectors(df: DataFrame, id_col: str, vec_col: str) -> DataFrame:
         .select(id_col, F.transform("_v", lambda x: x.cast("double") / F.col("_n")).alias("u"))
 
 
-def _centroid_literal(centers: np.ndarray) -> F.Column:
-    return F.array(*[F.array(*[F.lit(float(x)) for x in row]) for row in centers])
-
-
 def assign(units: DataFrame, centers: np.ndarray) -> DataFrame:
-    """Adds `cell` (0-based, ties to the lower index) and `sim` (cosine with its centroid)."""
-    sims = F.transform(_centroid_literal(centers), lambda c: dot(F.col("u"), c))
-    best = F.array_max(sims)
-    return units.withColumn("_s", sims).withColumn("sim", best) \
-        .withColumn("cell", (F.array_position("_s", best) - 1).cast("int")).drop("_s")
+    """Adds `cell` (0-based, ties to the lower index) and `sim` (cosine with its centroid).
+
+    The centroid matrix goes to the executors once as a broadcast variable; each
+    Arrow batch of vectors is scored against it with one matrix product.
+    """
+    sc = units.sparkSession.sparkContext
+    bc = sc.broadcast(np.ascontiguousarray(centers, dtype=float))
+    id_col = units.columns[0]
+    base = units.select(id_col, "u")
+    schema = T.StructType(base.schema.fields + [T.StructField("cell", T.IntegerType()),
+                                                T.StructField("sim", T.DoubleType())])
+
+    def score(batches):
+        c = bc.value
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            x = np.stack(pdf["u"].to_numpy())
+            sims = x @ c.T
+            best = np.argmax(sims, axis=1)
+            pdf = pdf.copy()
+            pdf["cell"] = best.astype("int32")
+            pdf["sim"] = sims[np.arange(len(best)), best]
+            yield pdf
+
+    return base.mapInPandas(score, schema=schema)
 
 
 def _cell_sums(assigned: DataFrame, dim: int) -> dict[int, np.ndarray]:
@@ -135,14 +155,69 @@ def _top_k(pairs: DataFrame, max_k: int) -> DataFrame:
         .where(F.col("rank") <= F.col("k"))
 
 
-def _cell_bounds(queries: DataFrame, centers: np.ndarray, radius: list[float]) -> DataFrame:
-    """(search_id, k, qu, cell, bound): the best cosine any member of the cell could reach."""
-    sims = F.transform(_centroid_literal(centers), lambda c: dot(F.col("qu"), c))
-    rad = F.array(*[F.lit(float(r)) for r in radius])
-    exploded = queries.select("search_id", "k", "qu", F.posexplode(sims).alias("cell", "csim"))
-    theta = F.acos(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("csim"))))
-    gap = theta - F.element_at(rad, F.col("cell") + 1)
-    return exploded.withColumn("bound", F.when(gap <= 0, F.lit(1.0)).otherwise(F.cos(gap)))
+def cell_bounds(queries: DataFrame, centers: np.ndarray, radius: list[float], probes: int) -> DataFrame:
+    """Per query: `bounds`, the best cosine any member of each cell could reach
+    (cos(max(0, angle to centroid − cell radius))), and `probe`, the `probes` cells
+    with the highest bounds."""
+    sc = queries.sparkSession.sparkContext
+    bc = sc.broadcast((np.ascontiguousarray(centers, dtype=float), np.asarray(radius, dtype=float)))
+    schema = "search_id bigint, k int, qu array<double>, bounds array<double>, probe array<int>"
+
+    def score(batches):
+        c, r = bc.value
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            q = np.stack(pdf["qu"].to_numpy())
+            theta = np.arccos(np.clip(q @ c.T, -1.0, 1.0))
+            bounds = np.where(theta <= r, 1.0, np.cos(np.maximum(theta - r, 0.0)))
+            order = np.argsort(-bounds, axis=1, kind="stable")[:, :probes]
+            yield pdf.assign(bounds=list(bounds), probe=list(order.astype("int32")))
+
+    return queries.select("search_id", F.col("k").cast("int").alias("k"), "qu").mapInPandas(score, schema=schema)
+
+
+SCORED = "search_id bigint, k int, entry_id string, similarity double"
+
+
+def score_in_cells(pairs: DataFrame, members: DataFrame, max_k: int = 50, chunk_queries: int = 4096) -> DataFrame:
+    """Best `max_k` members per (query, probed cell), scored one cell at a time.
+
+    `pairs`: search_id, k, qu, cell. `members`: entry_id, cell, u. Queries and
+    members of a cell meet in one pandas group and are scored with one matrix
+    product. A cell probed by many queries is split into chunks of about
+    `chunk_queries` queries (the member side, bounded by the cell size, is
+    repeated per chunk), so a hot cell never becomes one huge task.
+    """
+    spark = pairs.sparkSession
+    load = pairs.groupBy("cell").agg(F.count(F.lit(1)).alias("n")).collect()
+    splits = spark.createDataFrame([(r["cell"], max(1, math.ceil(r["n"] / chunk_queries))) for r in load],
+                                   "cell int, parts int")
+    # one row per cell: a bounded broadcast
+    q = pairs.join(F.broadcast(splits), "cell").withColumn(
+        "chunk", F.pmod(F.xxhash64("search_id"), F.col("parts")).cast("int")).drop("parts")
+    m = members.join(F.broadcast(splits), "cell").withColumn(
+        "chunk", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts")
+
+    def top(qp, mp):
+        if len(qp) == 0 or len(mp) == 0:
+            return pd.DataFrame({"search_id": [], "k": [], "entry_id": [], "similarity": []})
+        qm = np.stack(qp["qu"].to_numpy())
+        mm = np.stack(mp["u"].to_numpy())
+        sims = qm @ mm.T
+        ids = mp["entry_id"].to_numpy()
+        id_rank = np.argsort(np.argsort(ids, kind="stable"), kind="stable")
+        out_s, out_k, out_e, out_v = [], [], [], []
+        take = min(max_k, len(ids))
+        for i in range(len(qp)):
+            order = np.lexsort((id_rank, -sims[i]))[:take]
+            out_s.extend([qp["search_id"].iat[i]] * take)
+            out_k.extend([qp["k"].iat[i]] * take)
+            out_e.extend(ids[order])
+            out_v.extend(sims[i, order])
+        return pd.DataFrame({"search_id": out_s, "k": out_k, "entry_id": out_e, "similarity": out_v})
+
+    return q.groupBy("cell", "chunk").cogroup(m.groupBy("cell", "chunk")).applyInPandas(top, schema=SCORED)
 
 
 def search(queries: DataFrame, cells: DataFrame, centers: np.ndarray, radius: list[float],
@@ -150,23 +225,23 @@ def search(queries: DataFrame, cells: DataFrame, centers: np.ndarray, radius: li
     """(search_id, rank, entry_id, similarity) — top k by cosine per query.
 
     `queries`: search_id, k, qu (unit vector). `cells`: entry_id, cell, u.
-    With exact=True the result equals a brute-force search.
+    With exact=True the result equals a brute-force search: after probing the
+    best cells, every other cell whose bound reaches the k-th best similarity
+    found is probed too.
     """
-    bounds = _cell_bounds(queries, centers, radius)
-    wb = Window.partitionBy("search_id").orderBy(F.col("bound").desc(), "cell")
-    bounds = bounds.withColumn("probe", F.row_number().over(wb))
+    bounded = cell_bounds(queries, centers, radius, probes)
     members = cells.select("entry_id", "cell", "u")
-
-    def scan(which: DataFrame) -> DataFrame:
-        return which.join(members, "cell").select(
-            "search_id", "k", "entry_id", dot(F.col("qu"), F.col("u")).alias("similarity"))
-
-    first = _top_k(scan(bounds.where(F.col("probe") <= probes)), max_k)
+    first_cells = bounded.select("search_id", "k", "qu", F.explode("probe").alias("cell"))
+    first = _top_k(score_in_cells(first_cells, members, max_k), max_k)
     if not exact:
         return first.select("search_id", "rank", "entry_id", "similarity")
+    first = first.cache()
     kth = first.groupBy("search_id").agg(
         F.when(F.count(F.lit(1)) >= F.first("k"), F.min("similarity")).otherwise(F.lit(-2.0)).alias("kth"))
-    rest = bounds.where(F.col("probe") > probes).join(kth, "search_id", "left") \
-        .where(F.col("bound") >= F.coalesce("kth", F.lit(-2.0)) - EPS).drop("kth")
-    both = first.select("search_id", "k", "entry_id", "similarity").unionByName(scan(rest))
+    rest = bounded.join(kth, "search_id", "left").select(
+        "search_id", "k", "qu",
+        F.explode(F.filter(F.sequence(F.lit(0), F.size("bounds") - 1),
+                           lambda i: (F.element_at("bounds", i + 1) >= F.coalesce("kth", F.lit(-2.0)) - EPS)
+                           & ~F.array_contains("probe", i))).alias("cell"))
+    both = first.select("search_id", "k", "entry_id", "similarity").unionByName(score_in_cells(rest, members, max_k))
     return _top_k(both, max_k).select("search_id", "rank", "entry_id", "similarity")
