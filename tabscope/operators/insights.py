@@ -53,11 +53,16 @@ def missing(stats: DataFrame, warn_pct: float = 20.0) -> DataFrame:
 
 
 def quartile_fences(df: DataFrame, fields: Sequence[T.StructField], max_columns: int, min_count: int,
-                    approx_accuracy: int | None = None) -> list[dict]:
+                    approx_accuracy: int | None = None, wide: DataFrame | None = None) -> list[dict]:
     """Quartiles and 1.5·IQR fences of the first `max_columns` fields with enough values
     and a non-zero IQR. The result has one entry per column, so it is collected."""
     if not fields:
         return []
+    if wide is not None and approx_accuracy is None:
+        by_name = {r["column"]: r for r in profile.numeric_from_wide(wide).collect()}
+        stats = [dict(n=by_name[f.name]["n"], q=[by_name[f.name]["q"][0], by_name[f.name]["q"][2]]
+                      if by_name[f.name]["q"] is not None else None) for f in fields]
+        return _choose_fences(fields, stats, max_columns, min_count)
     structs = []
     for f in fields:
         v = as_double(f.name, f.dataType)
@@ -66,8 +71,12 @@ def quartile_fences(df: DataFrame, fields: Sequence[T.StructField], max_columns:
              else F.percentile(v, probs))
         structs.append(F.struct(F.lit(f.name).alias("column"), F.count(v).alias("n"), q.alias("q")))
     row = df.agg(F.array(*structs).alias("a")).first()
+    return _choose_fences(fields, row["a"], max_columns, min_count)
+
+
+def _choose_fences(fields, stats, max_columns, min_count) -> list[dict]:
     chosen = []
-    for f, s in zip(fields, row["a"]):
+    for f, s in zip(fields, stats):
         if s["n"] >= min_count and s["q"] is not None and s["q"][0] != s["q"][1]:
             q1, q3 = float(s["q"][0]), float(s["q"][1])
             iqr = q3 - q1
@@ -98,10 +107,10 @@ def fence_counts(df: DataFrame, fences: list[dict]) -> DataFrame:
 
 
 def outliers(df: DataFrame, exclude: Iterable[str] = (), max_columns: int = 10, min_count: int = 10,
-             warn_pct: float = 5.0, approx_accuracy: int | None = None) -> DataFrame:
+             warn_pct: float = 5.0, approx_accuracy: int | None = None, wide: DataFrame | None = None) -> DataFrame:
     """Values strictly outside [Q1 − 1.5·IQR, Q3 + 1.5·IQR] per numeric column."""
     fields = [f for f in _fields(df, exclude) if is_numeric(f.dataType, with_boolean=False)]
-    fences = quartile_fences(df, fields, max_columns, min_count, approx_accuracy)
+    fences = quartile_fences(df, fields, max_columns, min_count, approx_accuracy, wide)
     counts = fence_counts(df, fences)
     share = pct(F.col("n_outliers"), F.col("n"))
     return counts.where(F.col("n_outliers") > 0).select(
@@ -114,8 +123,9 @@ def outliers(df: DataFrame, exclude: Iterable[str] = (), max_columns: int = 10,
     )
 
 
-def correlations(df: DataFrame, exclude: Iterable[str] = (), threshold: float = 0.7) -> DataFrame:
-    pairs = profile.correlation_matrix(df, exclude)
+def correlations(df: DataFrame, exclude: Iterable[str] = (), threshold: float = 0.7,
+                 wide: DataFrame | None = None) -> DataFrame:
+    pairs = profile.correlation_matrix(df, exclude) if wide is None else wide.select(F.inline("pairs"))
     return pairs.where(F.col("r").isNotNull() & (F.abs("r") > threshold)).select(
         "col_a", "col_b",
         F.lit("correlation").alias("type"),
@@ -126,18 +136,22 @@ def correlations(df: DataFrame, exclude: Iterable[str] = (), threshold: float =
 
 
 def skew(df: DataFrame, exclude: Iterable[str] = (), max_columns: int = 10, min_count: int = 20,
-         threshold: float = 2.0) -> DataFrame:
+         threshold: float = 2.0, wide: DataFrame | None = None) -> DataFrame:
     """Adjusted sample skewness G1 = g1 · sqrt(n(n−1)) / (n−2) of the first numeric columns."""
     fields = [f for f in _fields(df, exclude) if is_numeric(f.dataType, with_boolean=False)]
     spark = df.sparkSession
     if not fields:
         return spark.createDataFrame([], "column string, type string, severity string, skew double, direction string")
-    structs = []
-    for i, f in enumerate(fields):
-        v = as_double(f.name, f.dataType)
-        structs.append(F.struct(F.lit(i + 1).alias("position"), F.lit(f.name).alias("column"),
-                                F.count(v).alias("n"), F.skewness(v).alias("g1")))
-    per_col = df.agg(F.array(*structs).alias("a")).select(F.inline("a")).where(F.col("n") >= min_count)
+    if wide is not None:
+        per_col = profile.numeric_from_wide(wide).where(~F.col("is_bool")).select("position", "column", "n", "g1")
+    else:
+        structs = []
+        for i, f in enumerate(fields):
+            v = as_double(f.name, f.dataType)
+            structs.append(F.struct(F.lit(i + 1).alias("position"), F.lit(f.name).alias("column"),
+                                    F.count(v).alias("n"), F.skewness(v).alias("g1")))
+        per_col = df.agg(F.array(*structs).alias("a")).select(F.inline("a"))
+    per_col = per_col.where(F.col("n") >= min_count)
     examined = per_col.withColumn("k", F.row_number().over(Window.orderBy("position"))).where(F.col("k") <= max_columns)
     n = F.col("n").cast("double")
     g = F.col("g1") * F.sqrt(n * (n - 1)) / (n - 2)
@@ -202,7 +216,8 @@ def _fmt_pct(c):
     return F.format_string("%s%%", c.cast("string"))
 
 
-def _cards(df: DataFrame, exclude: Iterable[str], stats: DataFrame, order_by: str | None) -> list[DataFrame]:
+def _cards(df: DataFrame, exclude: Iterable[str], stats: DataFrame, order_by: str | None,
+           wide: DataFrame | None = None) -> list[DataFrame]:
     """Built-in rule cards in the common card schema plus sort keys (rule, pos_a, pos_b)."""
     fields = _fields(df, exclude)
     pos = F.create_map(*[x for i, f in enumerate(fields) for x in (F.lit(f.name), F.lit(i + 1))])
@@ -222,20 +237,20 @@ def _cards(df: DataFrame, exclude: Iterable[str], stats: DataFrame, order_by: st
         F.format_string("%d missing cells; '%s' is missing %s%%", "total_nulls", "worst_column",
                         F.col("worst_pct").cast("string")).alias("detail"),
         F.lit(2).alias("rule"), pos[F.col("worst_column")].alias("pos_a"), F.lit(0).alias("pos_b")))
-    ot = outliers(df, exclude)
+    ot = outliers(df, exclude, wide=wide)
     out.append(ot.select(
         "type", "severity", "column", none.alias("other_column"),
         F.format_string("Outliers in '%s'", "column").alias("title"),
         F.format_string("%d values (%s%%) outside [%s, %s]", "n_outliers", F.col("pct").cast("string"),
                         F.col("lower").cast("string"), F.col("upper").cast("string")).alias("detail"),
         F.lit(3).alias("rule"), pos[F.col("column")].alias("pos_a"), F.lit(0).alias("pos_b")))
-    co = correlations(df, exclude)
+    co = correlations(df, exclude, wide=wide)
     out.append(co.select(
         "type", "severity", F.col("col_a").alias("column"), F.col("col_b").alias("other_column"),
         F.format_string("Strong %s correlation", "direction").alias("title"),
         F.format_string("'%s' and '%s' have r = %s", "col_a", "col_b", F.col("r").cast("string")).alias("detail"),
         F.lit(4).alias("rule"), pos[F.col("col_a")].alias("pos_a"), pos[F.col("col_b")].alias("pos_b")))
-    sk = skew(df, exclude)
+    sk = skew(df, exclude, wide=wide)
     out.append(sk.select(
         "type", "severity", "column", none.alias("other_column"),
         F.format_string("Skewed distribution in '%s'", "column").alias("title"),
@@ -298,14 +313,17 @@ def run_custom_rules(df: DataFrame, rules: Sequence[tuple[str, InsightRule]]) ->
 
 
 def insight_report(df: DataFrame, exclude: Iterable[str] = (), order_by: str | None = None,
-                   custom_rules: Sequence[tuple[str, InsightRule]] = (), stats: DataFrame | None = None) -> DataFrame:
+                   custom_rules: Sequence[tuple[str, InsightRule]] = (), stats: DataFrame | None = None,
+                   wide: DataFrame | None = None) -> DataFrame:
     """All cards, ranked: built-ins by severity (warning, success, info), stable in rule
     and column order; then constant and sparse cards; then custom rules' cards."""
     fields = _fields(df, exclude)
-    stats = stats if stats is not None else profile.column_stats(df, fields)
+    # one row per column, read by several rules: computed once
+    stats = stats if stats is not None else materialize(profile.column_stats(df, fields))
+    wide = wide if wide is not None else profile.wide_stats(df, exclude, dates=False)
     sev = F.create_map(*[x for i, s in enumerate(SEVERITY_ORDER) for x in (F.lit(s), F.lit(i))])
     parts = []
-    for c in _cards(df, exclude, stats, order_by):
+    for c in _cards(df, exclude, stats, order_by, wide):
         parts.append(c.select(*CARD_COLUMNS, F.lit(0).alias("grp"), F.coalesce(sev[F.col("severity")], F.lit(9)).alias("sev"),
                               "rule", "pos_a", "pos_b", F.lit(0).alias("seq")))
     for c in _quality_cards(df, exclude, stats):

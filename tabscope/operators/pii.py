@@ -50,8 +50,11 @@ def flagged(counts: DataFrame, threshold: float = 0.1) -> DataFrame:
 
 
 def detect(df: DataFrame, columns: Sequence[str] | None = None, exclude: Iterable[str] = (),
-           threshold: float = 0.1) -> DataFrame:
-    """Columns where more than `threshold` of non-null values contain a pattern match."""
+           threshold: float = 0.1, wide: DataFrame | None = None) -> DataFrame:
+    """Columns where more than `threshold` of non-null values contain a pattern match.
+    With `wide` (shared statistics holding match counts), no extra scan is made."""
+    if wide is not None and columns is None:
+        return flagged(wide.select(F.inline("pii")), threshold)
     if columns is None:
         columns = [f.name for f in analysed_fields(df, exclude) if is_string(f.dataType)]
     return flagged(match_counts(df, list(columns)), threshold)

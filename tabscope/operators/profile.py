@@ -131,10 +131,14 @@ def numeric_fields(df: DataFrame, exclude: Iterable[str] = (), with_boolean: boo
     return [f for f in analysed_fields(df, exclude) if is_numeric(f.dataType, with_boolean)]
 
 
-def numeric_summary(df: DataFrame, exclude: Iterable[str] = ()) -> DataFrame:
+def numeric_summary(df: DataFrame, exclude: Iterable[str] = (), wide: DataFrame | None = None) -> DataFrame:
     """count, mean, sample std, median (4 dp) and unrounded min / max per numeric column."""
     fields = numeric_fields(df, exclude)
     spark = df.sparkSession
+    if wide is not None:
+        return numeric_from_wide(wide).select(
+            "column", F.col("n").alias("count"), round_even(F.col("mean"), 4).alias("mean"),
+            round_even(F.col("std"), 4).alias("std"), round_even(F.col("q")[1], 4).alias("median"), "min", "max")
     if not fields:
         return spark.createDataFrame([], "column string, count bigint, mean double, std double, "
                                          "median double, min double, max double")
@@ -246,7 +250,8 @@ def correlation_matrix(df: DataFrame, exclude: Iterable[str] = ()) -> DataFrame:
 
 
 def column_roles(df: DataFrame, exclude: Iterable[str] = (), stats: DataFrame | None = None,
-                 date_share: float = 0.8, max_categories: int = 20, category_ratio: float = 0.05) -> DataFrame:
+                 date_share: float = 0.8, max_categories: int = 20, category_ratio: float = 0.05,
+                 wide: DataFrame | None = None) -> DataFrame:
     """(column, position, role, date_pct): numeric, temporal, categorical or text.
 
     The first matching rule wins: numeric type; temporal type, or a string
@@ -257,7 +262,9 @@ def column_roles(df: DataFrame, exclude: Iterable[str] = (), stats: DataFrame |
     fields = analysed_fields(df, exclude)
     stats = stats if stats is not None else column_stats(df, fields)
     strings = [f for f in fields if is_string(f.dataType)]
-    if strings:
+    if strings and wide is not None:
+        stats = stats.join(wide.select(F.inline("dates")), "column", "left")
+    elif strings:
         dates = df.agg(F.array(*[
             F.struct(F.lit(f.name).alias("column"),
                      F.count(parse_date_text(col(f.name))).alias("n_dates"))
@@ -285,3 +292,62 @@ def column_roles(df: DataFrame, exclude: Iterable[str] = (), stats: DataFrame |
         role.alias("role"),
         F.when(kind == "string", pct(F.col("n_dates"), F.col("n_rows"))).alias("date_pct"),
     )
+
+
+def wide_stats(df: DataFrame, exclude: Iterable[str] = (), dates: bool = True, pairs: bool = True,
+               patterns=None, cache: bool = True) -> DataFrame:
+    """Every per-column statistic the analyses need, in one aggregation (one row).
+
+    `num`: per numeric column (booleans as 0/1) count, mean, sample std, min, max,
+    quartiles (linear) and population skewness; `dates`: per text column the rows
+    that are real dates; `pii`: per text column and pattern the matching values;
+    `pairs`: per pair of non-boolean numeric columns the count and Pearson r.
+    The row is cached so every rule reading it shares one scan.
+    """
+    fields = analysed_fields(df, exclude)
+    num = [(i + 1, f) for i, f in enumerate(fields) if is_numeric(f.dataType)]
+    strings = [(i + 1, f) for i, f in enumerate(fields) if is_string(f.dataType)]
+    cols = [F.count(F.lit(1)).alias("n_rows")]
+    num_structs = []
+    for pos, f in num:
+        v = as_double(f.name, f.dataType)
+        num_structs.append(F.struct(
+            F.lit(pos).alias("position"), F.lit(f.name).alias("column"),
+            F.lit(isinstance(f.dataType, T.BooleanType)).alias("is_bool"),
+            F.count(v).alias("n"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"),
+            F.min(v).alias("min"), F.max(v).alias("max"),
+            F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q"),
+            F.skewness(v).alias("g1")))
+    cols.append(F.array(*num_structs).alias("num") if num_structs else
+                F.array().cast("array<struct<position:int,column:string,is_bool:boolean,n:bigint,mean:double,"
+                               "std:double,min:double,max:double,q:array<double>,g1:double>>").alias("num"))
+    if dates:
+        ds = [F.struct(F.lit(f.name).alias("column"), F.count(parse_date_text(col(f.name))).alias("n_dates"))
+              for _, f in strings]
+        cols.append(F.array(*ds).alias("dates") if ds else
+                    F.array().cast("array<struct<column:string,n_dates:bigint>>").alias("dates"))
+    if patterns:
+        ps = [F.struct(F.lit(f.name).alias("column"), F.lit(t).alias("pii_type"), F.count(col(f.name)).alias("n_values"),
+                       F.count_if(col(f.name).rlike(p)).alias("n_match"))
+              for _, f in strings for t, p, _ in patterns]
+        cols.append(F.array(*ps).alias("pii") if ps else
+                    F.array().cast("array<struct<column:string,pii_type:string,n_values:bigint,n_match:bigint>>")
+                    .alias("pii"))
+    if pairs:
+        nb = [f for _, f in num if not isinstance(f.dataType, T.BooleanType)]
+        prs = []
+        for i, a in enumerate(nb):
+            for b in nb[i + 1:]:
+                x, y = as_double(a.name, a.dataType), as_double(b.name, b.dataType)
+                prs.append(F.struct(F.lit(a.name).alias("col_a"), F.lit(b.name).alias("col_b"),
+                                    F.regr_count(y, x).alias("n"),
+                                    F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
+                                    .alias("r")))
+        cols.append(F.array(*prs).alias("pairs") if prs else
+                    F.array().cast("array<struct<col_a:string,col_b:string,n:bigint,r:double>>").alias("pairs"))
+    out = df.agg(*cols)
+    return out.cache() if cache else out
+
+
+def numeric_from_wide(wide: DataFrame) -> DataFrame:
+    return wide.select(F.inline("num"))

@@ -21,20 +21,24 @@ def analyze(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Insight cards, chart suggestions, column statistics and personal-data findings as
     one table (section, item, field, value), all from one shared column profile.
 
-    The per-column profile (counts, nulls, distinct values, most frequent value)
-    is computed once and checkpointed; every section reads it instead of
-    rescanning for it.
+    Two scans build the shared profile: value counts (nulls, distinct values,
+    most frequent value) and one wide aggregation (moments, quartiles,
+    skewness, date shares, personal-data matches, pair correlations). Both are
+    checkpointed, and every section reads them; only duplicates, first values
+    and outlier counts need their own passes.
     """
     df = roster(spark, tables_dir)
     fields = analysed_fields(df, EXCLUDE)
     stats = materialize(profile.column_stats(df, fields))
-    roles = materialize(profile.column_roles(df, EXCLUDE, stats))
-    report = insights.insight_report(df, EXCLUDE, ORDER_KEY, stats=stats)
+    wide = materialize(profile.wide_stats(df, EXCLUDE, dates=True, pairs=True, patterns=pii.PII_PATTERNS,
+                                          cache=False))
+    roles = profile.column_roles(df, EXCLUDE, stats, wide=wide)
+    report = insights.insight_report(df, EXCLUDE, ORDER_KEY, stats=stats, wide=wide)
     suggestions = charts.suggest_charts(df, roles)
-    numeric = profile.numeric_summary(df, EXCLUDE)
+    numeric = profile.numeric_summary(df, EXCLUDE, wide=wide)
     categorical = profile.categorical_summary(df, EXCLUDE, stats)
     pos = stats.select("column", "position")
-    found = pii.detect(df, exclude=EXCLUDE)
+    found = pii.detect(df, exclude=EXCLUDE, wide=wide)
     parts = [
         _long(report, "insight", "rank", ["type", "severity", "column", "other_column", "title", "detail"]),
         _long(suggestions, "chart", "rank", ["id", "type", "x", "y", "title"]),

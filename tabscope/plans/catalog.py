@@ -252,6 +252,9 @@ def upload_entries(uploads: DataFrame, created_at=None) -> tuple[DataFrame, Data
     """Catalog entries for accepted, parseable uploads (one per fingerprint, smallest
     file_id), and the accepted uploads that could not be parsed (no header)."""
     screened, recs, heads = U.parsed_uploads(uploads)
+    # parsing is the expensive step and several analyses read its result
+    recs = materialize(recs)
+    heads = U.headers(recs)
     cells = U.cells(recs, heads)
     fps = up.fingerprints(cells, heads)
     prof = up.file_profiles(cells, heads)

@@ -7,6 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from ..session import table_path
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Use every core on inputs that arrive in fewer splits than there are cores.
+
+    A table stored as one row group is read by one task, which leaves the
+    per-row work (regular expressions, date parsing, file splitting) on one
+    core; such an input is redistributed round-robin. Large tables arrive in
+    many splits and are returned unchanged, so this never adds a shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """`{tables_dir}/{name}.parquet` as a DataFrame (filters and projections push down)."""
-    return spark.read.parquet(table_path(tables_dir, name))
+    """`{tables_dir}/{name}.parquet` as a DataFrame, spread over the cores if it is one split."""
+    return spread(spark.read.parquet(table_path(tables_dir, name)))
