@@ -180,10 +180,9 @@ def box(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     if not columns:
         return spark.createDataFrame([], schema)
     vs = {c: as_double(c, df.schema[c].dataType) for c in columns}
-    first = df.agg(F.array(*[
-        F.struct(F.count(v).alias("n"), F.avg(v).alias("mean"),
-                 F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q"))
-        for v in vs.values()]).alias("a")).first()["a"]
+    wide = profile.wide_stats(df, columns=list(columns), dates=False, pairs=False, cache=False)
+    by_name = {r["column"]: r for r in profile.numeric_from_wide(wide).collect()}
+    first = [by_name[c] for c in columns]
     structs = []
     for c, s in zip(columns, first):
         v = vs[c]
@@ -214,14 +213,14 @@ def violin(df: DataFrame, column: str, points: int = 50) -> DataFrame:
     spark = df.sparkSession
     schema = "point int, x double, density double"
     v = as_double(column, df.schema[column].dataType)
-    s = df.agg(F.count(v).alias("n"), F.min(v).alias("m"), F.max(v).alias("M"), F.stddev_samp(v).alias("s"),
-               F.percentile(v, F.array(F.lit(0.25), F.lit(0.75))).alias("q")).first()
-    n = s["n"]
+    wide = profile.wide_stats(df, columns=[column], dates=False, pairs=False, cache=False)
+    s = profile.numeric_from_wide(wide).first()
+    n = s["n"] if s else 0
     if not n:
         return spark.createDataFrame([], schema)
-    m, M = float(s["m"]), float(s["M"])
-    sd = float(s["s"]) if s["s"] is not None else 0.0
-    iqr = float(s["q"][1]) - float(s["q"][0])
+    m, M = float(s["min"]), float(s["max"])
+    sd = float(s["std"]) if s["std"] is not None else 0.0
+    iqr = float(s["q"][2]) - float(s["q"][0])
     spread = min(sd, iqr / 1.34) if iqr > 0 else sd
     h = 0.9 * spread * n ** (-0.2)
     if m == M or not h > 0:

@@ -58,6 +58,8 @@ def quartile_fences(df: DataFrame, fields: Sequence[T.StructField], max_columns:
     and a non-zero IQR. The result has one entry per column, so it is collected."""
     if not fields:
         return []
+    if wide is None and approx_accuracy is None:
+        wide = profile.wide_stats(df, columns=[f.name for f in fields], dates=False, pairs=False, cache=False)
     if wide is not None and approx_accuracy is None:
         by_name = {r["column"]: r for r in profile.numeric_from_wide(wide).collect()}
         stats = [dict(n=by_name[f.name]["n"], q=[by_name[f.name]["q"][0], by_name[f.name]["q"][2]]

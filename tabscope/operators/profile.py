@@ -135,6 +135,8 @@ def numeric_summary(df: DataFrame, exclude: Iterable[str] = (), wide: DataFrame
     """count, mean, sample std, median (4 dp) and unrounded min / max per numeric column."""
     fields = numeric_fields(df, exclude)
     spark = df.sparkSession
+    if fields and wide is None:
+        wide = wide_stats(df, exclude, dates=False, pairs=False, cache=False)
     if wide is not None:
         return numeric_from_wide(wide).select(
             "column", F.col("n").alias("count"), round_even(F.col("mean"), 4).alias("mean"),
@@ -181,25 +183,14 @@ def describe_all(df: DataFrame, exclude: Iterable[str] = ()) -> DataFrame:
     other = [f for f in fields if not is_numeric(f.dataType)]
     parts = []
     if num:
-        structs = []
-        for f in num:
-            v = as_double(f.name, f.dataType)
-            q = F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-            structs.append(F.struct(
-                F.lit(f.name).alias("column"),
-                F.count(v).alias("count"),
-                F.lit(None).cast("bigint").alias("unique"),
-                F.lit(None).cast("string").alias("top"),
-                F.lit(None).cast("bigint").alias("freq"),
-                round_even(F.avg(v), 4).alias("mean"),
-                round_even(F.stddev_samp(v), 4).alias("std"),
-                F.min(v).alias("min"),
-                round_even(q[0], 4).alias("q25"),
-                round_even(q[1], 4).alias("q50"),
-                round_even(q[2], 4).alias("q75"),
-                F.max(v).alias("max"),
-            ))
-        parts.append(df.agg(F.array(*structs).alias("a")).select(F.inline("a")))
+        wide = wide_stats(df, exclude, dates=False, pairs=False, cache=False)
+        parts.append(numeric_from_wide(wide).select(
+            "column", F.col("n").alias("count"),
+            F.lit(None).cast("bigint").alias("unique"), F.lit(None).cast("string").alias("top"),
+            F.lit(None).cast("bigint").alias("freq"),
+            round_even(F.col("mean"), 4).alias("mean"), round_even(F.col("std"), 4).alias("std"), "min",
+            round_even(F.col("q")[0], 4).alias("q25"), round_even(F.col("q")[1], 4).alias("q50"),
+            round_even(F.col("q")[2], 4).alias("q75"), "max"))
     if other:
         cat = categorical_summary(df, exclude, column_stats(df, other))
         parts.append(
@@ -294,29 +285,47 @@ def column_roles(df: DataFrame, exclude: Iterable[str] = (), stats: DataFrame |
     )
 
 
+# Tables estimated below this size compute exact quantiles in memory (one pass);
+# larger ones narrow value bands with exact counts (see quantiles.py).
+IN_MEMORY_QUANTILE_BYTES = 2 << 30
+_PROBS = (0.25, 0.5, 0.75)
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of a DataFrame (from file sizes; no job runs)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def wide_stats(df: DataFrame, exclude: Iterable[str] = (), dates: bool = True, pairs: bool = True,
-               patterns=None, cache: bool = True) -> DataFrame:
+               patterns=None, cache: bool = True, columns: Sequence[str] | None = None,
+               in_memory_bytes: int | None = None) -> DataFrame:
     """Every per-column statistic the analyses need, in one aggregation (one row).
 
     `num`: per numeric column (booleans as 0/1) count, mean, sample std, min, max,
-    quartiles (linear) and population skewness; `dates`: per text column the rows
-    that are real dates; `pii`: per text column and pattern the matching values;
-    `pairs`: per pair of non-boolean numeric columns the count and Pearson r.
-    The row is cached so every rule reading it shares one scan.
+    exact quartiles (linear interpolation) and population skewness; `dates`: per
+    text column the rows that are real dates; `pii`: per text column and
+    pattern the matching values; `pairs`: per pair of non-boolean numeric
+    columns the count and Pearson r. `columns` limits the numeric part.
+    Small tables get exact quartiles from Spark's in-memory percentile; large
+    ones from a quantile summary refined to the exact values.
     """
     fields = analysed_fields(df, exclude)
-    num = [(i + 1, f) for i, f in enumerate(fields) if is_numeric(f.dataType)]
+    num = [(i + 1, f) for i, f in enumerate(fields) if is_numeric(f.dataType)
+           and (columns is None or f.name in columns)]
     strings = [(i + 1, f) for i, f in enumerate(fields) if is_string(f.dataType)]
+    limit = IN_MEMORY_QUANTILE_BYTES if in_memory_bytes is None else in_memory_bytes
+    large = bool(num) and estimated_bytes(df) > limit
+    probs = F.array(*[F.lit(p) for p in _PROBS])
     cols = [F.count(F.lit(1)).alias("n_rows")]
     num_structs = []
     for pos, f in num:
         v = as_double(f.name, f.dataType)
+        q = F.percentile_approx(v, probs, 10_000) if large else F.percentile(v, probs)
         num_structs.append(F.struct(
             F.lit(pos).alias("position"), F.lit(f.name).alias("column"),
             F.lit(isinstance(f.dataType, T.BooleanType)).alias("is_bool"),
             F.count(v).alias("n"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"),
-            F.min(v).alias("min"), F.max(v).alias("max"),
-            F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q"),
+            F.min(v).alias("min"), F.max(v).alias("max"), q.cast("array<double>").alias("q"),
             F.skewness(v).alias("g1")))
     cols.append(F.array(*num_structs).alias("num") if num_structs else
                 F.array().cast("array<struct<position:int,column:string,is_bool:boolean,n:bigint,mean:double,"
@@ -346,8 +355,21 @@ def wide_stats(df: DataFrame, exclude: Iterable[str] = (), dates: bool = True, p
         cols.append(F.array(*prs).alias("pairs") if prs else
                     F.array().cast("array<struct<col_a:string,col_b:string,n:bigint,r:double>>").alias("pairs"))
     out = df.agg(*cols)
+    if large:
+        out = _refine_quartiles(df, out, num)
     return out.cache() if cache else out
 
 
+def _refine_quartiles(df: DataFrame, wide: DataFrame, num) -> DataFrame:
+    """Replace the summary's approximate quartiles by exact ones (one row, rebuilt)."""
+    from .quantiles import exact_quantiles
+    row = wide.first().asDict(recursive=True)
+    values = [as_double(f.name, f.dataType) for _, f in num]
+    exact = exact_quantiles(df, values, list(_PROBS), [s["n"] for s in row["num"]])
+    for s, q in zip(row["num"], exact):
+        s["q"] = q if s["n"] else None
+    return df.sparkSession.createDataFrame([row], wide.schema)
+
+
 def numeric_from_wide(wide: DataFrame) -> DataFrame:
     return wide.select(F.inline("num"))

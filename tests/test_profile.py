@@ -117,3 +117,15 @@ def test_results_do_not_depend_on_partitioning(employees):
     a = sorted(profile.numeric_summary(employees, EX).collect())
     b = sorted(profile.numeric_summary(employees.repartition(7), EX).collect())
     assert a == b
+
+
+def test_large_table_quartiles_are_still_exact(spark):
+    import random
+    random.seed(4)
+    vals = [(float(random.randint(0, 50)) if i % 4 else 7.0, random.gauss(0, 3)) for i in range(30000)]
+    df = spark.createDataFrame(vals, "a double, b double")
+    small = profile.wide_stats(df, dates=False, pairs=False, cache=False)
+    large = profile.wide_stats(df, dates=False, pairs=False, cache=False, in_memory_bytes=0)
+    q_small = {r["column"]: r["q"] for r in profile.numeric_from_wide(small).collect()}
+    q_large = {r["column"]: r["q"] for r in profile.numeric_from_wide(large).collect()}
+    assert q_small == q_large
