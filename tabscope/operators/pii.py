@@ -25,6 +25,21 @@ PII_PATTERNS: tuple[tuple[str, str, str], ...] = (
     ("ip_address", r"\b(?:\d{1,3}\.){3}\d{1,3}\b", "***.***.***.***"),
 )
 PII_TYPES = tuple(t for t, _, _ in PII_PATTERNS)
+
+# A character every match of the pattern contains: values without it are skipped
+# before the (much slower) full regular expression runs.
+_REQUIRED = {"email": "@"}
+
+
+def may_match(v, pii_type: str):
+    """A cheap test that is true for every value the pattern could match."""
+    need = _REQUIRED.get(pii_type)
+    return v.contains(need) if need else v.rlike("[0-9]")
+
+
+def matches(v, pii_type: str, pattern: str):
+    """`v` contains a match of the pattern (null for null)."""
+    return F.when(may_match(v, pii_type), v.rlike(pattern)).otherwise(F.when(v.isNotNull(), F.lit(False)))
 _BY_TYPE = {t: (p, m) for t, p, m in PII_PATTERNS}
 
 DETECT_SCHEMA = "column string, pii_type string, n_values bigint, n_match bigint, match_pct double"
@@ -39,7 +54,7 @@ def match_counts(df: DataFrame, columns: Sequence[str], patterns=PII_PATTERNS) -
         v = col(c)
         for t, p, _ in patterns:
             structs.append(F.struct(F.lit(c).alias("column"), F.lit(t).alias("pii_type"),
-                                    F.count(v).alias("n_values"), F.count_if(v.rlike(p)).alias("n_match")))
+                                    F.count(v).alias("n_values"), F.count_if(matches(v, t, p)).alias("n_match")))
     return df.agg(F.array(*structs).alias("a")).select(F.inline("a"))
 
 
@@ -66,7 +81,7 @@ def mask_expr(c, types: Sequence[str]):
     for t in types:
         if t in _BY_TYPE:
             p, m = _BY_TYPE[t]
-            out = F.regexp_replace(out, p, m)
+            out = F.when(may_match(out, t), F.regexp_replace(out, p, m)).otherwise(out)
     return out
 
 

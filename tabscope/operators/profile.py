@@ -336,8 +336,9 @@ def wide_stats(df: DataFrame, exclude: Iterable[str] = (), dates: bool = True, p
         cols.append(F.array(*ds).alias("dates") if ds else
                     F.array().cast("array<struct<column:string,n_dates:bigint>>").alias("dates"))
     if patterns:
+        from .pii import matches
         ps = [F.struct(F.lit(f.name).alias("column"), F.lit(t).alias("pii_type"), F.count(col(f.name)).alias("n_values"),
-                       F.count_if(col(f.name).rlike(p)).alias("n_match"))
+                       F.count_if(matches(col(f.name), t, p)).alias("n_match"))
               for _, f in strings for t, p, _ in patterns]
         cols.append(F.array(*ps).alias("pii") if ps else
                     F.array().cast("array<struct<column:string,pii_type:string,n_values:bigint,n_match:bigint>>")

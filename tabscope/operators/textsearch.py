@@ -38,19 +38,21 @@ def matches(entries: DataFrame, q) -> F.Column:
 
 
 def text_search(searches: DataFrame, catalog: DataFrame, default_k: int = 10, max_k: int = 50,
-                max_n: int = 3) -> DataFrame:
+                max_n: int = 3, index: DataFrame | None = None) -> DataFrame:
     """(search_id, rank, entry_id, created_at) for each search; k per search or `default_k`.
 
     `searches` has search_id, query_text and k; `catalog` has entry_id,
-    description, filename and created_at.
+    description, filename and created_at. `index` is a prebuilt `gram_index`
+    of the same catalog (built here when not given).
     """
     s = searches.select("search_id", F.lower("query_text").alias("q"),
                         F.coalesce(F.col("k"), F.lit(default_k)).alias("k"))
     entries = catalog.select("entry_id", "description", "filename", "created_at")
-    index = gram_index(entries, max_n)
-    freq = index.groupBy("gram").agg(F.count(F.lit(1)).alias("df"))
+    index = index if index is not None else gram_index(entries, max_n)
     n = F.least(F.length("q"), F.lit(max_n))
     qgrams = s.where(F.length("q") > 0).select("search_id", F.explode(_grams(F.col("q"), n)).alias("gram"))
+    # document frequencies only of the grams some query holds
+    freq = index.join(qgrams.select("gram").distinct(), "gram").groupBy("gram").agg(F.count(F.lit(1)).alias("df"))
     rarest = (qgrams.join(freq, "gram", "left")
               .groupBy("search_id").agg(F.min(F.struct(F.coalesce("df", F.lit(0)).alias("df"), "gram")).alias("g"))
               .select("search_id", F.col("g.gram").alias("gram"), F.col("g.df").alias("df")))
