@@ -55,3 +55,38 @@ def csv_records(df: DataFrame, columns: Sequence[str], order_by: str) -> DataFra
 def export_csv(records: DataFrame, path: str) -> None:
     """Write the records as text part files, header first, in record order."""
     records.orderBy("record_no").select("record").write.mode("overwrite").text(path)
+
+
+def infer_and_cast(df: DataFrame) -> DataFrame:
+    """Null tokens become nulls and each text column gets the narrowest type its
+    values fit: bigint, double, boolean, else string (a column without values is
+    double). The type test is one aggregation over all columns; values are never
+    trimmed, so ' 1' stays text."""
+    from ..operators.upload_profile import BOOL_VALUES, FLOAT_RE, INT_RE, inferred_type
+    from .uploads import null_token
+
+    names = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    if not names:
+        return df
+    vals = {n: F.when(~F.coalesce(null_token(col(n)), F.lit(False)), col(n)) for n in names}
+    row = df.agg(*[F.struct(
+        F.count(v).alias("n"),
+        F.count_if(v.isNotNull() & ~v.rlike(INT_RE)).alias("ni"),
+        F.count_if(v.isNotNull() & ~v.rlike(FLOAT_RE)).alias("nf"),
+        F.count_if(v.isNotNull() & ~v.isin(*BOOL_VALUES)).alias("nb")).alias(f"c{i}")
+        for i, v in enumerate(vals.values())]).first()
+    spark = df.sparkSession
+    kinds = spark.createDataFrame(
+        [(n, row[f"c{i}"]["n"], row[f"c{i}"]["ni"], row[f"c{i}"]["nf"], row[f"c{i}"]["nb"]) for i, n in enumerate(names)],
+        "name string, n bigint, ni bigint, nf bigint, nb bigint").select(
+        "name", inferred_type(F.col("n"), F.col("ni"), F.col("nf"), F.col("nb")).alias("t")).collect()
+    types = {r["name"]: r["t"] for r in kinds}
+
+    def typed(n):
+        v, t = vals[n], types[n]
+        if t == "boolean":
+            return F.lower(v) == F.lit("true")
+        if t == "string":
+            return v
+        return v.cast(t)
+    return df.select(*[typed(f.name).alias(f.name) if f.name in types else col(f.name) for f in df.schema.fields])

@@ -90,3 +90,19 @@ def test_identical_bytes_share_a_fingerprint(spark):
     _, recs, heads = U.parsed_uploads(df)
     fp = {r["file_id"]: r for r in up.fingerprints(U.cells(recs, heads), heads).collect()}
     assert fp[1]["file_hash"] == fp[2]["file_hash"] and fp[2]["same_as"] == 1
+
+
+def test_csv_file_read_and_typed(spark, tmp_path):
+    from tabscope.sources.csv_files import infer_and_cast, read_delimited
+    p = tmp_path / "people.TSV"
+    # made-up rows for the test: a quoted tab, a null token and a padded number
+    p.write_text('id\tname\tscore\tok\tpad\n1\t"a\tb"\t1.5\tTrue\t 1\n2\tNA\t2e3\tfalse\t2\n3\tc\tn/a\tFALSE\t3\n')
+    df = read_delimited(spark, str(p))
+    out = infer_and_cast(df)
+    assert [f.dataType.simpleString() for f in out.schema.fields] == ["bigint", "string", "double", "boolean", "string"]
+    rows = out.orderBy("id").collect()
+    assert rows[0]["name"] == "a\tb" and rows[1]["name"] is None and rows[2]["score"] is None
+    assert rows[1]["score"] == 2000.0 and rows[0]["ok"] is True and rows[2]["ok"] is False
+    import pytest
+    with pytest.raises(ValueError):
+        read_delimited(spark, str(tmp_path / "x.txt"))
