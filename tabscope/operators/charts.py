@@ -270,8 +270,15 @@ def group_agg_topk(df: DataFrame, x: str, y: str, aggs: Iterable[str] = ("mean",
     if not is_numeric(ydt) and any(a != "count" for a in aggs):
         raise ValueError(f"column {y} is not numeric")
     yv = as_double(y, ydt) if is_numeric(ydt) else clean(y, ydt)
-    grouped = df.where(xv.isNotNull()).groupBy(xv.cast("string").alias("x")).agg(
-        *[known[a](yv).cast("double").alias(a) for a in aggs])
+    base = df.where(xv.isNotNull()).select(xv.cast("string").alias("x"), yv.alias("_y"))
+    # a large table's group medians come from a sort, not from per-group value maps
+    sorted_median = "median" in aggs and profile.estimated_bytes(df) > profile.IN_MEMORY_QUANTILE_BYTES
+    in_agg = [a for a in aggs if not (sorted_median and a == "median")]
+    grouped = base.groupBy("x").agg(*[known[a](F.col("_y")).cast("double").alias(a) for a in in_agg]) \
+        if in_agg else base.select("x").distinct()
+    if sorted_median:
+        from .quantiles import grouped_median
+        grouped = grouped.join(grouped_median(base, "x", "_y"), "x")
     long = grouped.select("x", F.inline(F.array(*[F.struct(F.lit(a).alias("agg"), F.col(a).alias("y")) for a in aggs])))
     w = Window.partitionBy("agg").orderBy(F.col("y").desc_nulls_last(), F.col("x"))
     return long.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).select(

@@ -122,3 +122,26 @@ def exact_quantiles(df: DataFrame, values: list[Column], probs: list[float], cou
             qs.append(a + (pos - math.floor(pos)) * (b - a))
         out.append(qs)
     return out
+
+
+def grouped_median(df: DataFrame, key: str, value: str) -> DataFrame:
+    """(key, median) per group, exact, for groups of any size.
+
+    The (key, value) pairs are sorted with range partitioning, which splits a
+    group holding a large share of the rows across many tasks; every row is
+    numbered globally (see `browse.global_rank`), and a group's median comes
+    from the rows at its middle ranks: first rank + floor/ceil((n − 1) / 2).
+    Groups whose values are all null get a null median.
+    """
+    from .browse import global_rank
+
+    pairs = df.select(F.col(key).alias("k"), F.col(value).alias("v")).where(F.col("v").isNotNull())
+    ranked = global_rank(pairs.orderBy("k", "v"))
+    spans = ranked.groupBy("k").agg(F.min("rank").alias("first"), F.count(F.lit(1)).alias("n")) \
+        .withColumnRenamed("k", "sk")
+    lo = F.col("first") + F.floor((F.col("n") - 1) / 2)
+    hi = F.col("first") + F.ceil((F.col("n") - 1) / 2)
+    mids = ranked.join(spans, ranked["k"].eqNullSafe(spans["sk"])).where((F.col("rank") == lo) | (F.col("rank") == hi))
+    med = mids.groupBy("k").agg(F.avg("v").alias("median")).withColumnRenamed("k", "mk")
+    keys = df.select(F.col(key).alias("k")).distinct()
+    return keys.join(med, keys["k"].eqNullSafe(med["mk"]), "left").select(F.col("k").alias(key), "median")

@@ -129,3 +129,13 @@ def test_large_table_quartiles_are_still_exact(spark):
     q_small = {r["column"]: r["q"] for r in profile.numeric_from_wide(small).collect()}
     q_large = {r["column"]: r["q"] for r in profile.numeric_from_wide(large).collect()}
     assert q_small == q_large
+
+
+def test_grouped_median_by_sorting_matches_aggregate(spark):
+    from tabscope.operators.quantiles import grouped_median
+    rows = [("hot", float(i % 97)) for i in range(3000)] + [("b", 1.0), ("b", 4.0), ("c", None), (None, 2.0)] + \
+           [("d", float(v)) for v in (5, 1, 3)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(6)
+    got = {r["g"]: r["median"] for r in grouped_median(df, "g", "v").collect()}
+    want = {r["g"]: r["m"] for r in df.groupBy("g").agg(F.median("v").alias("m")).collect()}
+    assert got == want
