@@ -139,3 +139,10 @@ def test_grouped_median_by_sorting_matches_aggregate(spark):
     got = {r["g"]: r["median"] for r in grouped_median(df, "g", "v").collect()}
     want = {r["g"]: r["m"] for r in df.groupBy("g").agg(F.median("v").alias("m")).collect()}
     assert got == want
+
+
+def test_group_aggregates_take_the_sorted_median_path_on_large_tables(employees, monkeypatch):
+    small = charts.group_agg_topk(employees, "department", "salary", ["median", "mean"]).collect()
+    monkeypatch.setattr(profile, "IN_MEMORY_QUANTILE_BYTES", 0)
+    large = charts.group_agg_topk(employees, "department", "salary", ["median", "mean"]).collect()
+    assert sorted(small) == sorted(large)
