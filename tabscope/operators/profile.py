@@ -23,7 +23,6 @@ from ..functions.columns import (
     analysed_fields,
     as_double,
     as_text,
-    clean,
     col,
     is_numeric,
     is_string,
