@@ -106,3 +106,16 @@ def test_csv_file_read_and_typed(spark, tmp_path):
     import pytest
     with pytest.raises(ValueError):
         read_delimited(spark, str(tmp_path / "x.txt"))
+
+
+def test_quality_cards_per_upload(spark):
+    # made-up files for the test: a constant column, a sparse column and a repeated record
+    rows = [(1, "s", "a.csv", 1, bytearray(b"k,c,s\n1,x,\n2,x,NA\n1,x,\n3,x,5\n")),
+            (2, "s", "b.csv", 1, bytearray(b"p\n1\n2\n"))]
+    df = spark.createDataFrame(rows, "file_id bigint, session_id string, filename string, size_bytes bigint, content binary")
+    _, recs, heads = U.parsed_uploads(df)
+    cards = [(r["file_id"], r["rank"], r["type"], r["severity"], r["column"])
+             for r in up.quality_cards(recs, heads).orderBy("file_id", "rank").collect()]
+    assert cards == [(1, 1, "missing", "warning", "s"), (1, 2, "constant", "warning", "c"),
+                     (1, 3, "constant", "warning", "s"), (1, 4, "sparse", "warning", "s"),
+                     (1, 5, "duplicates", "warning", None)]
