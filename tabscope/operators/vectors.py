@@ -140,6 +140,14 @@ def cosine_cells(units: DataFrame, n_cells: int | None = None, max_iter: int = 1
     return assign(units, centers), centers
 
 
+def cell_sizes(assigned: DataFrame, n_cells: int) -> list[int]:
+    """Members per cell (one row per cell, collected)."""
+    size = [0] * n_cells
+    for r in assigned.groupBy("cell").agg(F.count(F.lit(1)).alias("n")).collect():
+        size[r["cell"]] = r["n"]
+    return size
+
+
 def cell_radii(assigned: DataFrame, n_cells: int) -> list[float]:
     """Largest angle between a cell's centroid and any member (per cell, collected)."""
     rows = assigned.groupBy("cell").agg(F.min("sim").alias("m")).collect()
@@ -155,28 +163,60 @@ def _top_k(pairs: DataFrame, max_k: int) -> DataFrame:
         .where(F.col("rank") <= F.col("k"))
 
 
-def cell_bounds(queries: DataFrame, centers: np.ndarray, radius: list[float], probes: int) -> DataFrame:
+def cell_bounds(queries: DataFrame, centers: np.ndarray, radius: list[float], probes: int,
+                sizes: list[int] | None = None) -> DataFrame:
     """Per query: `bounds`, the best cosine any member of each cell could reach
-    (cos(max(0, angle to centroid − cell radius))), and `probe`, the `probes` cells
-    with the highest bounds."""
+    (cos(max(0, angle to centroid − cell radius))); `order`, all cells by bound;
+    and `probe`, the first `probes` cells of that order, extended until they hold
+    at least k members when the cell `sizes` are given."""
     sc = queries.sparkSession.sparkContext
-    bc = sc.broadcast((np.ascontiguousarray(centers, dtype=float), np.asarray(radius, dtype=float)))
-    schema = "search_id bigint, k int, qu array<double>, bounds array<double>, probe array<int>"
+    bc = sc.broadcast((np.ascontiguousarray(centers, dtype=float), np.asarray(radius, dtype=float),
+                       np.asarray(sizes if sizes is not None else [], dtype=np.int64)))
+    schema = "search_id bigint, k int, qu array<double>, bounds array<double>, order array<int>, probe array<int>"
 
     def score(batches):
-        c, r = bc.value
+        c, r, size = bc.value
         for pdf in batches:
             if len(pdf) == 0:
                 continue
             q = np.stack(pdf["qu"].to_numpy())
             theta = np.arccos(np.clip(q @ c.T, -1.0, 1.0))
             bounds = np.where(theta <= r, 1.0, np.cos(np.maximum(theta - r, 0.0)))
-            order = np.argsort(-bounds, axis=1, kind="stable")[:, :probes]
-            yield pdf.assign(bounds=list(bounds), probe=list(order.astype("int32")))
+            order = np.argsort(-bounds, axis=1, kind="stable").astype("int32")
+            probe = []
+            for row, k in zip(order, pdf["k"].to_numpy()):
+                n = probes
+                if len(size):
+                    covered = np.cumsum(size[row])
+                    n = max(n, int(np.searchsorted(covered, k)) + 1)
+                probe.append(row[:n])
+            yield pdf.assign(bounds=list(bounds), order=list(order), probe=probe)
 
     return queries.select("search_id", F.col("k").cast("int").alias("k"), "qu").mapInPandas(score, schema=schema)
 
 
+def probes_for_recall(queries: DataFrame, cells: DataFrame, centers: np.ndarray, radius: list[float],
+                      target: float = 0.98, max_k: int = 50) -> tuple[int, float]:
+    """The fewest probed cells giving mean recall ≥ `target` on `queries` (a sample),
+    and that recall. An exact hit is found by a probe-limited search exactly when
+    its cell is among the probed ones, so one exact search prices every count."""
+    exact = search(queries, cells, centers, radius, probes=3, exact=True, max_k=max_k)
+    order = cell_bounds(queries, centers, radius, 1).select("search_id", "order")
+    hits = exact.join(cells.select("entry_id", "cell"), "entry_id").join(order, "search_id") \
+        .select("search_id", (F.array_position("order", F.col("cell")) - 1).alias("pos")).collect()
+    if not hits:
+        return 1, 1.0
+    per_query: dict[int, list[int]] = {}
+    for h in hits:
+        per_query.setdefault(h["search_id"], []).append(h["pos"])
+    n_cells = len(centers)
+    for p in range(1, n_cells + 1):
+        recall = float(np.mean([np.mean(np.asarray(v) < p) for v in per_query.values()]))
+        if recall >= target:
+            return p, recall
+    return n_cells, 1.0
+
+
 SCORED = "search_id bigint, k int, entry_id string, similarity double"
 
 
@@ -221,7 +261,7 @@ def score_in_cells(pairs: DataFrame, members: DataFrame, max_k: int = 50, chunk_
 
 
 def search(queries: DataFrame, cells: DataFrame, centers: np.ndarray, radius: list[float],
-           probes: int = 3, exact: bool = True, max_k: int = 50) -> DataFrame:
+           probes: int = 3, exact: bool = True, max_k: int = 50, sizes: list[int] | None = None) -> DataFrame:
     """(search_id, rank, entry_id, similarity) — top k by cosine per query.
 
     `queries`: search_id, k, qu (unit vector). `cells`: entry_id, cell, u.
@@ -229,7 +269,7 @@ def search(queries: DataFrame, cells: DataFrame, centers: np.ndarray, radius: li
     best cells, every other cell whose bound reaches the k-th best similarity
     found is probed too.
     """
-    bounded = cell_bounds(queries, centers, radius, probes)
+    bounded = cell_bounds(queries, centers, radius, probes, sizes)
     members = cells.select("entry_id", "cell", "u")
     first_cells = bounded.select("search_id", "k", "qu", F.explode("probe").alias("cell"))
     first = _top_k(score_in_cells(first_cells, members, max_k), max_k)

@@ -202,23 +202,27 @@ def vector_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _vector_results(spark, tables_dir, exact=True)
 
 
-def vector_search_partitioned(spark: SparkSession, tables_dir: str, probes: int | None = None) -> DataFrame:
-    """Approximate top-k from the nearest cells only; measured recall against the exact
-    search is written next to the catalog layout (`recall/`)."""
+def vector_search_partitioned(spark: SparkSession, tables_dir: str, target_recall: float = 0.98,
+                              sample_searches: int = 200) -> DataFrame:
+    """Approximate top-k reading only each search's nearest cells.
+
+    The probe count is the fewest cells that reach `target_recall` against the
+    exact search on a sample of searches (all of them when there are few); each
+    search also probes enough cells to hold k entries. The catalog laid out by
+    cell, the centroids and the measured recall are written under the job folder.
+    """
     c = _catalog(spark, tables_dir)
     assigned, centers, radius = catalog_cells(spark, c, layout_key=_layout_key(spark, tables_dir))
-    n_cells = len(centers)
-    probes = probes or max(2, math.ceil(n_cells * 0.25))
+    sizes = vectors.cell_sizes(assigned, len(centers))
     q = _query_units(_searches(spark, tables_dir)).cache()
-    approx = vectors.search(q, assigned, centers, radius, probes=probes, exact=False).cache()
-    exact = vectors.search(q, assigned, centers, radius, probes=probes, exact=True)
+    sample = q.orderBy(F.xxhash64("search_id"), "search_id").limit(sample_searches).cache()
+    probes, recall = vectors.probes_for_recall(sample, assigned, centers, radius, target_recall)
     out_dir = new_job_dir(spark, "vector_search_partitioned")
     write_cells(assigned, centers, c, out_dir)
-    hit = exact.join(approx.select("search_id", "entry_id", F.lit(1).alias("h")), ["search_id", "entry_id"], "left")
-    recall = hit.groupBy("search_id").agg((F.count("h") / F.count(F.lit(1))).alias("r")) \
-        .agg(F.avg("r").alias("mean_recall"), F.count(F.lit(1)).alias("n_searches"))
-    recall.withColumn("probes", F.lit(probes)).withColumn("cells", F.lit(n_cells)) \
+    spark.createDataFrame([(probes, len(centers), float(recall), min(sample.count(), sample_searches))],
+                          "probes int, cells int, sample_recall double, sample_searches bigint") \
         .write.mode("overwrite").parquet(f"{out_dir}/recall")
+    approx = vectors.search(q, assigned, centers, radius, probes=probes, exact=False, sizes=sizes)
     return approx.select("search_id", F.col("rank").cast("int").alias("rank"), "entry_id",
                          F.bround("similarity", 3).alias("similarity"))
 

@@ -76,3 +76,26 @@ def test_cells_are_a_fixed_point(spark):
     sims = u @ np.array(cents).T
     own = sims[np.arange(len(u)), cell]
     assert np.all(own >= sims.max(axis=1) - 1e-6)
+
+
+def test_probe_count_reaches_the_recall_target(spark):
+    rng = np.random.default_rng(11)
+    centers = rng.normal(size=(8, 12))
+    vecs = np.vstack([c + 0.6 * rng.normal(size=(30, 12)) for c in centers])
+    cat = spark.createDataFrame([(f"e{i:03d}", [float(x) for x in v]) for i, v in enumerate(vecs)],
+                                "entry_id string, embedding array<float>")
+    units = vectors.unit_vectors(cat, "entry_id", "embedding")
+    assigned, cents = vectors.cosine_cells(units)
+    radius = vectors.cell_radii(assigned, len(cents))
+    sizes = vectors.cell_sizes(assigned, len(cents))
+    qs = rng.normal(size=(25, 12))
+    qdf = spark.createDataFrame([(j, [float(x) for x in v], 10) for j, v in enumerate(qs)],
+                                "search_id bigint, query_vec array<float>, k int")
+    qu = vectors.unit_vectors(qdf, "search_id", "query_vec").withColumnRenamed("u", "qu").join(
+        qdf.select("search_id", "k"), "search_id")
+    probes, recall = vectors.probes_for_recall(qu, assigned, cents, radius, target=0.95)
+    exact = {(r["search_id"], r["entry_id"]) for r in vectors.search(qu, assigned, cents, radius).collect()}
+    approx = {(r["search_id"], r["entry_id"]) for r in
+              vectors.search(qu, assigned, cents, radius, probes=probes, exact=False, sizes=sizes).collect()}
+    assert len(approx) == len(exact) == 250
+    assert len(exact & approx) / len(exact) >= 0.95 and recall >= 0.95
