@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.json import parse_strict
 from ..functions.text import trim_unicode
 from . import sqlops
 
@@ -28,8 +29,8 @@ def extract_json(reply) -> F.Column:
     """
     t = trim_unicode(reply)
     body = trim_unicode(F.regexp_replace(F.regexp_replace(t, r"^```(?:json)?\s*", ""), r"\s*```$", ""))
-    v = F.coalesce(_object(F.try_parse_json(body)),
-                   _object(F.try_parse_json(F.regexp_extract(body, r"(?s)\{.*\}", 0))))
+    v = F.coalesce(_object(parse_strict(body)),
+                   _object(parse_strict(F.regexp_extract(body, r"(?s)\{.*\}", 0))))
     ans = F.variant_get(v, "$.answer", "variant")
     ans_type = F.schema_of_variant(ans)
     answer = F.when(v.isNull(), t).when(ans.isNull(), t) \

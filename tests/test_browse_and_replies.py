@@ -64,3 +64,38 @@ def test_csv_export_round_trips(spark):
     assert recs[2] == '"2","",' and recs[3] == '"3",,"97694.79"' and recs[1].endswith('"50000"')
     parsed = list(csv.reader(io.StringIO("\n".join(recs))))
     assert parsed[4] == ["4", "a,b\nc", "NaN"]
+
+
+def python_extract(text):
+    """Plain-Python statement of the extraction rules, for comparison."""
+    import json
+    import re
+    if text is None:
+        return (False, None, None)
+    t = text.strip()
+    body = re.sub(r"\s*```$", "", re.sub(r"^```(?:json)?\s*", "", t)).strip()
+    obj = None
+    for cand in (body, (re.search(r"\{.*\}", body, re.S) or [None])[0]):
+        if cand is None:
+            continue
+        try:
+            v = json.loads(cand)
+        except ValueError:
+            continue
+        if isinstance(v, dict):
+            obj = v
+            break
+    if obj is None:
+        return (False, t, None)
+    answer = obj.get("answer", t)
+    code = obj.get("code") if isinstance(obj.get("code"), str) else None
+    return (True, answer if isinstance(answer, str) else json.dumps(answer), code)
+
+
+def test_extraction_matches_plain_python_on_logged_replies(spark, data_root):
+    import os
+    for sf in ("sf0.01", "odd"):
+        df = spark.read.parquet(os.path.join(data_root, sf, "chat_replies.parquet"))
+        src = {r["reply_id"]: r["reply"] for r in df.select("reply_id", "reply").collect()}
+        for r in replies.extract_replies(df).collect():
+            assert (r["parsed"], r["answer"], r["code"]) == python_extract(src[r["reply_id"]]), r["reply_id"]
