@@ -1,9 +1,11 @@
 """Strict JSON parsing on top of Spark's variant parser.
 
 Spark's `parse_json` reads the first complete JSON value and ignores whatever
-follows it (`{"a": 1} trailing` parses). Strict parsing also requires that
-nothing but white space follows the value: with string literals blanked out,
-the brackets of the top-level value must close at the end of the text.
+follows it (`{"a": 1} trailing` parses). A text is one JSON value and nothing
+more exactly when it also parses wrapped as a one-element array `[text]` and
+as an object member `{"v": text}`: inside a wrapper the parser must see a
+separator or the wrapper's closing bracket after the value, so trailing text
+either breaks a wrapper or adds a second array element.
 """
 
 from __future__ import annotations
@@ -11,25 +13,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRING = r'"(?:[^"\\]|\\.)*"'
-
-
-def ends_after_value(text: Column) -> Column:
-    """True when no non-space character follows the close of the first bracketed value."""
-    skeleton = F.regexp_replace(F.regexp_replace(text, _STRING, '""'), r"\s+", "")
-    state = F.aggregate(
-        F.split(skeleton, ""),
-        F.struct(F.lit(0).alias("depth"), F.lit(False).alias("ended"), F.lit(False).alias("bad")),
-        lambda acc, ch: F.struct(
-            F.when(ch.isin("{", "["), acc["depth"] + 1).when(ch.isin("}", "]"), acc["depth"] - 1)
-            .otherwise(acc["depth"]).alias("depth"),
-            (acc["ended"] | (ch.isin("}", "]") & (acc["depth"] == 1))).alias("ended"),
-            (acc["bad"] | (acc["ended"] & (ch != ""))).alias("bad")))
-    return ~state["bad"]
-
 
 def parse_strict(text: Column) -> Column:
     """The text as a variant when it is exactly one valid JSON value, else null."""
     v = F.try_parse_json(text)
-    starts_bracketed = F.regexp_like(text, F.lit(r"^\s*[\[{]"))
-    return F.when(v.isNotNull() & (~starts_bracketed | ends_after_value(text)), v)
+    one = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    member = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
+    return F.when(v.isNotNull() & F.coalesce(one, F.lit(False)) & member, v)
