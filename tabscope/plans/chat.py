@@ -22,7 +22,7 @@ def extract_json_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def answer_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Outcome of each proposed query run read-only against the roster as `data`."""
     ex = replies.extract_replies(_replies(spark, tables_dir)).where(F.col("code").isNotNull())
-    runs = replies.run_queries(spark, roster(spark, tables_dir), ex.select("code"))
+    runs = replies.run_queries(spark, roster(spark, tables_dir, spread_out=False), ex.select("code"))
     return ex.join(runs, "code").select("reply_id", "status", "n_rows", "scalar")
 
 
@@ -33,7 +33,7 @@ def chat_answer_run(spark: SparkSession, tables_dir: str, out_dir: str | None =
     (the message of each failed query) under `out_dir`.
     """
     ex = replies.extract_replies(_replies(spark, tables_dir))
-    runs = replies.run_queries(spark, roster(spark, tables_dir), ex.select("code"))
+    runs = replies.run_queries(spark, roster(spark, tables_dir, spread_out=False), ex.select("code"))
     joined = ex.join(runs, "code", "left")
     out_dir = out_dir or new_job_dir(spark, "chat_answer_run")
     joined.where(F.col("status") == "ok").select("reply_id", F.posexplode("rows").alias("row", "json")) \

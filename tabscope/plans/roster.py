@@ -14,8 +14,8 @@ ORDER_KEY = "row_no"
 EXCLUDE = (ORDER_KEY,)
 
 
-def roster(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "roster")
+def roster(spark: SparkSession, tables_dir: str, spread_out: bool = True) -> DataFrame:
+    return read_table(spark, tables_dir, "roster", spread_out)
 
 
 def column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -21,6 +21,8 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """`{tables_dir}/{name}.parquet` as a DataFrame, spread over the cores if it is one split."""
-    return spread(spark.read.parquet(table_path(tables_dir, name)))
+def read_table(spark: SparkSession, tables_dir: str, name: str, spread_out: bool = True) -> DataFrame:
+    """`{tables_dir}/{name}.parquet` as a DataFrame, spread over the cores if it is one
+    split (unless `spread_out` is false, for many small queries over the same table)."""
+    df = spark.read.parquet(table_path(tables_dir, name))
+    return spread(df) if spread_out else df
