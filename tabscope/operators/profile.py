@@ -291,8 +291,12 @@ _PROBS = (0.25, 0.5, 0.75)
 
 
 def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate of a DataFrame (from file sizes; no job runs)."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    """The optimizer's size estimate of a DataFrame (from file sizes; no job runs).
+    Sessions without access to the plan statistics report 0."""
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:  # no JVM plan handle (e.g. a remote session)
+        return 0
 
 
 def wide_stats(df: DataFrame, exclude: Iterable[str] = (), dates: bool = True, pairs: bool = True,
