@@ -274,8 +274,8 @@ def upload_entries(uploads: DataFrame, created_at=None) -> tuple[DataFrame, Data
     recs = materialize(recs)
     heads = U.headers(recs)
     cells = U.cells(recs, heads)
-    fps = up.fingerprints(cells, heads)
-    prof = up.file_profiles(cells, heads)
+    prof = materialize(up.file_profiles(cells, heads))  # one row per file column, read twice
+    fps = up.fingerprints_from_profiles(prof, heads)
     col_info = prof.groupBy("file_id").agg(F.array_sort(F.collect_list(F.struct(
         "position", F.col("header").alias("name"), F.col("type").alias("dtype"), F.col("role").alias("col_type"),
         F.col("nunique"), F.col("null_pct"), F.col("sample"),

@@ -119,3 +119,12 @@ def test_quality_cards_per_upload(spark):
     assert cards == [(1, 1, "missing", "warning", "s"), (1, 2, "constant", "warning", "c"),
                      (1, 3, "constant", "warning", "s"), (1, 4, "sparse", "warning", "s"),
                      (1, 5, "duplicates", "warning", None)]
+
+
+def test_fingerprints_agree_from_cells_and_from_profiles(spark):
+    _, recs, heads = U.parsed_uploads(uploads_df(spark))
+    cells = U.cells(recs, heads)
+    a = {r["file_id"]: r["file_hash"] for r in up.fingerprints(cells, heads).collect()}
+    b = {r["file_id"]: r["file_hash"] for r in
+         up.fingerprints_from_profiles(up.file_profiles(cells, heads), heads).collect()}
+    assert a == b and len(a) == 7
