@@ -58,6 +58,11 @@ def clamp_page_size(per_page: int | None, default: int = 50, maximum: int = 200)
     return max(1, min(maximum, int(per_page)))
 
 
+# Pages ending beyond this many rows are cut from globally ranked rows instead of a
+# per-task top-k (which would keep every row before the page in each task).
+TOP_K_ROWS = 100_000
+
+
 def paginate(df: DataFrame, page: int, per_page: int | None, order_by: str,
              keep: Iterable[str] | None = None) -> DataFrame:
     """One 1-based page in `order_by` order with `page_row`, `total_rows` and `total_pages`."""
@@ -67,9 +72,17 @@ def paginate(df: DataFrame, page: int, per_page: int | None, order_by: str,
     keep = list(keep) if keep is not None else df.columns
     total = df.count()
     pages = -(-total // n)
-    rows = df.select(*[col(c) for c in keep]).orderBy(col(order_by)).offset((page - 1) * n).limit(n)
-    return rows.select(
-        F.row_number().over(Window.orderBy(col(order_by))).cast("int").alias("page_row"),
+    first = (page - 1) * n
+    if first + n <= TOP_K_ROWS:
+        rows = df.select(*[col(c) for c in keep]).orderBy(col(order_by)).offset(first).limit(n)
+        numbered = rows.select(F.row_number().over(Window.orderBy(col(order_by))).alias("page_row"),
+                               *[col(c) for c in keep])
+    else:
+        ranked = global_rank(df.select(*[col(c) for c in keep]).orderBy(col(order_by)))
+        numbered = ranked.where((F.col("rank") > first) & (F.col("rank") <= first + n)) \
+            .select((F.col("rank") - first).alias("page_row"), *[col(c) for c in keep])
+    return numbered.select(
+        F.col("page_row").cast("int").alias("page_row"),
         *[col(c) for c in keep],
         F.lit(total).cast("bigint").alias("total_rows"),
         F.lit(pages).cast("bigint").alias("total_pages"),
@@ -77,8 +90,11 @@ def paginate(df: DataFrame, page: int, per_page: int | None, order_by: str,
 
 
 def head_rows(df: DataFrame, n: int, order_by: str) -> DataFrame:
-    """The first n rows in `order_by` order (a top-k: each task keeps only its n smallest)."""
-    return df.orderBy(col(order_by)).limit(n)
+    """The first n rows in `order_by` order: a top-k (each task keeps only its n
+    smallest) for small n, a cut of globally ranked rows for large n."""
+    if n <= TOP_K_ROWS:
+        return df.orderBy(col(order_by)).limit(n)
+    return global_rank(df.orderBy(col(order_by))).where(F.col("rank") <= n).drop("rank")
 
 
 def raw_series(df: DataFrame, x: str, y: str, color: str | None, order_by: str, limit: int = 5000) -> DataFrame:

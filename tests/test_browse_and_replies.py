@@ -99,3 +99,12 @@ def test_extraction_matches_plain_python_on_logged_replies(spark, data_root):
         src = {r["reply_id"]: r["reply"] for r in df.select("reply_id", "reply").collect()}
         for r in replies.extract_replies(df).collect():
             assert (r["parsed"], r["answer"], r["code"]) == python_extract(src[r["reply_id"]]), r["reply_id"]
+
+
+def test_deep_pages_use_global_ranks(spark, monkeypatch):
+    df = spark.createDataFrame([(i, i * 2) for i in range(95)], "row_no bigint, v bigint").repartition(4)
+    near = browse.paginate(df, page=4, per_page=20, order_by="row_no").collect()
+    monkeypatch.setattr(browse, "TOP_K_ROWS", 0)
+    deep = browse.paginate(df, page=4, per_page=20, order_by="row_no").collect()
+    assert sorted(near) == sorted(deep) and [r["row_no"] for r in sorted(deep)] == list(range(60, 80))
+    assert browse.head_rows(df, 7, "row_no").count() == 7
