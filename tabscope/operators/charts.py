@@ -2,7 +2,7 @@
 
 Plans compute small statistics first (extremes, quartiles: one row per column,
 collected) and then bin or count in one more scan with those values as
-literals, so no chart ever moves raw rows through one task or the driver,
+literals, so no chart ever moves raw rows through one task or the Spark driver,
 except the capped raw series (≤ 5,000 points) that a scatter or line shows.
 """
 

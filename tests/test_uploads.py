@@ -44,7 +44,7 @@ def test_screening_reasons(spark):
     assert s[2]["accepted"] and s[2]["separator"] == ","
 
 
-def test_records_match_a_reference_csv_parser(spark):
+def test_records_match_pythons_csv_module(spark):
     _, recs, heads = U.parsed_uploads(uploads_df(spark))
     got = {}
     for r in recs.collect():
