@@ -31,6 +31,7 @@ def test_each_family_matches_the_single_chart_operators(spark):
         dict(id="violin", chartType="violin", x="score", y=None, color=None, agg="none", title=""),
         dict(id="heat", chartType="heatmap", x="age", y="pay", color=None, agg="count", title=""),
         dict(id="pie", chartType="pie", x="dept", y=None, color=None, agg="none", title=""),
+        dict(id="cats", chartType="histogram", x="dept", y=None, color=None, agg="none", title=""),
         dict(id="bad1", chartType="treemap", x="dept", y=None, color=None, agg="none", title=""),
         dict(id="bad2", chartType="bar", x="dept", y="pay", color=None, agg="avg", title=""),
         dict(id="bad3", chartType="bar", x="Dept", y="pay", color=None, agg="sum", title=""),
@@ -39,7 +40,10 @@ def test_each_family_matches_the_single_chart_operators(spark):
     st = {w: s for w, s, _ in status}
     assert st["bad1"] == st["bad2"] == st["bad3"] == "error" and st["bar"] == "ok"
     got = by_widget(data.collect())
-    assert set(got) == {"bar", "line", "hist", "box", "violin", "heat", "pie"}
+    assert set(got) == {"bar", "line", "hist", "box", "violin", "heat", "pie", "cats"}
+    cats = sorted(got["cats"], key=lambda r: r["item"])
+    ref = charts.value_counts(df, "dept").orderBy("bin").collect()
+    assert [(r["x"], r["y"]) for r in cats] == [(r["x"], float(r["count"])) for r in ref]
     assert got["line"][0]["title"] == "mine" and got["bar"][0]["title"]
 
     bar = sorted(got["bar"], key=lambda r: r["item"])
