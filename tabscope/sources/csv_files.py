@@ -14,19 +14,30 @@ from ..functions.numbers import plain_decimal
 from ..operators.browse import global_rank
 
 
-def read_delimited(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+ORDER_KEY = "_file_order"
+
+
+def read_delimited(spark: SparkSession, path: str, multi_line: bool = True, order_key: bool = False) -> DataFrame:
     """A .csv or .tsv file (any case) as string columns named by its header.
 
     Tab-separated for .tsv, comma otherwise; quoted fields may hold separators,
     doubled quotes and (with `multi_line`) line ends. Multi-line files cannot be
     split across tasks, so pass multi_line=False for large single-line files.
+    With `order_key`, a `_file_order` column (file path, split start, position in
+    the split) sorts rows in file order even when the file is read in splits;
+    pass it as `order_by` and leave it out of the analysis.
     """
     ext = path.rsplit(".", 1)[-1].lower() if "." in path else ""
     if ext not in ("csv", "tsv"):
         raise ValueError(f"not a CSV or TSV file: {path}")
-    return (spark.read.option("header", True).option("sep", "\t" if ext == "tsv" else ",")
-            .option("quote", '"').option("escape", '"').option("multiLine", multi_line)
-            .option("encoding", "UTF-8").csv(path))
+    df = (spark.read.option("header", True).option("sep", "\t" if ext == "tsv" else ",")
+          .option("quote", '"').option("escape", '"').option("multiLine", multi_line)
+          .option("encoding", "UTF-8").csv(path))
+    if order_key:
+        df = df.withColumn(ORDER_KEY, F.struct(F.col("_metadata.file_path").alias("path"),
+                                               F.col("_metadata.file_block_start").alias("start"),
+                                               F.monotonically_increasing_id().alias("pos")))
+    return df
 
 
 def _field(name: str, dt: T.DataType) -> F.Column:
@@ -65,7 +76,7 @@ def infer_and_cast(df: DataFrame) -> DataFrame:
     from ..operators.upload_profile import BOOL_VALUES, FLOAT_RE, INT_RE, inferred_type
     from .uploads import null_token
 
-    names = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    names = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType) and f.name != ORDER_KEY]
     if not names:
         return df
     vals = {n: F.when(~F.coalesce(null_token(col(n)), F.lit(False)), col(n)) for n in names}

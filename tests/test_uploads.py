@@ -128,3 +128,18 @@ def test_fingerprints_agree_from_cells_and_from_profiles(spark):
     b = {r["file_id"]: r["file_hash"] for r in
          up.fingerprints_from_profiles(up.file_profiles(cells, heads), heads).collect()}
     assert a == b and len(a) == 7
+
+
+def test_file_order_key_keeps_file_order(spark, tmp_path):
+    from tabscope.operators import profile
+    from tabscope.sources.csv_files import ORDER_KEY, read_delimited
+    p = tmp_path / "big.csv"
+    p.write_text("v\n" + "\n".join(str(9999 - i) for i in range(5000)) + "\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        df = read_delimited(spark, str(p), multi_line=False, order_key=True)
+        assert df.rdd.getNumPartitions() > 1
+        prof = profile.column_profile(df, exclude=[ORDER_KEY], order_by=ORDER_KEY).first()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert prof["sample"] == ["9999", "9998", "9997"]
