@@ -160,18 +160,18 @@ def catalog_cells(spark: SparkSession, catalog: DataFrame, n_cells: int | None =
     """
     if layout_key:
         root = f"{state_root(spark)}/vector_layouts/{hashlib.sha1(layout_key.encode()).hexdigest()[:16]}"
-        if versioned.current_path(spark, root) is not None:
+        if versioned.current_path(spark, root) is not None and versioned.current_path(spark, f"{root}_centroids"):
             assigned = versioned.read_current(spark, root)
-            meta = spark.read.parquet(f"{root}_centroids").orderBy("cell").collect()
+            meta = versioned.read_current(spark, f"{root}_centroids").orderBy("cell").collect()
             return assigned, np.array([r["centroid"] for r in meta]), [r["radius"] for r in meta]
     units = vectors.unit_vectors(catalog, "entry_id", "embedding").cache()
     assigned, centers = vectors.cosine_cells(units, n_cells)
     assigned = materialize(assigned.select("entry_id", "cell", "sim", "u"))
     radius = vectors.cell_radii(assigned, len(centers))
     if layout_key:
-        spark.createDataFrame([(i, [float(x) for x in row], float(radius[i])) for i, row in enumerate(centers)],
-                              "cell int, centroid array<double>, radius double") \
-            .write.mode("overwrite").parquet(f"{root}_centroids")
+        versioned.write_version(spark.createDataFrame(
+            [(i, [float(x) for x in row], float(radius[i])) for i, row in enumerate(centers)],
+            "cell int, centroid array<double>, radius double"), f"{root}_centroids")
         versioned.write_version(assigned, root)
     return assigned, centers, radius
 
@@ -221,7 +221,7 @@ def vector_search_partitioned(spark: SparkSession, tables_dir: str, target_recal
     write_cells(assigned, centers, c, out_dir)
     spark.createDataFrame([(probes, len(centers), float(recall), min(sample.count(), sample_searches))],
                           "probes int, cells int, sample_recall double, sample_searches bigint") \
-        .write.mode("overwrite").parquet(f"{out_dir}/recall")
+        .write.mode("errorifexists").parquet(f"{out_dir}/recall")
     approx = vectors.search(q, assigned, centers, radius, probes=probes, exact=False, sizes=sizes)
     return approx.select("search_id", F.col("rank").cast("int").alias("rank"), "entry_id",
                          F.bround("similarity", 3).alias("similarity"))
@@ -231,9 +231,9 @@ def write_cells(assigned: DataFrame, centers, catalog: DataFrame, out_dir: str)
     """Centroids as a table, and the catalog partitioned by cell (cells numbered from 1)."""
     spark = assigned.sparkSession
     spark.createDataFrame([(i + 1, [float(x) for x in row]) for i, row in enumerate(centers)],
-                          "cell int, centroid array<double>").write.mode("overwrite").parquet(f"{out_dir}/centroids")
+                          "cell int, centroid array<double>").write.mode("errorifexists").parquet(f"{out_dir}/centroids")
     catalog.join(assigned.select("entry_id", (F.col("cell") + 1).alias("cell")), "entry_id") \
-        .write.mode("overwrite").partitionBy("cell").parquet(f"{out_dir}/catalog_by_cell")
+        .write.mode("errorifexists").partitionBy("cell").parquet(f"{out_dir}/catalog_by_cell")
 
 
 def vector_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -312,7 +312,7 @@ def catalog_ingest(spark: SparkSession, tables_dir: str, created_at=None) -> Dat
     root = f"{out_dir}/catalog"
     versioned.write_version(_catalog(spark, tables_dir), root)
     entries, unparsed = upload_entries(read_table(spark, tables_dir, "upload_files"), created_at)
-    unparsed.write.mode("overwrite").parquet(f"{out_dir}/unparsed")
+    unparsed.write.mode("errorifexists").parquet(f"{out_dir}/unparsed")
     store = versioned.read_current(spark, root)
     fresh = materialize(entries.join(store.select("file_hash").distinct(), "file_hash", "left_anti"))
     versioned.append(fresh.select(*store.columns), root)

@@ -37,9 +37,9 @@ def chat_answer_run(spark: SparkSession, tables_dir: str, out_dir: str | None =
     joined = ex.join(runs, "code", "left")
     out_dir = out_dir or new_job_dir(spark, "chat_answer_run")
     joined.where(F.col("status") == "ok").select("reply_id", F.posexplode("rows").alias("row", "json")) \
-        .write.mode("overwrite").parquet(f"{out_dir}/results")
+        .write.mode("errorifexists").parquet(f"{out_dir}/results")
     joined.where(F.col("status") == "error").select("reply_id", "code", "error") \
-        .write.mode("overwrite").parquet(f"{out_dir}/errors")
+        .write.mode("errorifexists").parquet(f"{out_dir}/errors")
     return joined.select(
         "reply_id", "parsed", "answer", "code",
         F.when(F.col("code").isNull(), F.lit("no_code")).otherwise(F.col("status")).alias("status"),

@@ -22,7 +22,7 @@ def dashboard_latest(spark: SparkSession, tables_dir: str, out_dir: str | None =
     out_dir = out_dir or new_job_dir(spark, "dashboard_latest")
     cur = dash.latest(saves)
     path = versioned.write_version(cur, f"{out_dir}/dashboards")
-    dash.invalid_saves(saves).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    dash.invalid_saves(saves).write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
     return spark.read.parquet(path).drop("doc")
 
 
@@ -45,7 +45,7 @@ def dashboard_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None
     out_dir = out_dir or new_job_dir(spark, "dashboard_refresh")
     owners = spark.createDataFrame([(r["dash_id"], r["id"]) for r in rows], "dash_id string, widget_id string") \
         .dropDuplicates(["widget_id"])
-    data.join(owners, "widget_id", "left").write.mode("overwrite").partitionBy("dash_id").parquet(f"{out_dir}/chart_data")
+    data.join(owners, "widget_id", "left").write.mode("errorifexists").partitionBy("dash_id").parquet(f"{out_dir}/chart_data")
     spark.createDataFrame(status, "widget_id string, status string, error string") \
-        .write.mode("overwrite").parquet(f"{out_dir}/status")
+        .write.mode("errorifexists").parquet(f"{out_dir}/status")
     return spark.read.parquet(f"{out_dir}/chart_data")

@@ -192,9 +192,9 @@ def pii_auto_redact(spark: SparkSession, tables_dir: str, out_dir: str | None =
     df = roster(spark, tables_dir)
     plan = pii.auto_redact_plan(df, exclude=EXCLUDE)
     out_dir = out_dir or new_job_dir(spark, "pii_auto_redact")
-    pii.redact(df, plan).write.mode("overwrite").parquet(f"{out_dir}/redacted")
+    pii.redact(df, plan).write.mode("errorifexists").parquet(f"{out_dir}/redacted")
     spark.createDataFrame([(c, ts) for c, ts in plan.items()], "column string, masked_types array<string>") \
-        .write.mode("overwrite").parquet(f"{out_dir}/report")
+        .write.mode("errorifexists").parquet(f"{out_dir}/report")
     return spark.read.parquet(f"{out_dir}/redacted")
 
 

@@ -65,7 +65,7 @@ def csv_records(df: DataFrame, columns: Sequence[str], order_by: str) -> DataFra
 
 def export_csv(records: DataFrame, path: str) -> None:
     """Write the records as text part files, header first, in record order."""
-    records.orderBy("record_no").select("record").write.mode("overwrite").text(path)
+    records.orderBy("record_no").select("record").write.mode("errorifexists").text(path)
 
 
 def infer_and_cast(df: DataFrame) -> DataFrame:

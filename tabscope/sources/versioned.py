@@ -2,7 +2,9 @@
 
 `<root>/v000001/`, `<root>/v000002/`, …; the current version is the highest
 one whose write committed (it holds `_SUCCESS`). Appends go into the current
-version; a rewrite becomes a new version, so readers never see half of it.
+version; a rewrite becomes a new version numbered after every existing
+folder (committed or not), so nothing is ever overwritten or deleted and
+readers never see half a version.
 """
 
 from __future__ import annotations
@@ -18,19 +20,24 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
-def versions(spark: SparkSession, root: str) -> list[int]:
+def _version_dirs(spark: SparkSession, root: str) -> list[tuple[int, bool]]:
+    """(number, committed) of every version folder under `root`."""
     fs, p, jvm = _fs(spark, root)
     if not fs.exists(p):
         return []
     out = []
     for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        m = re.fullmatch(r"v(\d{6})", name)
-        if m and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            out.append(int(m.group(1)))
+        m = re.fullmatch(r"v(\d{6})", st.getPath().getName())
+        if m:
+            out.append((int(m.group(1)), bool(fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")))))
     return sorted(out)
 
 
+def versions(spark: SparkSession, root: str) -> list[int]:
+    """Committed version numbers, ascending."""
+    return [v for v, ok in _version_dirs(spark, root) if ok]
+
+
 def current_path(spark: SparkSession, root: str) -> str | None:
     v = versions(spark, root)
     return f"{root}/v{v[-1]:06d}" if v else None
@@ -44,10 +51,10 @@ def read_current(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_version(df: DataFrame, root: str) -> str:
-    """Write `df` as the next version; it becomes current when its write commits."""
-    v = versions(df.sparkSession, root)
-    path = f"{root}/v{(v[-1] + 1) if v else 1:06d}"
-    df.write.mode("overwrite").parquet(path)
+    """Write `df` as a new version; it becomes current when its write commits."""
+    existing = _version_dirs(df.sparkSession, root)
+    path = f"{root}/v{(existing[-1][0] + 1) if existing else 1:06d}"
+    df.write.mode("errorifexists").parquet(path)
     return path
 
 

@@ -143,3 +143,17 @@ def test_file_order_key_keeps_file_order(spark, tmp_path):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert prof["sample"] == ["9999", "9998", "9997"]
+
+
+def test_landing_twice_writes_each_file_once(spark, tmp_path):
+    from tabscope.plans import uploads as jobs
+    df = uploads_df(spark)
+    screened, recs, heads = U.parsed_uploads(df)
+    out = str(tmp_path / "landing")
+    jobs.write_upload_tables(screened, recs, heads, out)
+    jobs.write_upload_tables(screened, recs, heads, out)
+    m = spark.read.parquet(out + "/manifest")
+    assert m.count() == m.select("file_id").distinct().count() == 10
+    assert jobs.read_quarantine(spark, out).count() == 3
+    t = jobs.read_upload_table(spark, out, 2).collect()
+    assert [tuple(r) for r in t] == [("Smith, J", 'said "hi"'), ("multi\r\nline", "x"), ("last", "")]
