@@ -2,6 +2,7 @@
 
 Stateless jobs (masking, reply extraction) use Spark's exactly-once file sink.
 Stateful jobs keep their state as tables written once per micro-batch under
-`state/epoch=N`: a replayed batch after a restart rewrites the same epoch from
-the same inputs, so nothing is lost or counted twice.
+`state/epoch=N/run=<id>`: a batch replayed after a restart computes the same
+content from the same inputs into a new run folder, and readers take one
+committed run per epoch, so nothing is lost or counted twice.
 """
