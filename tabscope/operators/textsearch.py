@@ -4,7 +4,8 @@ Instead of testing every search against every entry, entries are indexed by
 their character n-grams (n = 1..3). A search looks up only the entries that
 contain its rarest n-gram (any entry containing the query must contain it),
 then checks the full substring on those candidates. An empty query matches
-everything, so it takes the global newest entries: one small top-k.
+everything, so it takes the global newest entries: one small top-k, expanded
+per empty search without a join.
 """
 
 from __future__ import annotations
@@ -60,10 +61,14 @@ def text_search(searches: DataFrame, catalog: DataFrame, default_k: int = 10, ma
             .join(entries, "entry_id").where(matches(entries, F.col("q"))))
     ranked_cols = ["search_id", "k", "entry_id", "created_at"]
     hits = cand.select(*ranked_cols)
-    # the empty query: every entry matches, so only the newest max_k entries matter
+    # the empty query: every entry matches, so only the newest max_k entries matter;
+    # that list is bounded by max_k, so it is collected and expanded per empty search
     newest = entries.orderBy(F.col("created_at").desc(), "entry_id").limit(max_k) \
-        .select("entry_id", "created_at", F.lit(True).alias("_all"))
-    empty = s.where(F.length("q") == 0).withColumn("_all", F.lit(True)).join(newest, "_all").select(*ranked_cols)
+        .select("entry_id", "created_at").collect()
+    listed = F.array(*[F.struct(F.lit(r["entry_id"]).alias("entry_id"),
+                                F.lit(r["created_at"]).cast("timestamp_ntz").alias("created_at")) for r in newest]) \
+        if newest else F.array().cast("array<struct<entry_id:string,created_at:timestamp_ntz>>")
+    empty = s.where(F.length("q") == 0).select("search_id", "k", F.inline(listed)).select(*ranked_cols)
     allhits = hits.unionByName(empty)
     w = Window.partitionBy("search_id").orderBy(F.col("created_at").desc(), "entry_id")
     ranked = allhits.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= max_k) \
