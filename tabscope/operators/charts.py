@@ -117,9 +117,11 @@ def histogram(df: DataFrame, column: str, bins: int = 20) -> DataFrame:
 def value_counts(df: DataFrame, column: str) -> DataFrame:
     """Histogram of a non-numeric column: (bin, x, count) per distinct non-null value,
     bins numbered in value order."""
+    from .browse import global_rank
     xv = clean(column, df.schema[column].dataType)
     counts = df.where(xv.isNotNull()).groupBy(xv.cast("string").alias("x")).agg(F.count(F.lit(1)).alias("count"))
-    return counts.select(F.row_number().over(Window.orderBy("x")).cast("int").alias("bin"), "x", "count")
+    # a column may have very many values: number them without a single-task window
+    return global_rank(counts.orderBy("x")).select(F.col("rank").cast("int").alias("bin"), "x", "count")
 
 
 def density2d(df: DataFrame, x: str, y: str, bins: int = 20) -> DataFrame:
