@@ -273,7 +273,7 @@ def upload_entries(uploads: DataFrame, created_at=None) -> tuple[DataFrame, Data
     # parsing is the expensive step and several analyses read its result
     recs = materialize(recs)
     heads = U.headers(recs)
-    cells = U.cells(recs, heads)
+    cells = materialize(U.cells(recs, heads))  # read by three aggregations of the profile
     prof = materialize(up.file_profiles(cells, heads))  # one row per file column, read twice
     fps = up.fingerprints_from_profiles(prof, heads)
     col_info = prof.groupBy("file_id").agg(F.array_sort(F.collect_list(F.struct(
