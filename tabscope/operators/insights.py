@@ -214,10 +214,6 @@ CARD_COLUMNS = ("type", "severity", "column", "other_column", "title", "detail")
 InsightRule = Callable[[DataFrame], DataFrame]
 
 
-def _fmt_pct(c):
-    return F.format_string("%s%%", c.cast("string"))
-
-
 def _cards(df: DataFrame, exclude: Iterable[str], stats: DataFrame, order_by: str | None,
            wide: DataFrame | None = None) -> list[DataFrame]:
     """Built-in rule cards in the common card schema plus sort keys (rule, pos_a, pos_b)."""

@@ -90,11 +90,9 @@ def first_values(df: DataFrame, fields: Sequence[T.StructField], order_by: str |
     """(position, sample): each field's first k non-null values as text, in `order_by` order."""
     keep = [order_by] if order_by else []
     long = long_text(df, fields, keep).where(F.col("value").isNotNull())
-    order = F.col(order_by if order_by else "value")
     if order_by:
-        order = col(order_by)
         long = long.withColumnRenamed(order_by, "_order")
-        order = F.col("_order")
+    order = F.col("_order") if order_by else F.col("value")
     ranked = long.withColumn("rn", F.row_number().over(Window.partitionBy("position").orderBy(order)))
     return (
         ranked.where(F.col("rn") <= k)
