@@ -33,9 +33,10 @@ def gram_index(catalog: DataFrame, max_n: int = 3) -> DataFrame:
     return catalog.select("entry_id", F.explode(grams).alias("gram"))
 
 
-def matches(entries: DataFrame, q) -> F.Column:
-    desc = F.lower(F.coalesce(F.col("description"), F.lit(None)))
-    return F.coalesce(desc.contains(q), F.lit(False)) | F.lower(F.col("filename")).contains(q)
+def matches(q) -> F.Column:
+    """The entry's description or filename contains `q` (both lower-cased); a null
+    description matches only through the filename."""
+    return F.coalesce(F.lower(F.col("description")).contains(q), F.lit(False)) | F.lower(F.col("filename")).contains(q)
 
 
 def text_search(searches: DataFrame, catalog: DataFrame, default_k: int = 10, max_k: int = 50,
@@ -58,7 +59,7 @@ def text_search(searches: DataFrame, catalog: DataFrame, default_k: int = 10, ma
               .groupBy("search_id").agg(F.min(F.struct(F.coalesce("df", F.lit(0)).alias("df"), "gram")).alias("g"))
               .select("search_id", F.col("g.gram").alias("gram"), F.col("g.df").alias("df")))
     cand = (rarest.where(F.col("df") > 0).join(index, "gram").join(s, "search_id")
-            .join(entries, "entry_id").where(matches(entries, F.col("q"))))
+            .join(entries, "entry_id").where(matches(F.col("q"))))
     ranked_cols = ["search_id", "k", "entry_id", "created_at"]
     hits = cand.select(*ranked_cols)
     # the empty query: every entry matches, so only the newest max_k entries matter;
