@@ -146,3 +146,31 @@ def test_group_aggregates_take_the_sorted_median_path_on_large_tables(employees,
     monkeypatch.setattr(profile, "IN_MEMORY_QUANTILE_BYTES", 0)
     large = charts.group_agg_topk(employees, "department", "salary", ["median", "mean"]).collect()
     assert sorted(small) == sorted(large)
+
+
+def test_user_rules_follow_built_ins_and_failures_are_skipped(employees):
+    from pyspark.sql import functions as F
+
+    def broken(df):
+        return df.select(F.col("no_such_column"))
+
+    def young(df):
+        return df.where(F.col("age") < 27).select(
+            F.lit("custom").alias("type"), F.lit("info").alias("severity"), F.col("name").alias("column"),
+            F.lit("Young staff").alias("title"), F.lit("under 27").alias("detail"))
+
+    rows = insights.insight_report(employees, EX, "row_no", custom_rules=[("broken", broken), ("young", young)]) \
+        .orderBy("rank").collect()
+    assert [r["type"] for r in rows] == ["outlier", "correlation", "overview", "custom", "custom"]
+    assert sorted(r["column"] for r in rows[3:]) == ["Bob", "Ivy"]
+
+    def bad(df, roles):
+        raise RuntimeError("suggester failed")
+
+    def extra(df, roles):
+        return roles.where("role = 'categorical'").limit(1).select(
+            F.lit("pie_x").alias("id"), F.lit("pie").alias("type"), F.col("column").alias("x"))
+
+    ids = [r["id"] for r in charts.suggest_charts(employees, profile.column_roles(employees, EX),
+                                                  custom=[("bad", bad), ("extra", extra)]).orderBy("rank").collect()]
+    assert ids == ["hist_age", "scatter_age_salary", "bar_name_age", "box_comparison", "pie_x"]
