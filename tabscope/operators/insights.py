@@ -26,9 +26,10 @@ def _fields(df: DataFrame, exclude: Iterable[str]) -> list[T.StructField]:
     return analysed_fields(df, exclude)
 
 
-def overview(df: DataFrame, exclude: Iterable[str] = ()) -> DataFrame:
+def overview(df: DataFrame, exclude: Iterable[str] = (), wide: DataFrame | None = None) -> DataFrame:
     n_cols = len(_fields(df, exclude))
-    return df.agg(F.count(F.lit(1)).alias("n_rows")).select(
+    counted = wide.select("n_rows") if wide is not None else df.agg(F.count(F.lit(1)).alias("n_rows"))
+    return counted.select(
         F.lit("overview").alias("type"),
         F.when(F.col("n_rows") > 0, "info").otherwise("warning").alias("severity"),
         "n_rows",
@@ -221,7 +222,7 @@ def _cards(df: DataFrame, exclude: Iterable[str], stats: DataFrame, order_by: st
     pos = F.create_map(*[x for i, f in enumerate(fields) for x in (F.lit(f.name), F.lit(i + 1))])
     none = F.lit(None).cast("string")
     out = []
-    ov = overview(df, exclude)
+    ov = overview(df, exclude, wide)
     out.append(ov.select(
         "type", "severity", none.alias("column"), none.alias("other_column"),
         F.when(F.col("n_rows") > 0, F.lit("Dataset overview")).otherwise(F.lit("Empty dataset")).alias("title"),
