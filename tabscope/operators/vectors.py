@@ -116,6 +116,9 @@ def cosine_cells(units: DataFrame, n_cells: int | None = None, max_iter: int = 1
     """
     units = units.cache()
     n = units.count()
+    if n == 0:  # nothing to lay out
+        empty = units.withColumn("cell", F.lit(None).cast("int")).withColumn("sim", F.lit(None).cast("double"))
+        return empty, np.zeros((0, 0))
     c = max(1, min(n_cells or math.ceil(math.sqrt(n)), n))
     frac = min(1.0, 2.0 * sample_rows / max(n, 1))
     sample = units.sample(fraction=frac, seed=seed).limit(sample_rows).select("u").collect()
@@ -200,6 +203,8 @@ def probes_for_recall(queries: DataFrame, cells: DataFrame, centers: np.ndarray,
     """The fewest probed cells giving mean recall ≥ `target` on `queries` (a sample),
     and that recall. An exact hit is found by a probe-limited search exactly when
     its cell is among the probed ones, so one exact search prices every count."""
+    if len(centers) == 0:
+        return 1, 1.0
     exact = search(queries, cells, centers, radius, probes=3, exact=True, max_k=max_k)
     order = cell_bounds(queries, centers, radius, 1).select("search_id", "order")
     hits = exact.join(cells.select("entry_id", "cell"), "entry_id").join(order, "search_id") \
@@ -269,6 +274,8 @@ def search(queries: DataFrame, cells: DataFrame, centers: np.ndarray, radius: li
     best cells, every other cell whose bound reaches the k-th best similarity
     found is probed too.
     """
+    if len(centers) == 0:  # no usable vectors: no results
+        return queries.sparkSession.createDataFrame([], "search_id bigint, rank int, entry_id string, similarity double")
     bounded = cell_bounds(queries, centers, radius, probes, sizes)
     members = cells.select("entry_id", "cell", "u")
     first_cells = bounded.select("search_id", "k", "qu", F.explode("probe").alias("cell"))

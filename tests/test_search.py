@@ -99,3 +99,13 @@ def test_probe_count_reaches_the_recall_target(spark):
               vectors.search(qu, assigned, cents, radius, probes=probes, exact=False, sizes=sizes).collect()}
     assert len(approx) == len(exact) == 250
     assert len(exact & approx) / len(exact) >= 0.95 and recall >= 0.95
+
+
+def test_catalog_without_usable_vectors_gives_no_vector_results(spark):
+    cat = spark.createDataFrame([("a", None), ("b", [0.0, 0.0])], "entry_id string, embedding array<float>")
+    units = vectors.unit_vectors(cat, "entry_id", "embedding")
+    assigned, cents = vectors.cosine_cells(units)
+    qdf = spark.createDataFrame([(1, [1.0, 0.0], 5)], "search_id bigint, query_vec array<float>, k int")
+    qu = vectors.unit_vectors(qdf, "search_id", "query_vec").withColumnRenamed("u", "qu").join(
+        qdf.select("search_id", "k"), "search_id")
+    assert vectors.search(qu, assigned, cents, []).count() == 0
