@@ -45,7 +45,8 @@ def dashboard_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None
     out_dir = out_dir or new_job_dir(spark, "dashboard_refresh")
     owners = spark.createDataFrame([(r["dash_id"], r["id"]) for r in rows], "dash_id string, widget_id string") \
         .dropDuplicates(["widget_id"])
-    data.join(owners, "widget_id", "left").write.mode("errorifexists").partitionBy("dash_id").parquet(f"{out_dir}/chart_data")
+    stored = data.join(owners, "widget_id", "left")
+    stored.write.mode("errorifexists").partitionBy("dash_id").parquet(f"{out_dir}/chart_data")
     spark.createDataFrame(status, "widget_id string, status string, error string") \
         .write.mode("errorifexists").parquet(f"{out_dir}/status")
-    return spark.read.parquet(f"{out_dir}/chart_data")
+    return spark.read.schema(stored.schema).parquet(f"{out_dir}/chart_data")
