@@ -280,7 +280,7 @@ def search(queries: DataFrame, cells: DataFrame, centers: np.ndarray, radius: li
     members = cells.select("entry_id", "cell", "u")
     first_cells = bounded.select("search_id", "k", "qu", F.explode("probe").alias("cell"))
     first = _top_k(score_in_cells(first_cells, members, max_k), max_k)
-    if not exact:
+    if not exact or probes >= len(centers):  # approximate, or every cell was already probed
         return first.select("search_id", "rank", "entry_id", "similarity")
     first = first.cache()
     kth = first.groupBy("search_id").agg(
