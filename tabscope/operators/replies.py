@@ -54,15 +54,31 @@ RUN_SCHEMA = "code string, status string, n_rows int, scalar string, error strin
 
 
 def run_queries(spark: SparkSession, table: DataFrame, codes: DataFrame, max_rows: int = 50,
-                view: str = sqlops.VIEW) -> DataFrame:
+                view: str = sqlops.VIEW, double_quoted_identifiers: bool = True) -> DataFrame:
     """(code, status, n_rows, scalar, error, rows) for each distinct non-null code.
 
     status is 'rejected' unless the code is one read-only statement (it is then
     never run), 'error' if planning or running it fails, else 'ok' with up to
-    `max_rows` result rows kept as JSON.
+    `max_rows` result rows kept as JSON. Generated queries usually quote names
+    with double quotes, so by default those are read as identifiers while the
+    queries run (the session setting is restored afterwards).
     """
     sqlops.register(table, view)
     texts = [r["code"] for r in codes.where(F.col("code").isNotNull()).distinct().collect()]
+    key = "spark.sql.ansi.doubleQuotedIdentifiers"
+    before = spark.conf.get(key, None)
+    if double_quoted_identifiers:
+        spark.conf.set(key, "true")
+    try:
+        return _run_all(spark, texts, max_rows)
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
+def _run_all(spark: SparkSession, texts: list[str], max_rows: int) -> DataFrame:
     out = []
     for code in texts:
         if not sqlops.is_single_read_query(code):

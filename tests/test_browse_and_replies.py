@@ -46,13 +46,14 @@ def test_reply_extraction(spark):
 def test_only_single_read_queries_run(spark, employees):
     codes = spark.createDataFrame([("SELECT COUNT(*) FROM data",), ("DELETE FROM data",),
                                    ("select 1; drop table data",), ("WITH t AS (SELECT 1 AS a) SELECT a FROM t",),
-                                   ("SELECT nope FROM data",)], "code string")
+                                   ("SELECT nope FROM data",), ('SELECT MAX("age") FROM data',)], "code string")
     res = {r["code"]: r for r in replies.run_queries(spark, employees, codes).collect()}
     assert res["SELECT COUNT(*) FROM data"]["status"] == "ok" and res["SELECT COUNT(*) FROM data"]["scalar"] == "10"
     assert res["DELETE FROM data"]["status"] == "rejected"
     assert res["select 1; drop table data"]["status"] == "rejected"
     assert res["WITH t AS (SELECT 1 AS a) SELECT a FROM t"]["status"] == "ok"
     assert res["SELECT nope FROM data"]["status"] == "error"
+    assert res['SELECT MAX("age") FROM data']["scalar"] == "45"  # a quoted name, not a text literal
     assert spark.table("data").count() == 10
 
 
