@@ -229,6 +229,7 @@ def _set_links(docs: DataFrame, rows: DataFrame, sets: DataFrame, maybe: DataFra
     totals = groups.groupBy("root").agg(F.sum("n").alias("size"))
     members = _blocks(groups.join(totals, "root").select(F.col("root").alias("place"), "node", "size"),
                       F.ceil(F.col("size") / group_shingles))
-    texts = docs.select(F.xxhash64("doc_id", "text").alias("node"), "text").join(maybe.select("node"), "node", "left_semi")
+    # The ids grow with the corpus, so they are never broadcast to the texts.
+    texts = docs.select(F.xxhash64("doc_id", "text").alias("node"), "text").join(maybe.select("node").hint("merge"), "node", "left_semi")
     members = members.join(texts.dropDuplicates(["node"]), "node").select("place", "block_a", "block_b", "node", "text")
     return _grouped(members).mapInPandas(compare, "a long, b long").distinct()
