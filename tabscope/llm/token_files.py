@@ -11,22 +11,26 @@ from __future__ import annotations
 import json
 import re
 import zlib
-from collections.abc import Iterable, Iterator
+from array import array
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 BLOCK_TOKENS = 1 << 16
-CACHED_WORDS = 400_000
+CACHED_WORDS = 800_000
 
 
 def pack(ids: np.ndarray, width: int) -> bytes:
-    """The lowest `width` bits of each id, one after the other, lowest bit first."""
-    return np.packbits(ids[:, None] >> np.arange(width, dtype=ids.dtype) & 1, bitorder="little").tobytes()
+    """The lowest `width` bits of each id (of 32 bits), one after the other, lowest bit first."""
+    bits = np.unpackbits(ids.astype("<u4").view(np.uint8).reshape(-1, 4), axis=1, count=width, bitorder="little")
+    return np.packbits(bits, bitorder="little").tobytes()
 
 
 def unpack(packed: bytes, width: int, start: int, stop: int) -> np.ndarray:
@@ -34,15 +38,35 @@ def unpack(packed: bytes, width: int, start: int, stop: int) -> np.ndarray:
     first = start * width // 8
     bits = np.unpackbits(np.frombuffer(packed, np.uint8)[first : -(-stop * width // 8)], bitorder="little")
     skip = start * width - first * 8
-    bits = bits[skip : skip + (stop - start) * width].reshape(-1, width)
-    return (bits.astype(np.uint32) << np.arange(width, dtype=np.uint32)).sum(axis=1, dtype=np.uint32)
+    whole = np.packbits(bits[skip : skip + (stop - start) * width].reshape(-1, width), axis=1, bitorder="little")
+    ids = np.zeros((stop - start, 4), np.uint8)
+    ids[:, : whole.shape[1]] = whole
+    return ids.view("<u4")[:, 0]
+
+
+#: How byte-level tokenizers split a text, and the characters for which libraries agree on its classes.
+_SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+_OTHER = re.compile(r"[^\n -~\u00a1-\u024f]")
+_LOOSE_SPACE = re.compile(r"\s | \s|^ | $")
+_TIGHT_SPACE = re.compile(r"(?<=\S) (?=\S)")
+
+
+class _ByteLetters(dict):
+    """For each character, the letters by which byte-level vocabularies write its bytes."""
+
+    plain = ByteLevel(add_prefix_space=False, use_regex=False)
+
+    def __missing__(self, code: int) -> str:
+        self[code] = self.plain.pre_tokenize_str(chr(code))[0][0]
+        return self[code]
 
 
 class Encoder:
     """Ids of whole texts as little-endian 32-bit integers, as the tokenizer gives them without extra tokens.
 
-    A byte-level tokenizer always cuts before a single space between other characters. Such
-    a tokenizer gets each distinct piece once, and its ids are kept for later texts.
+    A byte-level tokenizer always cuts before a single space between other characters, and
+    encodes the parts that its pattern finds each for itself. Such a tokenizer gets a part
+    once, and the ids of parts and of the pieces between spaces are kept for later texts.
     """
 
     def __init__(self, path: str) -> None:
@@ -50,32 +74,38 @@ class Encoder:
         self.width = max(1, (self.tokenizer.get_vocab_size() - 1).bit_length())
         parts = json.loads(self.tokenizer.to_str())
         before = parts["pre_tokenizer"] or {}
-        self.cuts = (before.get("type") == "ByteLevel" and before.get("use_regex", True) and not before["add_prefix_space"]
-                     and not parts["normalizer"] and not any(" " in t["content"] or t["lstrip"] or t["rstrip"] or t["single_word"] for t in parts["added_tokens"]))
-        self.known: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def __call__(self, texts: Iterable[str]) -> Iterator[bytes]:
-        for text in texts:
-            if not self.cuts:
-                yield self._encode([text])[0]
-                continue
-            pieces = _TIGHT_SPACE.split(text) if _LOOSE_SPACE.search(text) else text.split(" ")
-            first = self._encode([pieces[0]])[0]
-            known, rest = self.known, pieces[1:]
-            new = [piece for piece in set(rest) if piece not in known]
-            if new:
-                if len(known) > CACHED_WORDS:
-                    known.clear()
-                    new = list(set(rest))
-                known.update(zip(new, self._encode([" " + piece for piece in new])))
-            yield first + b"".join(map(known.__getitem__, rest))
+        self.added = [token["content"] for token in parts["added_tokens"]]
+        self.cuts = (before.get("type") == "ByteLevel" and before.get("use_regex", True) and not before["add_prefix_space"] and not parts["normalizer"]
+                     and not any(" " in token["content"] or token["lstrip"] or token["rstrip"] or token["single_word"] for token in parts["added_tokens"]))
+        self.model, self.letters = self.tokenizer.model, _ByteLetters()
+        self.pieces: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {}
+
+    def __call__(self, text: str) -> bytes:
+        if not self.cuts or _OTHER.search(text) or any(token in text for token in self.added):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        first, *pieces = _TIGHT_SPACE.split(text) if _LOOSE_SPACE.search(text) else text.split(" ")
+        known = self.pieces
+        if len(known) > CACHED_WORDS:
+            known.clear()
+        for piece in set(pieces).difference(known):
+            known[piece] = self._part(" " + piece) if piece.isalpha() else self._parts(" " + piece)
+        return self._parts(first) + b"".join(map(known.__getitem__, pieces))
+
+    def _parts(self, piece: str) -> bytes:
+        found, known = [], self.parts
+        if len(known) > CACHED_WORDS:
+            known.clear()
+        for part in _SPLIT.findall(piece):
+            if part not in known:
+                known[part] = self._part(part)
+            found.append(known[part])
+        return b"".join(found)
+
+    def _part(self, part: str) -> bytes:
+        return array("I", [token.id for token in self.model.tokenize(part.translate(self.letters))]).tobytes()
 
 
-_LOOSE_SPACE = re.compile(r"\s | \s|^ | $")
-_TIGHT_SPACE = re.compile(r"(?<=\S) (?=\S)")
 _encoders: dict[str, Encoder] = {}
 
 
@@ -107,10 +137,9 @@ def write_tokens(docs: DataFrame, tokenizer_path: str, folder: str, end_id: int
             return pa.RecordBatch.from_pylist([row], schema=shape)
 
         for batch in batches:
-            texts = (text.as_py() for text in batch.column("text"))
-            for doc_id, found in zip(batch.column("doc_id").to_pylist(), encoder(texts)):
+            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
                 doc_ids.append(doc_id)
-                ids.append(found + end)
+                ids.append(encoder(text.as_py()) + end)
                 size += len(ids[-1]) // 4
                 if size >= BLOCK_TOKENS:
                     yield block()
