@@ -92,4 +92,4 @@ def document_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = new_job_dir(spark, "token-files")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     token_files.write_tokens(_table(spark, tables_dir, "documents"), path, folder)
-    return token_files.read_tokens(spark, folder).drop("ids")
+    return token_files.read_tokens(spark, folder, with_ids=False)

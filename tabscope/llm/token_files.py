@@ -165,8 +165,8 @@ def _blocks(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema("part int, first long, width int, doc_ids array<long>, lengths array<long>, packed binary").parquet(f"{folder}/blocks")
 
 
-def read_tokens(spark: SparkSession, folder: str, start: int = 0, stop: int | None = None) -> DataFrame:
-    """doc_id, start, n_tokens, ids_crc32 and ids of the texts that begin at places `start` to before `stop`.
+def read_tokens(spark: SparkSession, folder: str, start: int = 0, stop: int | None = None, with_ids: bool = True) -> DataFrame:
+    """doc_id, start, n_tokens, ids_crc32 and, `with_ids`, ids of the texts that begin at places `start` to before `stop`.
 
     start counts the ids of all texts before; ids_crc32 is the checksum of the ids as
     little-endian 32-bit integers. Blocks outside the range are not unpacked.
@@ -186,11 +186,16 @@ def read_tokens(spark: SparkSession, folder: str, start: int = 0, stop: int | No
                 if kept:
                     ids = unpack(packed, width, int(ends[kept[0]] - lengths[kept[0]]), int(ends[kept[-1]]))
                     each = np.split(ids, np.cumsum([lengths[i] for i in kept])[:-1])
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([doc_ids[i] for i in kept], pa.int64()), pa.array([int(at + ends[i] - lengths[i]) for i in kept], pa.int64()),
-                         pa.array([lengths[i] for i in kept], pa.int64()), pa.array([zlib.crc32(x.astype("<u4").tobytes()) for x in each], pa.int64()),
-                         pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum([len(x) for x in each])]).astype(np.int32), ids.astype(np.int64))],
-                        ["doc_id", "start", "n_tokens", "ids_crc32", "ids"])
-
-    return blocks.select("at", "width", "doc_ids", "lengths", "packed").mapInArrow(
-        decode, "doc_id long, start long, n_tokens long, ids_crc32 long, ids array<long>")
+                    columns = {
+                        "doc_id": pa.array([doc_ids[i] for i in kept], pa.int64()),
+                        "start": pa.array([int(at + ends[i] - lengths[i]) for i in kept], pa.int64()),
+                        "n_tokens": pa.array([lengths[i] for i in kept], pa.int64()),
+                        "ids_crc32": pa.array([zlib.crc32(x.tobytes()) for x in each], pa.int64()),
+                    }
+                    if with_ids:
+                        cuts = np.concatenate([[0], np.cumsum([len(x) for x in each])]).astype(np.int32)
+                        columns["ids"] = pa.ListArray.from_arrays(cuts, ids.astype(np.int64))
+                    yield pa.RecordBatch.from_pydict(columns)
+
+    shape = "doc_id long, start long, n_tokens long, ids_crc32 long" + ", ids array<long>" * with_ids
+    return blocks.select("at", "width", "doc_ids", "lengths", "packed").mapInArrow(decode, shape)
