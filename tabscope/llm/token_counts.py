@@ -36,7 +36,7 @@ class TokenCounter:
     """Best-path token counts under (piece, log probability) pairs.
 
     White space is as in sentencepiece: a space starts a word and becomes its first
-    character, and the text starts with one. A character that no single-character piece
+    character, and a text that starts with none gets one. A character that no single-character piece
     covers costs 10 more than the rarest piece and counts as its UTF-8 bytes. Of paths with
     equal scores, the one whose last piece is longer wins.
     """
@@ -82,7 +82,8 @@ class TokenCounter:
         if not text:
             return 0
         known, total = self.known, 0
-        for word in text.replace(SPACE, " ").split(" "):
+        words = text.replace(SPACE, " ").split(" ")
+        for word in words[1:] if not words[0] else words:
             found = known.get(word)
             if found is None:
                 if len(known) >= CACHED_WORDS:
