@@ -47,7 +47,6 @@ def unpack(packed: bytes, width: int, start: int, stop: int) -> np.ndarray:
 #: How byte-level tokenizers split a text, and the characters for which libraries agree on its classes.
 _SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 _OTHER = re.compile(r"[^\n -~\u00a1-\u024f]")
-_LOOSE_SPACE = re.compile(r"\s | \s|^ | $")
 _TIGHT_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
 
@@ -82,16 +81,27 @@ class Encoder:
         self.parts: dict[str, bytes] = {}
 
     def __call__(self, text: str) -> bytes:
-        if not self.cuts or _OTHER.search(text) or any(token in text for token in self.added):
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        first, *pieces = _TIGHT_SPACE.split(text) if _LOOSE_SPACE.search(text) else text.split(" ")
+        if not self.cuts:
+            return self._whole(text)
         known = self.pieces
         if len(known) > CACHED_WORDS:
             known.clear()
-        for piece in set(pieces).difference(known):
+        first, *pieces = text.split(" ")
+        new = set(pieces).difference(known)
+        # Only pieces that pass all tests are kept, so the others are always found here.
+        tested = [first, *new]
+        if _OTHER.search(" ".join(tested)) or any(token in piece for token in self.added for piece in tested):
+            return self._whole(text)
+        if any(not piece or piece[0].isspace() or piece[-1].isspace() for piece in tested):
+            first, *pieces = _TIGHT_SPACE.split(text)
+            return self._parts(first) + b"".join(self._parts(" " + piece) for piece in pieces)
+        for piece in new:
             known[piece] = self._part(" " + piece) if piece.isalpha() else self._parts(" " + piece)
         return self._parts(first) + b"".join(map(known.__getitem__, pieces))
 
+    def _whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
     def _parts(self, piece: str) -> bytes:
         found, known = [], self.parts
         if len(known) > CACHED_WORDS:
