@@ -22,9 +22,13 @@ def plain_decimal(c: Column) -> Column:
     NaN is written 'NaN' and infinities 'Infinity' / '-Infinity'.
     """
     s = c.cast("string")
-    expanded = F.regexp_replace(
-        F.regexp_replace(c.cast("decimal(38,18)").cast("string"), r"0+$", ""), r"\.$", ""
-    )
+    # Text with an exponent: its digits, with the point moved to where the exponent puts it.
+    digits = F.regexp_replace(F.regexp_replace(F.substring_index(s, "E", 1), r"[-.]", ""), r"(?<=.)0+$", "")
+    whole = F.coalesce(F.try_element_at(F.split(s, "E"), F.lit(2)).try_cast("int"), F.lit(0)) + 1
+    moved = F.when(whole <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -whole), digits)) \
+        .when(F.length(digits) <= whole, F.rpad(digits, whole, F.lit("0"))) \
+        .otherwise(F.concat(F.substring(digits, F.lit(1), whole), F.lit("."), F.substring(digits, whole + 1, F.length(digits))))
+    expanded = F.concat(F.when(c < 0, "-").otherwise(""), moved)
     plain = F.when(s.contains("E"), expanded).otherwise(F.regexp_replace(s, r"\.0$", ""))
     return F.when(F.isnan(c), F.lit("NaN")).when(c.isNull(), F.lit(None)).otherwise(
         F.when(F.abs(c) == F.lit(float("inf")), s).otherwise(plain)

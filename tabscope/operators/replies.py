@@ -86,10 +86,13 @@ def _run_all(spark: SparkSession, texts: list[str], max_rows: int) -> DataFrame:
             continue
         try:
             res = sqlops.read_only(spark, code).limit(max_rows)
-            first = F.col(sqlops.quote_name(res.columns[0])).cast("string") if res.columns else F.lit(None)
+            # Names may repeat, so columns are taken by place; a repeated name gets its place added.
+            names = [n if n not in res.columns[:i] else f"{n}_{i + 1}" for i, n in enumerate(res.columns)]
+            res = res.toDF(*names)
+            first = F.col(sqlops.quote_name(names[0])).cast("string") if names else F.lit(None)
             rows = res.select(F.to_json(F.struct("*")).alias("j"), first.alias("s")).collect()
             scalar = rows[0]["s"] if len(rows) == 1 and len(res.columns) == 1 else None
             out.append((code, "ok", len(rows), scalar, None, [r["j"] for r in rows]))
         except Exception as e:  # the query failed: record the error, keep going
-            out.append((code, "error", None, None, str(e).splitlines()[0][:2000], None))
+            out.append((code, "error", None, None, str(e).strip() or type(e).__name__, None))
     return spark.createDataFrame(out, RUN_SCHEMA)

@@ -39,7 +39,7 @@ def matches(q) -> F.Column:
     return F.coalesce(F.lower(F.col("description")).contains(q), F.lit(False)) | F.lower(F.col("filename")).contains(q)
 
 
-def text_search(searches: DataFrame, catalog: DataFrame, default_k: int = 10, max_k: int = 50,
+def text_search(searches: DataFrame, catalog: DataFrame, default_k: int = 10,
                 max_n: int = 3, index: DataFrame | None = None) -> DataFrame:
     """(search_id, rank, entry_id, created_at) for each search; k per search or `default_k`.
 
@@ -62,8 +62,9 @@ def text_search(searches: DataFrame, catalog: DataFrame, default_k: int = 10, ma
             .join(entries, "entry_id").where(matches(F.col("q"))))
     ranked_cols = ["search_id", "k", "entry_id", "created_at"]
     hits = cand.select(*ranked_cols)
-    # the empty query: every entry matches, so only the newest max_k entries matter;
-    # that list is bounded by max_k, so it is collected and expanded per empty search
+    # the empty query: every entry matches, so only the newest entries matter, as many as the
+    # largest k of such a search; that list is collected and expanded per empty search
+    max_k = s.where(F.length("q") == 0).agg(F.max("k")).first()[0] or 0
     newest = entries.orderBy(F.col("created_at").desc(), "entry_id").limit(max_k) \
         .select("entry_id", "created_at").collect()
     listed = F.array(*[F.struct(F.lit(r["entry_id"]).alias("entry_id"),
@@ -72,6 +73,5 @@ def text_search(searches: DataFrame, catalog: DataFrame, default_k: int = 10, ma
     empty = s.where(F.length("q") == 0).select("search_id", "k", F.inline(listed)).select(*ranked_cols)
     allhits = hits.unionByName(empty)
     w = Window.partitionBy("search_id").orderBy(F.col("created_at").desc(), "entry_id")
-    ranked = allhits.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= max_k) \
-        .where(F.col("rank") <= F.col("k"))
+    ranked = allhits.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= F.col("k"))
     return ranked.select("search_id", F.col("rank").cast("int").alias("rank"), "entry_id", "created_at")

@@ -160,10 +160,9 @@ def cell_radii(assigned: DataFrame, n_cells: int) -> list[float]:
     return radius
 
 
-def _top_k(pairs: DataFrame, max_k: int) -> DataFrame:
+def _top_k(pairs: DataFrame) -> DataFrame:
     w = Window.partitionBy("search_id").orderBy(F.col("similarity").desc(), "entry_id")
-    return pairs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= max_k) \
-        .where(F.col("rank") <= F.col("k"))
+    return pairs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= F.col("k"))
 
 
 def cell_bounds(queries: DataFrame, centers: np.ndarray, radius: list[float], probes: int,
@@ -199,13 +198,13 @@ def cell_bounds(queries: DataFrame, centers: np.ndarray, radius: list[float], pr
 
 
 def probes_for_recall(queries: DataFrame, cells: DataFrame, centers: np.ndarray, radius: list[float],
-                      target: float = 0.98, max_k: int = 50) -> tuple[int, float]:
+                      target: float = 0.98) -> tuple[int, float]:
     """The fewest probed cells giving mean recall ≥ `target` on `queries` (a sample),
     and that recall. An exact hit is found by a probe-limited search exactly when
     its cell is among the probed ones, so one exact search prices every count."""
     if len(centers) == 0:
         return 1, 1.0
-    exact = search(queries, cells, centers, radius, probes=3, exact=True, max_k=max_k)
+    exact = search(queries, cells, centers, radius, probes=3, exact=True)
     order = cell_bounds(queries, centers, radius, 1).select("search_id", "order")
     hits = exact.join(cells.select("entry_id", "cell"), "entry_id").join(order, "search_id") \
         .select("search_id", (F.array_position("order", F.col("cell")) - 1).alias("pos")).collect()
@@ -225,8 +224,8 @@ def probes_for_recall(queries: DataFrame, cells: DataFrame, centers: np.ndarray,
 SCORED = "search_id bigint, k int, entry_id string, similarity double"
 
 
-def score_in_cells(pairs: DataFrame, members: DataFrame, max_k: int = 50, chunk_queries: int = 4096) -> DataFrame:
-    """Best `max_k` members per (query, probed cell), scored one cell at a time.
+def score_in_cells(pairs: DataFrame, members: DataFrame, chunk_queries: int = 4096) -> DataFrame:
+    """Best k members per (query, probed cell), scored one cell at a time.
 
     `pairs`: search_id, k, qu, cell. `members`: entry_id, cell, u. Queries and
     members of a cell meet in one pandas group and are scored with one matrix
@@ -253,8 +252,8 @@ def score_in_cells(pairs: DataFrame, members: DataFrame, max_k: int = 50, chunk_
         ids = mp["entry_id"].to_numpy()
         id_rank = np.argsort(np.argsort(ids, kind="stable"), kind="stable")
         out_s, out_k, out_e, out_v = [], [], [], []
-        take = min(max_k, len(ids))
         for i in range(len(qp)):
+            take = min(int(qp["k"].iat[i]), len(ids))
             order = np.lexsort((id_rank, -sims[i]))[:take]
             out_s.extend([qp["search_id"].iat[i]] * take)
             out_k.extend([qp["k"].iat[i]] * take)
@@ -266,7 +265,7 @@ def score_in_cells(pairs: DataFrame, members: DataFrame, max_k: int = 50, chunk_
 
 
 def search(queries: DataFrame, cells: DataFrame, centers: np.ndarray, radius: list[float],
-           probes: int = 3, exact: bool = True, max_k: int = 50, sizes: list[int] | None = None) -> DataFrame:
+           probes: int = 3, exact: bool = True, sizes: list[int] | None = None) -> DataFrame:
     """(search_id, rank, entry_id, similarity) — top k by cosine per query.
 
     `queries`: search_id, k, qu (unit vector). `cells`: entry_id, cell, u.
@@ -279,7 +278,7 @@ def search(queries: DataFrame, cells: DataFrame, centers: np.ndarray, radius: li
     bounded = cell_bounds(queries, centers, radius, probes, sizes)
     members = cells.select("entry_id", "cell", "u")
     first_cells = bounded.select("search_id", "k", "qu", F.explode("probe").alias("cell"))
-    first = _top_k(score_in_cells(first_cells, members, max_k), max_k)
+    first = _top_k(score_in_cells(first_cells, members))
     if not exact or probes >= len(centers):  # approximate, or every cell was already probed
         return first.select("search_id", "rank", "entry_id", "similarity")
     first = first.cache()
@@ -290,5 +289,5 @@ def search(queries: DataFrame, cells: DataFrame, centers: np.ndarray, radius: li
         F.explode(F.filter(F.sequence(F.lit(0), F.size("bounds") - 1),
                            lambda i: (F.element_at("bounds", i + 1) >= F.coalesce("kth", F.lit(-2.0)) - EPS)
                            & ~F.array_contains("probe", i))).alias("cell"))
-    both = first.select("search_id", "k", "entry_id", "similarity").unionByName(score_in_cells(rest, members, max_k))
-    return _top_k(both, max_k).select("search_id", "rank", "entry_id", "similarity")
+    both = first.select("search_id", "k", "entry_id", "similarity").unionByName(score_in_cells(rest, members))
+    return _top_k(both).select("search_id", "rank", "entry_id", "similarity")

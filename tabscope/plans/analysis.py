@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import analysed_fields
@@ -45,7 +45,7 @@ def analyze(spark: SparkSession, tables_dir: str) -> DataFrame:
         _long(numeric.join(pos, "column"), "statistic", "position",
               ["column", "count", "mean", "std", "median", "min", "max"]),
         _long(categorical.join(pos, "column"), "statistic", "position", ["column", "count", "unique", "top", "freq"]),
-        _long(found.join(pos, "column").withColumn("item", F.col("position") * 10 + F.lit(0)), "pii", "item",
+        _long(found.join(pos, "column").withColumn("item", F.row_number().over(Window.orderBy("position", "pii_type"))), "pii", "item",
               ["column", "pii_type", "n_values", "n_match", "match_pct"]),
     ]
     out = parts[0]

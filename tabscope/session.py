@@ -20,7 +20,8 @@ def state_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        # Only a session without a cluster setting (a local run) gets here.
+        if not spark.sparkContext.master.startswith("local") or "cluster" in spark.sparkContext.master:
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="tabscope-state-")
         warnings.warn(f"spark.checkpoint.dir is unset; using {root} for job state")
         spark.conf.set("spark.checkpoint.dir", root)
