@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import analysed_fields, col, is_string
+from .consistency import folded
 
 
 def inconsistent_spelling(exclude=()):
@@ -22,7 +23,7 @@ def inconsistent_spelling(exclude=()):
         long = df.select(F.inline(F.array(*[F.struct(F.lit(f.name).alias("column"), col(f.name).alias("value"))
                                             for f in fields]))).where(F.col("value").isNotNull())
         distinct = long.groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
-        groups = distinct.groupBy("column", F.lower(F.trim("value")).alias("norm")) \
+        groups = distinct.groupBy("column", folded(F.col("value")).alias("norm")) \
             .agg(F.count(F.lit(1)).alias("variants"), F.sum("n").alias("rows"))
         per_col = groups.where(F.col("variants") > 1).groupBy("column").agg(
             F.count(F.lit(1)).alias("groups"), F.sum("rows").alias("rows"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from ..operators import approx, browse, charts, insights, pii, profile, sqlops
+from ..operators import approx, browse, charts, consistency, insights, pii, profile, sqlops
 from ..session import new_job_dir
 from ..sources.tables import read_table
 
@@ -290,3 +290,13 @@ def csv_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None)
     out_dir = out_dir or new_job_dir(spark, "csv_export")
     export_csv(recs, f"{out_dir}/csv")
     return recs
+
+
+def inconsistent_spelling(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text values of the roster that differ only in case or outer white space."""
+    return consistency.spellings(roster(spark, tables_dir))
+
+
+def record_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Employees whose entries disagree, with the columns in conflict and the latest entry."""
+    return consistency.conflicts(roster(spark, tables_dir), "emp_code", ORDER_KEY, "updated_at")
