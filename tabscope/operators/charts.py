@@ -18,6 +18,8 @@ from pyspark.sql import types as T
 from ..functions.columns import analysed_fields, as_double, clean, col, is_numeric
 from ..functions.dates import parse_date_text
 from . import profile
+from .correlation import correlation_pairs
+from .quantiles import grouped_median
 
 ChartSuggester = Callable[[DataFrame, DataFrame], DataFrame]
 SUGGESTION_SCHEMA = "rank int, id string, type string, x string, y string, title string"
@@ -246,7 +248,7 @@ def violin(df: DataFrame, column: str, points: int = 50) -> DataFrame:
 def correlation_heatmap(df: DataFrame, columns: Sequence[T.StructField]) -> DataFrame:
     """Full matrix, diagonal included; undefined cells (including a constant column's
     diagonal) are 0."""
-    pairs = profile.correlation_pairs(df, columns)
+    pairs = correlation_pairs(df, columns)
     spark = df.sparkSession
     if not columns:
         return spark.createDataFrame([], "col_a string, col_b string, r double")
@@ -269,7 +271,7 @@ def group_agg_topk(df: DataFrame, x: str, y: str, aggs: Iterable[str] = ("mean",
     """
     known = {
         "mean": F.avg, "sum": lambda v: F.coalesce(F.sum(v), F.lit(0.0)),
-        "count": lambda v: F.count(v).cast("double"), "median": F.median, "min": F.min, "max": F.max,
+        "count": lambda v: F.count(v).cast("double"), "median": None, "min": F.min, "max": F.max,
     }
     aggs = list(aggs)
     for a in aggs:
@@ -281,13 +283,10 @@ def group_agg_topk(df: DataFrame, x: str, y: str, aggs: Iterable[str] = ("mean",
         raise ValueError(f"column {y} is not numeric")
     yv = as_double(y, ydt) if is_numeric(ydt) else clean(y, ydt)
     base = df.where(xv.isNotNull()).select(xv.cast("string").alias("x"), yv.alias("_y"))
-    # a large table's group medians come from a sort, not from per-group value maps
-    sorted_median = "median" in aggs and profile.estimated_bytes(df) > profile.IN_MEMORY_QUANTILE_BYTES
-    in_agg = [a for a in aggs if not (sorted_median and a == "median")]
+    in_agg = [a for a in aggs if a != "median"]
     grouped = base.groupBy("x").agg(*[known[a](F.col("_y")).cast("double").alias(a) for a in in_agg]) \
         if in_agg else base.select("x").distinct()
-    if sorted_median:
-        from .quantiles import grouped_median
+    if "median" in aggs:
         grouped = grouped.join(grouped_median(base, "x", "_y"), "x")
     long = grouped.select("x", F.inline(F.array(*[F.struct(F.lit(a).alias("agg"), F.col(a).alias("y")) for a in aggs])))
     w = Window.partitionBy("agg").orderBy(F.col("y").desc_nulls_last(), F.col("x"))

@@ -31,6 +31,8 @@ from ..functions.columns import (
 )
 from ..functions.dates import parse_date_text
 from ..functions.numbers import pct, round_even
+from .correlation import correlation_pairs
+from .quantiles import grouped_quantiles
 
 _FIELD_SCHEMA = "position int, column string, dtype string"
 
@@ -120,40 +122,17 @@ def column_profile(df: DataFrame, exclude: Iterable[str] = (), order_by: str | N
     )
 
 
-def _one_row(df: DataFrame, exprs: dict[str, F.Column]) -> DataFrame:
-    return df.agg(*[e.alias(k) for k, e in exprs.items()])
-
-
 def numeric_fields(df: DataFrame, exclude: Iterable[str] = (), with_boolean: bool = True) -> list[T.StructField]:
     return [f for f in analysed_fields(df, exclude) if is_numeric(f.dataType, with_boolean)]
 
 
 def numeric_summary(df: DataFrame, exclude: Iterable[str] = (), wide: DataFrame | None = None) -> DataFrame:
     """count, mean, sample std, median (4 dp) and unrounded min / max per numeric column."""
-    fields = numeric_fields(df, exclude)
-    spark = df.sparkSession
-    if fields and wide is None:
+    if wide is None:
         wide = wide_stats(df, exclude, dates=False, pairs=False, cache=False)
-    if wide is not None:
-        return numeric_from_wide(wide).select(
-            "column", F.col("n").alias("count"), round_even(F.col("mean"), 4).alias("mean"),
-            round_even(F.col("std"), 4).alias("std"), round_even(F.col("q")[1], 4).alias("median"), "min", "max")
-    if not fields:
-        return spark.createDataFrame([], "column string, count bigint, mean double, std double, "
-                                         "median double, min double, max double")
-    structs = []
-    for f in fields:
-        v = as_double(f.name, f.dataType)
-        structs.append(F.struct(
-            F.lit(f.name).alias("column"),
-            F.count(v).alias("count"),
-            round_even(F.avg(v), 4).alias("mean"),
-            round_even(F.stddev_samp(v), 4).alias("std"),
-            round_even(F.median(v), 4).alias("median"),
-            F.min(v).alias("min"),
-            F.max(v).alias("max"),
-        ))
-    return df.agg(F.array(*structs).alias("a")).select(F.inline("a"))
+    return numeric_from_wide(wide).select(
+        "column", F.col("n").alias("count"), round_even(F.col("mean"), 4).alias("mean"),
+        round_even(F.col("std"), 4).alias("std"), round_even(F.col("q")[1], 4).alias("median"), "min", "max")
 
 
 def categorical_summary(df: DataFrame, exclude: Iterable[str] = (), stats: DataFrame | None = None) -> DataFrame:
@@ -203,35 +182,6 @@ def describe_all(df: DataFrame, exclude: Iterable[str] = ()) -> DataFrame:
     return out
 
 
-def correlation_pairs(df: DataFrame, fields: Sequence[T.StructField], batch: int = 256) -> DataFrame:
-    """(col_a, col_b, n, r) for every pair a before b; r is null when undefined.
-
-    r uses co-moments (regr_sxy / sqrt(regr_sxx · regr_syy)) over rows where
-    both values are present, which is null for a zero-variance pair instead of
-    failing. Pairs are batched so one aggregation never holds too many
-    expressions on very wide tables.
-    """
-    pairs = [(a, b) for i, a in enumerate(fields) for b in fields[i + 1:]]
-    spark = df.sparkSession
-    if not pairs:
-        return spark.createDataFrame([], "col_a string, col_b string, n bigint, r double")
-    out = None
-    for start in range(0, len(pairs), batch):
-        structs = []
-        for a, b in pairs[start:start + batch]:
-            x = as_double(a.name, a.dataType)
-            y = as_double(b.name, b.dataType)
-            structs.append(F.struct(
-                F.lit(a.name).alias("col_a"),
-                F.lit(b.name).alias("col_b"),
-                F.regr_count(y, x).alias("n"),
-                F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x))).alias("r"),
-            ))
-        part = df.agg(F.array(*structs).alias("a")).select(F.inline("a"))
-        out = part if out is None else out.unionByName(part)
-    return out
-
-
 def correlation_matrix(df: DataFrame, exclude: Iterable[str] = ()) -> DataFrame:
     fields = numeric_fields(df, exclude, with_boolean=False)
     return correlation_pairs(df, fields)
@@ -282,55 +232,54 @@ def column_roles(df: DataFrame, exclude: Iterable[str] = (), stats: DataFrame |
     )
 
 
-# Tables estimated below this size compute exact quantiles in memory (one pass);
-# larger ones narrow value bands with exact counts (see quantiles.py).
-IN_MEMORY_QUANTILE_BYTES = 2 << 30
 _PROBS = (0.25, 0.5, 0.75)
+_NUM = ("array<struct<position:int,column:string,is_bool:boolean,n:bigint,mean:double,std:double,min:double,"
+        "max:double,q:array<double>,g1:double>>")
+_PAIRS = "array<struct<col_a:string,col_b:string,n:bigint,r:double>>"
+
 
+def number_stats(df: DataFrame, fields: Sequence[tuple[int, T.StructField]]) -> DataFrame:
+    """Per (position, numeric field) count, moments, extremes and exact quartiles.
 
-def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate of a DataFrame (from file sizes; no job runs).
-    Sessions without access to the plan statistics report 0."""
-    try:
-        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:  # no JVM plan handle (e.g. a remote session)
-        return 0
+    The table is unpivoted to (position, value), so the plan does not grow with the
+    number of columns; Spark adds the moments up before the shuffle.
+    """
+    meta = df.sparkSession.createDataFrame(
+        [(pos, f.name, isinstance(f.dataType, T.BooleanType)) for pos, f in fields],
+        "position int, column string, is_bool boolean")
+    long = df.select(F.inline(F.array(*[
+        F.struct(F.lit(pos).alias("position"), as_double(f.name, f.dataType).alias("value")) for pos, f in fields]))) \
+        .where(F.col("value").isNotNull())
+    moments = long.groupBy("position").agg(
+        F.count("value").alias("n"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"),
+        F.min("value").alias("min"), F.max("value").alias("max"), F.skewness("value").alias("g1"))
+    quartiles = grouped_quantiles(long, "position", "value", _PROBS)
+    return meta.join(moments, "position", "left").join(quartiles, "position", "left").select(
+        "position", "column", "is_bool", F.coalesce("n", F.lit(0)).alias("n"), "mean", "std", "min", "max", "q", "g1")
+
+
+def _as_array(rows: DataFrame | None, kind: str) -> F.Column:
+    """All rows of a small table as one array of structs, for use in a one-row table."""
+    if rows is None:
+        return F.array().cast(kind)
+    return rows.agg(F.sort_array(F.collect_list(F.struct(*rows.columns))).cast(kind).alias("a")).scalar()
 
 
 def wide_stats(df: DataFrame, exclude: Iterable[str] = (), dates: bool = True, pairs: bool = True,
-               patterns=None, cache: bool = True, columns: Sequence[str] | None = None,
-               in_memory_bytes: int | None = None) -> DataFrame:
-    """Every per-column statistic the analyses need, in one aggregation (one row).
+               patterns=None, cache: bool = True, columns: Sequence[str] | None = None) -> DataFrame:
+    """Every per-column statistic the analyses need, as one row of arrays.
 
     `num`: per numeric column (booleans as 0/1) count, mean, sample std, min, max,
     exact quartiles (linear interpolation) and population skewness; `dates`: per
     text column the rows that are real dates; `pii`: per text column and
     pattern the matching values; `pairs`: per pair of non-boolean numeric
     columns the count and Pearson r. `columns` limits the numeric part.
-    Small tables get exact quartiles from Spark's in-memory percentile; large
-    ones from a quantile summary refined to the exact values.
     """
     fields = analysed_fields(df, exclude)
     num = [(i + 1, f) for i, f in enumerate(fields) if is_numeric(f.dataType)
            and (columns is None or f.name in columns)]
     strings = [(i + 1, f) for i, f in enumerate(fields) if is_string(f.dataType)]
-    limit = IN_MEMORY_QUANTILE_BYTES if in_memory_bytes is None else in_memory_bytes
-    large = bool(num) and estimated_bytes(df) > limit
-    probs = F.array(*[F.lit(p) for p in _PROBS])
     cols = [F.count(F.lit(1)).alias("n_rows")]
-    num_structs = []
-    for pos, f in num:
-        v = as_double(f.name, f.dataType)
-        q = F.percentile_approx(v, probs, 10_000) if large else F.percentile(v, probs)
-        num_structs.append(F.struct(
-            F.lit(pos).alias("position"), F.lit(f.name).alias("column"),
-            F.lit(isinstance(f.dataType, T.BooleanType)).alias("is_bool"),
-            F.count(v).alias("n"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"),
-            F.min(v).alias("min"), F.max(v).alias("max"), q.cast("array<double>").alias("q"),
-            F.skewness(v).alias("g1")))
-    cols.append(F.array(*num_structs).alias("num") if num_structs else
-                F.array().cast("array<struct<position:int,column:string,is_bool:boolean,n:bigint,mean:double,"
-                               "std:double,min:double,max:double,q:array<double>,g1:double>>").alias("num"))
     if dates:
         ds = [F.struct(F.lit(f.name).alias("column"), F.count(parse_date_text(col(f.name))).alias("n_dates"))
               for _, f in strings]
@@ -344,34 +293,12 @@ def wide_stats(df: DataFrame, exclude: Iterable[str] = (), dates: bool = True, p
         cols.append(F.array(*ps).alias("pii") if ps else
                     F.array().cast("array<struct<column:string,pii_type:string,n_values:bigint,n_match:bigint>>")
                     .alias("pii"))
+    out = df.agg(*cols).withColumn("num", _as_array(number_stats(df, num) if num else None, _NUM))
     if pairs:
-        nb = [f for _, f in num if not isinstance(f.dataType, T.BooleanType)]
-        prs = []
-        for i, a in enumerate(nb):
-            for b in nb[i + 1:]:
-                x, y = as_double(a.name, a.dataType), as_double(b.name, b.dataType)
-                prs.append(F.struct(F.lit(a.name).alias("col_a"), F.lit(b.name).alias("col_b"),
-                                    F.regr_count(y, x).alias("n"),
-                                    F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
-                                    .alias("r")))
-        cols.append(F.array(*prs).alias("pairs") if prs else
-                    F.array().cast("array<struct<col_a:string,col_b:string,n:bigint,r:double>>").alias("pairs"))
-    out = df.agg(*cols)
-    if large:
-        out = _refine_quartiles(df, out, num)
+        paired = [f for _, f in num if not isinstance(f.dataType, T.BooleanType)]
+        out = out.withColumn("pairs", _as_array(correlation_pairs(df, paired) if len(paired) > 1 else None, _PAIRS))
     return out.cache() if cache else out
 
 
-def _refine_quartiles(df: DataFrame, wide: DataFrame, num) -> DataFrame:
-    """Replace the summary's approximate quartiles by exact ones (one row, rebuilt)."""
-    from .quantiles import exact_quantiles
-    row = wide.first().asDict(recursive=True)
-    values = [as_double(f.name, f.dataType) for _, f in num]
-    exact = exact_quantiles(df, values, list(_PROBS), [s["n"] for s in row["num"]])
-    for s, q in zip(row["num"], exact):
-        s["q"] = q if s["n"] else None
-    return df.sparkSession.createDataFrame([row], wide.schema)
-
-
 def numeric_from_wide(wide: DataFrame) -> DataFrame:
     return wide.select(F.inline("num"))

@@ -1,147 +1,54 @@
-"""Exact quantiles of very large columns with bounded memory.
+"""Exact quantiles of groups of any size.
 
-Spark's exact `percentile` keeps every distinct value of a column in one task
-when partial results merge. For large tables each wanted order statistic is
-found instead by narrowing a value band:
-
-1. a quantile summary (rank error 1/accuracy of the band) proposes a narrow
-   band [lo, hi] around the wanted rank;
-2. one exact pass counts the values below lo and inside the band, and checks
-   that the wanted rank falls inside (otherwise the band is widened);
-3. once a band holds at most `max_band` values they are collected, sorted, and
-   the wanted one is read off; a band whose ends are equal is already exact.
-
-Each round is one or two scans for all columns and ranks together; the number
-of rounds grows like log(n) / log(accuracy).
+Spark's exact `percentile` keeps every distinct value of a group in one task.
+Here the values are counted first (a value that fills a third of a group is one
+row afterwards), spread over the tasks in order, and only the parts that hold a
+wanted rank are read again. No task holds a whole group and nothing is collected.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-
-def _in_band(v: Column, st: dict) -> Column:
-    """v inside the band: above (or at, when included) lo and below (or at) hi."""
-    c = v.isNotNull()
-    if st["lo"] is not None:
-        c = c & ((v >= F.lit(st["lo"])) if st["lo_in"] else (v > F.lit(st["lo"])))
-    if st["hi"] is not None:
-        c = c & ((v <= F.lit(st["hi"])) if st["hi_in"] else (v < F.lit(st["hi"])))
-    return c
-
-
-def order_statistics(df: DataFrame, values: list[Column], ranks: list[list[int]], counts: list[int],
-                     accuracy: int = 10_000, max_band: int = 100_000, max_rounds: int = 24) -> list[dict[int, float]]:
-    """For each column i, the values at the 0-based ranks `ranks[i]` among its
-    `counts[i]` non-null values. A value repeated very often (a hot value) is
-    settled by counting its copies, so it never keeps a band wide."""
-    state = {}
-    for i, rs in enumerate(ranks):
-        for r in rs:
-            state[(i, r)] = dict(lo=None, hi=None, lo_in=True, hi_in=True, below=0, inband=counts[i], margin=2.0)
-    out: list[dict[int, float]] = [dict() for _ in values]
-    for _ in range(max_rounds):
-        todo = [t for t in state if t[1] not in out[t[0]]]
-        if not todo:
-            break
-        small = [t for t in todo if state[t]["inband"] <= max_band]
-        big = [t for t in todo if t not in small]
-        if small:
-            structs = [F.struct(F.lit(j).alias("t"), F.when(_in_band(values[i], state[(i, r)]), values[i]).alias("v"))
-                       for j, (i, r) in enumerate(small)]
-            rows = (df.select(F.inline(F.array(*structs))).where(F.col("v").isNotNull())
-                    .groupBy("t").agg(F.sort_array(F.collect_list("v")).alias("vs")).collect())
-            got = {row["t"]: row["vs"] for row in rows}
-            for j, (i, r) in enumerate(small):
-                vs = got.get(j, [])
-                k = r - state[(i, r)]["below"]
-                if 0 <= k < len(vs):
-                    out[i][r] = float(vs[k])
-                else:  # cannot happen with exact counts; restart from the whole column
-                    state[(i, r)].update(lo=None, hi=None, lo_in=True, hi_in=True, below=0, inband=counts[i])
-        if big:
-            props = []
-            for i, r in big:
-                st = state[(i, r)]
-                rel = (r - st["below"] + 0.5) / st["inband"]
-                d = st["margin"] / accuracy
-                props.append(F.percentile_approx(F.when(_in_band(values[i], st), values[i]),
-                                                 F.array(F.lit(max(0.0, rel - d)), F.lit(min(1.0, rel + d))),
-                                                 accuracy))
-            bounds = df.agg(*[p.alias(f"b{j}") for j, p in enumerate(props)]).first()
-            checks = []
-            for j, (i, r) in enumerate(big):
-                lo, hi = bounds[f"b{j}"]
-                v = values[i]
-                checks += [F.count_if(v < F.lit(lo)).alias(f"lt_lo{j}"), F.count_if(v == F.lit(lo)).alias(f"eq_lo{j}"),
-                           F.count_if(v < F.lit(hi)).alias(f"lt_hi{j}"), F.count_if(v == F.lit(hi)).alias(f"eq_hi{j}")]
-            c = df.agg(*checks).first()
-            for j, (i, r) in enumerate(big):
-                lo, hi = bounds[f"b{j}"]
-                st = state[(i, r)]
-                lt_lo, eq_lo, lt_hi, eq_hi = c[f"lt_lo{j}"], c[f"eq_lo{j}"], c[f"lt_hi{j}"], c[f"eq_hi{j}"]
-                if r < lt_lo or r >= lt_hi + eq_hi:
-                    st["margin"] *= 4  # the proposed band missed the rank: widen
-                elif r < lt_lo + eq_lo:
-                    out[i][r] = float(lo)
-                elif r >= lt_hi:
-                    out[i][r] = float(hi)
-                else:
-                    st.update(lo=lo, hi=hi, lo_in=False, hi_in=False, below=lt_lo + eq_lo,
-                              inband=lt_hi - lt_lo - eq_lo, margin=2.0)
-    missing = [t for t in state if t[1] not in out[t[0]]]
-    if missing:
-        raise RuntimeError(f"order statistics not settled after {max_rounds} rounds: {missing[:5]}")
-    return out
-
-
-def exact_quantiles(df: DataFrame, values: list[Column], probs: list[float], counts: list[int],
-                    **kw) -> list[list[float | None]]:
-    """Linear-interpolation quantiles (position p × (n − 1)) of each value column."""
-    ranks = []
-    for n in counts:
-        rs = set()
-        if n:
-            for p in probs:
-                pos = p * (n - 1)
-                rs.update({math.floor(pos), math.ceil(pos)})
-        ranks.append(sorted(rs))
-    stats = order_statistics(df, values, ranks, counts, **kw)
-    out = []
-    for n, st in zip(counts, stats):
-        if not n:
-            out.append([None] * len(probs))
-            continue
-        qs = []
-        for p in probs:
-            pos = p * (n - 1)
-            a, b = st[math.floor(pos)], st[math.ceil(pos)]
-            qs.append(a + (pos - math.floor(pos)) * (b - a))
-        out.append(qs)
-    return out
+from ..session import materialize
+
+
+def grouped_quantiles(df: DataFrame, key: str, value: str, probs: Sequence[float]) -> DataFrame:
+    """(key, q): the quantiles `probs` of each group's non-null values, interpolated
+    linearly at position p × (n − 1). A group without values has no row; null is a group."""
+    counts = (df.select(F.col(key).alias("k"), F.col(value).cast("double").alias("v")).where("v is not null")
+              .groupBy("k", "v").agg(F.count(F.lit(1)).alias("n")))
+    # the parts are read twice, so they are fixed before
+    spread = materialize(counts.repartitionByRange("k", "v").withColumn("part", F.spark_partition_id()))
+
+    group = Window.partitionBy("k")
+    parts = spread.groupBy("k", "part").agg(F.sum("n").alias("size")).select(
+        F.col("k").alias("pk"), F.col("part").alias("pp"), "size",
+        (F.sum("size").over(group.orderBy("part")) - F.col("size")).alias("before"),
+        F.sum("size").over(group).alias("total"))
+    places = [F.lit(float(p)) * (F.col("total") - 1) for p in probs]
+    ranks = [rank for place in places for rank in (F.floor(place), F.ceil(place))]
+    wanted = F.exists(F.array(*ranks), lambda r: (r >= F.col("before")) & (r < F.col("before") + F.col("size")))
+
+    near = spread.join(parts.where(wanted), F.col("k").eqNullSafe(F.col("pk")) & (F.col("part") == F.col("pp")))
+    upto = F.col("before") + F.sum("n").over(Window.partitionBy("k", "part").orderBy("v"))
+    placed = near.withColumn("upto", upto)
+    at_rank = [F.max(F.when((rank < F.col("upto")) & (rank >= F.col("upto") - F.col("n")), F.col("v"))).alias(f"v{i}")
+               for i, rank in enumerate(ranks)]
+    found = placed.groupBy("k", "total").agg(*at_rank)
+    quantiles = []
+    for i, place in enumerate(places):
+        low, high = F.col(f"v{2 * i}"), F.col(f"v{2 * i + 1}")
+        between = (F.ceil(place) - place) * low + (place - F.floor(place)) * high
+        quantiles.append(F.when(low == high, low).otherwise(between))
+    return found.select(F.col("k").alias(key), F.array(*quantiles).alias("q"))
 
 
 def grouped_median(df: DataFrame, key: str, value: str) -> DataFrame:
-    """(key, median) per group, exact, for groups of any size.
-
-    The (key, value) pairs are sorted with range partitioning, which splits a
-    group holding a large share of the rows across many tasks; every row is
-    numbered globally (see `browse.global_rank`), and a group's median comes
-    from the rows at its middle ranks: first rank + floor/ceil((n − 1) / 2).
-    Groups whose values are all null get a null median.
-    """
-    from .browse import global_rank
-
-    pairs = df.select(F.col(key).alias("k"), F.col(value).alias("v")).where(F.col("v").isNotNull())
-    ranked = global_rank(pairs.orderBy("k", "v"))
-    spans = ranked.groupBy("k").agg(F.min("rank").alias("first"), F.count(F.lit(1)).alias("n")) \
-        .withColumnRenamed("k", "sk")
-    lo = F.col("first") + F.floor((F.col("n") - 1) / 2)
-    hi = F.col("first") + F.ceil((F.col("n") - 1) / 2)
-    mids = ranked.join(spans, ranked["k"].eqNullSafe(spans["sk"])).where((F.col("rank") == lo) | (F.col("rank") == hi))
-    med = mids.groupBy("k").agg(F.avg("v").alias("median")).withColumnRenamed("k", "mk")
+    """(key, median) of every group; null for a group without values."""
+    medians = grouped_quantiles(df, key, value, [0.5]).select(F.col(key).alias("mk"), F.col("q")[0].alias("median"))
     keys = df.select(F.col(key).alias("k")).distinct()
-    return keys.join(med, keys["k"].eqNullSafe(med["mk"]), "left").select(F.col("k").alias(key), "median")
+    return keys.join(medians, F.col("k").eqNullSafe(F.col("mk")), "left").select(F.col("k").alias(key), "median")

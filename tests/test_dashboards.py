@@ -74,3 +74,12 @@ def test_each_family_matches_the_single_chart_operators(spark):
     pie = {r["x"]: r["y"] for r in got["pie"]}
     ref = {r["x"]: float(r["count"]) for r in charts.pie(df, "dept", "row_no").collect()}
     assert pie == ref
+
+
+def test_heat_map_spans_only_rows_with_both_values(spark):
+    df = spark.createDataFrame([(0, 1.0, 1.0), (1, 2.0, 3.0), (2, 3.0, 2.0), (3, 90.0, None), (4, None, -50.0)],
+                               "row_no bigint, a double, b double")
+    data, _ = dashboards.dashboard_data(df, [dict(id="h", chartType="heatmap", x="a", y="b", color=None, agg="none", title="")], "row_no")
+    got = {(int(r["x"]), int(r["series"])): r["y"] for r in data.collect()}
+    assert got == {(r["bx"], r["by"]): float(r["count"]) for r in charts.density2d(df, "a", "b").collect()}
+    assert set(got) == {(1, 1), (11, 20), (20, 11)}

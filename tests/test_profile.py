@@ -119,16 +119,47 @@ def test_results_do_not_depend_on_partitioning(employees):
     assert a == b
 
 
-def test_large_table_quartiles_are_still_exact(spark):
+def test_quartiles_equal_those_of_all_values_in_one_group(spark):
     import random
+    from pyspark.sql import functions as F
     random.seed(4)
-    vals = [(float(random.randint(0, 50)) if i % 4 else 7.0, random.gauss(0, 3)) for i in range(30000)]
-    df = spark.createDataFrame(vals, "a double, b double")
-    small = profile.wide_stats(df, dates=False, pairs=False, cache=False)
-    large = profile.wide_stats(df, dates=False, pairs=False, cache=False, in_memory_bytes=0)
-    q_small = {r["column"]: r["q"] for r in profile.numeric_from_wide(small).collect()}
-    q_large = {r["column"]: r["q"] for r in profile.numeric_from_wide(large).collect()}
-    assert q_small == q_large
+    vals = [(float(random.randint(0, 50)) if i % 4 else 7.0, random.gauss(0, 3), None) for i in range(30000)]
+    df = spark.createDataFrame(vals, "a double, b double, c double")
+    wide = profile.wide_stats(df, dates=False, pairs=False, cache=False)
+    got = {r["column"]: r["q"] for r in profile.numeric_from_wide(wide).collect()}
+    want = df.agg(*[F.percentile(c, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(c) for c in "abc"]).first()
+    assert got == want.asDict()
+
+
+def test_correlations_equal_a_pair_by_pair_calculation(spark):
+    import random
+    from pyspark.sql import functions as F
+    random.seed(5)
+    rows = []
+    for i in range(3000):
+        x = random.gauss(1e9, 2)
+        half = i % 2 == 0
+        rows.append((x, x + random.gauss(0, 1) if i % 3 else None, 0.1, (0.3 if half else random.random()), 1.0 if half else None,
+                     float(i) if half else None, None if half else float(i)))
+    df = spark.createDataFrame(rows, "a double, b double, same double, c double, one double, even double, odd double").repartition(5)
+    got = {(r["col_a"], r["col_b"]): (r["n"], r["r"]) for r in profile.correlation_matrix(df).collect()}
+    names = df.columns
+    pairs = [(a, b) for i, a in enumerate(names) for b in names[i + 1:]]
+    assert set(got) == set(pairs)
+    for a, b in pairs:
+        both = df.where(F.col(a).isNotNull() & F.col(b).isNotNull()).select(a, b).toPandas()
+        n, r = got[a, b]
+        assert n == len(both)
+        if n < 2 or both[a].nunique() == 1 or both[b].nunique() == 1:
+            assert r is None, (a, b)
+        else:
+            assert abs(r - (both - both.mean()).corr().iloc[0, 1]) < 1e-9, (a, b)
+
+
+def test_two_hundred_numeric_columns(spark):
+    df = spark.range(500).selectExpr("id AS row_no", *[f"(id * {i + 3}) % {101 + i} * 1.0D AS n{i}" for i in range(200)])
+    wide = profile.wide_stats(df, ["row_no"], dates=False).select("num", "pairs").first()
+    assert len(wide["num"]) == 200 and len(wide["pairs"]) == 199 * 100
 
 
 def test_grouped_median_by_sorting_matches_aggregate(spark):
@@ -141,11 +172,9 @@ def test_grouped_median_by_sorting_matches_aggregate(spark):
     assert got == want
 
 
-def test_group_aggregates_take_the_sorted_median_path_on_large_tables(employees, monkeypatch):
-    small = charts.group_agg_topk(employees, "department", "salary", ["median", "mean"]).collect()
-    monkeypatch.setattr(profile, "IN_MEMORY_QUANTILE_BYTES", 0)
-    large = charts.group_agg_topk(employees, "department", "salary", ["median", "mean"]).collect()
-    assert sorted(small) == sorted(large)
+def test_group_medians(employees):
+    rows = charts.group_agg_topk(employees, "department", "salary", ["median", "mean"]).where("agg = 'median'").collect()
+    assert sorted((r["x"], r["y"]) for r in rows) == [("Engineering", 77500.0), ("Marketing", 55000.0), ("Sales", 65000.0)]
 
 
 def test_user_rules_follow_built_ins_and_failures_are_skipped(employees):
