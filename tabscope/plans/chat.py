@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import replies
-from ..session import new_job_dir
+from ..operators import replies, reply_charts
+from ..session import materialize, new_job_dir
 from ..sources.tables import read_table
 from .roster import roster
 
@@ -44,3 +44,19 @@ def chat_answer_run(spark: SparkSession, tables_dir: str, out_dir: str | None =
         "reply_id", "parsed", "answer", "code",
         F.when(F.col("code").isNull(), F.lit("no_code")).otherwise(F.col("status")).alias("status"),
         F.when(F.col("status") == "ok", F.col("n_rows")).cast("int").alias("n_rows"))
+
+
+def chat_chart_data(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Data of every chart that replies propose, evaluated on the whole roster.
+
+    Writes `data/`, `links/` (each reply's chart and title) and `undrawable/` (with the
+    reason) under `out_dir`.
+    """
+    df = roster(spark, tables_dir)
+    found = materialize(reply_charts.proposals(replies.extract_replies(_replies(spark, tables_dir)), df.columns))
+    out_dir = out_dir or new_job_dir(spark, "chat_chart_data")
+    found.where("reason is null").select("reply_id", "chart_id", "title").write.mode("errorifexists").parquet(f"{out_dir}/links")
+    found.where("reason is not null").select("reply_id", "type", "x", "y", "title", "reason") \
+        .write.mode("errorifexists").parquet(f"{out_dir}/undrawable")
+    reply_charts.chart_data(df, found).write.mode("errorifexists").parquet(f"{out_dir}/data")
+    return spark.read.parquet(f"{out_dir}/data")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from ..operators import approx, browse, charts, consistency, insights, pii, profile, sqlops
+from ..operators import approx, browse, charts, cleaning, consistency, insights, pii, profile, sqlops
 from ..session import new_job_dir
 from ..sources.tables import read_table
 
@@ -300,3 +300,17 @@ def inconsistent_spelling(spark: SparkSession, tables_dir: str) -> DataFrame:
 def record_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Employees whose entries disagree, with the columns in conflict and the latest entry."""
     return consistency.conflicts(roster(spark, tables_dir), "emp_code", ORDER_KEY, "updated_at")
+
+
+def roster_clean(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """A typed roster without repeated rows, ready for charts and SQL.
+
+    Writes `roster/`, and `unreadable/` with every date and score that could not be read,
+    under `out_dir`.
+    """
+    out_dir = out_dir or new_job_dir(spark, "roster_clean")
+    rows, unread = cleaning.clean_table(roster(spark, tables_dir), ORDER_KEY, labels=["dept", "city", "currency"],
+                                        dates=["hired"], numbers=["score_raw"])
+    unread.write.mode("errorifexists").parquet(f"{out_dir}/unreadable")
+    rows.write.mode("errorifexists").parquet(f"{out_dir}/roster")
+    return spark.read.parquet(f"{out_dir}/roster")
