@@ -1,8 +1,9 @@
 """Catalog jobs: ingest uploads as entries, register, de-duplicate, describe,
 embed and search.
 
-Jobs that change the catalog work on a copy of the given catalog written to a
-fresh job folder (a versioned Parquet table), so input tables stay untouched.
+Jobs that change the catalog keep it as a versioned Parquet table at `root`. It begins as
+a copy of the given catalog and later runs go on with it; without a `root` each run has
+its own. Input tables stay untouched.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import analysed_fields, as_double, is_numeric, type_name
 from ..operators import catalog as cat
-from ..operators import embed, profile, textsearch, vectors
+from ..operators import embed, profile, semantic, textsearch, vectors
 from ..operators import upload_profile as up
 from ..session import materialize, new_job_dir, state_root, table_path
 from ..sources import uploads as U
@@ -34,9 +35,11 @@ def _catalog(spark, tables_dir):
     return read_table(spark, tables_dir, "catalog")
 
 
-def _store_copy(spark: SparkSession, catalog: DataFrame, name: str) -> str:
-    root = f"{new_job_dir(spark, name)}/catalog"
-    versioned.write_version(catalog, root)
+def _stored_catalog(spark: SparkSession, tables_dir: str, name: str, root: str | None) -> str:
+    """Where the catalog is kept, begun as a copy of the given one if nothing is there yet."""
+    root = root or f"{new_job_dir(spark, name)}/catalog"
+    if versioned.current_path(spark, root) is None:
+        versioned.write_version(_catalog(spark, tables_dir), root)
     return root
 
 
@@ -46,7 +49,8 @@ def _store_copy(spark: SparkSession, catalog: DataFrame, name: str) -> str:
 def catalog_register(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Entries stored from 2026 on form the batch; earlier ones are the store."""
     c = _catalog(spark, tables_dir)
-    root = _store_copy(spark, c.where(F.col("created_at") < F.lit(REGISTER_CUTOFF)), "catalog_register")
+    root = f"{new_job_dir(spark, 'catalog_register')}/catalog"
+    versioned.write_version(c.where(F.col("created_at") < F.lit(REGISTER_CUTOFF)), root)
     return register_into(spark, root, c.where(F.col("created_at") >= F.lit(REGISTER_CUTOFF)))
 
 
@@ -60,11 +64,12 @@ def register_into(spark: SparkSession, root: str, batch: DataFrame) -> DataFrame
     return fresh.select("entry_id", "file_hash", "filename", "description", "created_at")
 
 
-def catalog_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
+def catalog_dedupe(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Rewrite the catalog with one entry per file_hash as a new version (one commit)."""
-    root = _store_copy(spark, _catalog(spark, tables_dir), "catalog_dedupe")
-    path = versioned.write_version(cat.dedupe(versioned.read_current(spark, root)), root)
-    return spark.read.parquet(path)
+    root = _stored_catalog(spark, tables_dir, "catalog_dedupe", root)
+    kept = materialize(cat.dedupe(versioned.read_current(spark, root)))
+    versioned.write_version(kept.drop("n_copies"), root)
+    return kept
 
 
 def catalog_recent(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -108,21 +113,25 @@ def embed_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     return embed.hashed_embedding(_catalog(spark, tables_dir), "entry_id", "description")
 
 
-def catalog_reembed(spark: SparkSession, tables_dir: str) -> DataFrame:
+def catalog_reembed(spark: SparkSession, tables_dir: str, root: str | None = None, model: semantic.Model | None = None) -> DataFrame:
     """Embed descriptions of entries whose vector is missing or all zeros; merge them back
-    as a new catalog version. Returns the whole catalog with a `reembedded` flag."""
-    c = _catalog(spark, tables_dir)
-    root = _store_copy(spark, c, "catalog_reembed")
+    as a new catalog version. Returns the whole catalog with a `reembedded` flag.
+
+    Pass the `model` that made the other vectors; without one they are hashed words.
+    """
+    root = _stored_catalog(spark, tables_dir, "catalog_reembed", root)
     cur = versioned.read_current(spark, root)
     zero = F.aggregate(F.coalesce("embedding", F.array().cast("array<float>")), F.lit(True),
                        lambda acc, x: acc & (x == 0))
     need = cur.where(F.col("embedding").isNull() | zero)
-    fresh = embed.hashed_embedding(need, "entry_id", "description").withColumnRenamed("embedding", "_new")
-    merged = cur.join(fresh, "entry_id", "left").select(
+    fresh = embed.model_embedding(need, "entry_id", "description", model) if model \
+        else embed.hashed_embedding(need, "entry_id", "description")
+    fresh = fresh.withColumnRenamed("embedding", "_new")
+    merged = materialize(cur.join(fresh, "entry_id", "left").select(
         *[F.coalesce("_new", "embedding").alias("embedding") if c_ == "embedding" else F.col(c_) for c_ in cur.columns],
-        F.col("_new").isNotNull().alias("reembedded"))
-    path = versioned.write_version(merged, root)
-    return spark.read.parquet(path)
+        F.col("_new").isNotNull().alias("reembedded")))
+    versioned.write_version(merged.drop("reembedded"), root)
+    return merged
 
 
 # ---- search -------------------------------------------------------------------------------
@@ -177,10 +186,13 @@ def catalog_cells(spark: SparkSession, catalog: DataFrame, n_cells: int | None =
 
 
 def _layout_key(spark: SparkSession, tables_dir: str) -> str:
-    """Identity of the stored catalog file: path, length and modification time."""
-    fs, p, _ = _fs(spark, table_path(tables_dir, "catalog"))
-    st = fs.getFileStatus(p)
-    return f"{p.toString()}|{st.getLen()}|{st.getModificationTime()}"
+    """Identity of the stored catalog: a digest of all its files' paths, lengths and times."""
+    fs, path, _ = _fs(spark, table_path(tables_dir, "catalog"))
+    files, found = fs.listFiles(path, True), []
+    while files.hasNext():
+        file = files.next()
+        found.append(f"{file.getPath().toString()}|{file.getLen()}|{file.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(found)).encode()).hexdigest()
 
 
 def _query_units(searches: DataFrame) -> DataFrame:
@@ -263,6 +275,11 @@ def catalog_search_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
                         layout_key=_layout_key(spark, tables_dir))
 
 
+def catalog_semantic_search(spark: SparkSession, tables_dir: str, model: semantic.Model = semantic.word_parts_model) -> DataFrame:
+    """Entries whose descriptions are nearest in meaning to each logged search, under the caller's model."""
+    return semantic.semantic_search(_searches(spark, tables_dir), _catalog(spark, tables_dir), model)
+
+
 # ---- ingest uploads into the catalog ------------------------------------------------------
 
 
@@ -306,13 +323,15 @@ def upload_entries(uploads: DataFrame, created_at=None) -> tuple[DataFrame, Data
     return entries, unparsed
 
 
-def catalog_ingest(spark: SparkSession, tables_dir: str, created_at=None) -> DataFrame:
-    """Profile, fingerprint and describe accepted uploads; append new fingerprints to the catalog."""
-    out_dir = new_job_dir(spark, "catalog_ingest")
-    root = f"{out_dir}/catalog"
-    versioned.write_version(_catalog(spark, tables_dir), root)
+def catalog_ingest(spark: SparkSession, tables_dir: str, created_at=None, root: str | None = None) -> DataFrame:
+    """Profile, fingerprint and describe accepted uploads; append new fingerprints to the catalog.
+
+    A rerun on the same `root` adds no entry twice. Uploads without a header are listed
+    beside the catalog, in `<root>_unparsed`.
+    """
+    root = _stored_catalog(spark, tables_dir, "catalog_ingest", root)
     entries, unparsed = upload_entries(read_table(spark, tables_dir, "upload_files"), created_at)
-    unparsed.write.mode("errorifexists").parquet(f"{out_dir}/unparsed")
+    versioned.write_version(unparsed, f"{root}_unparsed")
     store = versioned.read_current(spark, root)
     fresh = materialize(entries.join(store.select("file_hash").distinct(), "file_hash", "left_anti"))
     versioned.append(fresh.select(*store.columns), root)

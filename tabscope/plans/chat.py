@@ -53,7 +53,9 @@ def chat_chart_data(spark: SparkSession, tables_dir: str, out_dir: str | None =
     reason) under `out_dir`.
     """
     df = roster(spark, tables_dir)
-    found = materialize(reply_charts.proposals(replies.extract_replies(_replies(spark, tables_dir)), df.columns))
+    # the extraction is a large expression, so its result is fixed before it is taken apart
+    charts = materialize(replies.extract_replies(_replies(spark, tables_dir)).select("reply_id", "chart"))
+    found = materialize(reply_charts.proposals(charts, df.columns))
     out_dir = out_dir or new_job_dir(spark, "chat_chart_data")
     found.where("reason is null").select("reply_id", "chart_id", "title").write.mode("errorifexists").parquet(f"{out_dir}/links")
     found.where("reason is not null").select("reply_id", "type", "x", "y", "title", "reason") \

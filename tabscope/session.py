@@ -24,7 +24,7 @@ def state_root(spark: SparkSession) -> str:
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="tabscope-state-")
         warnings.warn(f"spark.checkpoint.dir is unset; using {root} for job state")
-        spark.conf.set("spark.checkpoint.dir", root)
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 

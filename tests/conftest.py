@@ -13,7 +13,7 @@ def spark():
                .config("spark.sql.session.timeZone", "UTC"))
     s = builder.getOrCreate()
     if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tabscope-test-state-"))
+        s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tabscope-test-state-"))
     s.sparkContext.setLogLevel("ERROR")
     yield s
     s.stop()
