@@ -37,11 +37,13 @@ def norm(a) -> F.Column:
 
 
 def unit_vectors(df: DataFrame, id_col: str, vec_col: str) -> DataFrame:
-    """(id, u) for rows whose vector is non-null and non-zero; u is unit length, in double."""
-    n = norm(F.col(vec_col))
-    return df.where(F.col(vec_col).isNotNull()).select(id_col, F.col(vec_col).alias("_v"), n.alias("_n")) \
-        .where(F.col("_n") > 0) \
-        .select(id_col, F.transform("_v", lambda x: x.cast("double") / F.col("_n")).alias("u"))
+    """(id, u) for rows whose vector is complete and non-zero; u is unit length, in double."""
+    from pyspark.ml.feature import Normalizer
+    from pyspark.ml.functions import array_to_vector, vector_to_array
+    usable = F.forall(vec_col, lambda x: x.isNotNull()) & F.exists(vec_col, lambda x: x != 0)
+    rows = df.where(usable).select(id_col, array_to_vector(F.col(vec_col).cast("array<double>")).alias("_v"))
+    # an array expression would work out the length again for every element
+    return Normalizer(p=2.0, inputCol="_v", outputCol="_u").transform(rows).select(id_col, vector_to_array("_u").alias("u"))
 
 
 def assign(units: DataFrame, centers: np.ndarray) -> DataFrame:
