@@ -1,4 +1,4 @@
-"""Text helpers: Unicode-aware trimming and character n-grams."""
+"""Unicode-aware trimming."""
 
 from __future__ import annotations
 
@@ -12,17 +12,3 @@ _WS = r"[\s\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{
 def trim_unicode(c: Column) -> Column:
     """Strip leading and trailing Unicode white space (not just ASCII spaces)."""
     return F.regexp_replace(c, rf"^{_WS}+|{_WS}+$", "")
-
-
-def trim_leading_unicode(c: Column) -> Column:
-    return F.regexp_replace(c, rf"^{_WS}+", "")
-
-
-def char_grams(c: Column, n: int) -> Column:
-    """Distinct character n-grams of the text (empty when the text is shorter than n)."""
-    return F.array_distinct(
-        F.transform(
-            F.sequence(F.lit(1), F.greatest(F.length(c) - n + 1, F.lit(0))),
-            lambda i: F.substring(c, i, n),
-        )
-    ).alias("grams")
