@@ -2,8 +2,10 @@
 
 Every document is the set of its word shingles. A tree branches the documents by minwise
 tokens of their sets, so that similar sets tend to follow the same path; the members of a
-small node are compared with one another. Independent trees are repeated until a pair at
-the threshold shares a node with the probability asked for.
+small node are compared with one another. A large node branches on several tokens at once,
+so that a similar pair stays together in one of its branches or another at any depth.
+Independent trees are repeated until a pair at the threshold shares a node with the
+probability asked for.
 
 Sketches of the sets decide which documents may belong together. Only those are then
 compared on their full shingle sets, and only such links count.
@@ -63,17 +65,18 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8, re
     shingles and stays alone. A row with a null id belongs to its component but never names
     it. Rows that repeat an id are compared each for itself. Other columns are ignored.
 
-    `recall` is the chance that a pair right at the threshold meets in some tree. Nodes
-    over `node_rows` rows branch further; what does not branch (very many near copies) is
-    compared block by block, as are groups of over `group_shingles` shingles.
+    `recall` is the chance that a pair right at the threshold meets in some tree, at any size
+    of the corpus. Nodes over `node_rows` rows branch further while that saves comparisons;
+    others (very many near copies, or texts that share most of their words) are compared
+    block by block, as are groups of over `group_shingles` shingles.
     """
     rows = stored(_sets(docs, words), "shingle-sets")
     sets = rows.where("n_shingles > 0").groupBy("set_a", "set_b").agg(
         F.min("row").alias("node"), F.min("doc_id").alias("first_id"), F.min("n_shingles").alias("n"),
         F.min(F.struct("row", "sketch"))["sketch"].alias("sketch"))
     sets = stored(sets, "distinct-sets")
-    trees = math.ceil(math.log(1 - recall) / math.log(1 - similarity**depth))
-    maybe = components(_sketch_links(sets, similarity, trees, depth, node_rows))
+    fan = math.ceil(2 / similarity)
+    maybe = components(_sketch_links(sets, similarity, _trees(similarity, recall, depth, fan), depth, fan, node_rows))
     links = _set_links(docs, rows, sets, maybe, words, similarity, group_shingles)
     roots = components(links)
     owned = sets.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
@@ -105,16 +108,31 @@ def _sets(docs: DataFrame, words: int) -> DataFrame:
     return numbered.mapInArrow(read, f"row long, doc_id {kind}, n_shingles long, set_a long, set_b long, sketch binary")
 
 
-def _paths(trees: int, levels: int) -> np.ndarray:
-    """For each tree, the sketch position that each level branches on."""
-    choose = np.random.default_rng(7)
-    return np.stack([np.concatenate([choose.permutation(SKETCH) for _ in range(-(-levels // SKETCH))])[:levels] for _ in range(trees)])
-
+def _trees(similarity: float, recall: float, depth: int, fan: int) -> int:
+    """How many trees it takes for a pair at `similarity` to meet with the chance `recall`, however deep they go.
 
-def _sketch_links(sets: DataFrame, similarity: float, trees: int, depth: int, node_rows: int) -> DataFrame:
+    Sketches of such a pair agree in a varying number of positions. For each number, a tree
+    keeps the pair together over the first `depth` levels, and then in one of `fan` branches
+    or another at every further level.
+    """
+    same = np.arange(SKETCH + 1)
+    chance = np.array([math.comb(SKETCH, n) * similarity**n * (1 - similarity) ** (SKETCH - n) for n in same.tolist()])
+    agree, parted = same / SKETCH, np.zeros(SKETCH + 1)
+    for _ in range(1000):
+        parted = (1 - agree + agree * parted) ** fan
+    apart = 1 - np.array([math.comb(n, depth) for n in same.tolist()]) / math.comb(SKETCH, depth) * (1 - parted)
+    if chance[apart == 1].sum() > 1 - recall:
+        raise ValueError(f"sketches of {SKETCH} tokens cannot find pairs at similarity {similarity} with recall {recall}")
+    trees = 1
+    while (chance * apart**trees).sum() > 1 - recall:
+        trees += 1
+    return trees
+
+
+def _sketch_links(sets: DataFrame, similarity: float, trees: int, depth: int, fan: int, node_rows: int) -> DataFrame:
     """Links (a, b) between documents whose sketches are close enough to check."""
-    most = depth + 12
-    paths = _paths(trees, most)
+    choose = np.random.default_rng(7)
+    paths = np.stack([choose.permutation(SKETCH)[:depth] for _ in range(trees)])
 
     def begin(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -123,29 +141,35 @@ def _sketch_links(sets: DataFrame, similarity: float, trees: int, depth: int, no
                 keys = np.repeat(np.arange(trees, dtype=np.uint64)[None, :], len(frame), axis=0)
                 for level in range(depth):
                     keys = _branch(keys, tokens[:, paths[:, level]])
-                yield pd.DataFrame({"place": keys.view(np.int64).ravel(), "tree": np.tile(np.arange(trees), len(frame)),
-                                    "node": np.repeat(frame["node"].to_numpy(), trees)})
-
-    def deeper(level: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-        def grow(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for frame in frames:
-                if len(frame):
-                    tokens = np.frombuffer(b"".join(frame["sketch"]), np.uint16).reshape(-1, SKETCH)
-                    chosen = tokens[np.arange(len(frame)), paths[frame["tree"].to_numpy(), level]]
-                    yield frame[["tree", "node"]].assign(place=_branch(frame["place"].to_numpy().view(np.uint64), chosen).view(np.int64))[["place", "tree", "node"]]
-        return grow
-
-    shape = "place long, tree int, node long"
-    placed, small, level = stored(sets.select("node", "sketch").mapInPandas(begin, shape), "tree-nodes"), None, depth
-    while True:
-        sizes = placed.groupBy("place").agg(F.count("*").alias("size")).where("size > 1")
-        placed = stored(placed.join(sizes, "place"), "tree-nodes")
-        ready = placed if level == most else placed.where(F.col("size") <= node_rows)
-        small = ready if small is None else small.unionByName(ready)
-        if level == most or placed.where(F.col("size") > node_rows).isEmpty():
-            break
-        large = placed.where(F.col("size") > node_rows).drop("size").join(sets.select("node", "sketch"), "node")
-        placed, level = large.mapInPandas(deeper(level), shape), level + 1
+                yield pd.DataFrame({"place": keys.view(np.int64).ravel(), "node": np.repeat(frame["node"].to_numpy(), trees)})
+
+    def deeper(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            if len(frame):
+                tokens = np.frombuffer(b"".join(frame["sketch"]), np.uint16).reshape(-1, SKETCH)
+                above = frame["place"].to_numpy().view(np.uint64)
+                # Every place has sketch positions of its own to branch on; an odd step keeps them apart.
+                first, step = (above >> np.uint64(57)).astype(int), (above >> np.uint64(50)).astype(int) % SKETCH | 1
+                for branch in range(fan):
+                    chosen = tokens[np.arange(len(frame)), (first + branch * step) % SKETCH]
+                    places = _branch(above ^ np.uint64(branch << 16), chosen)
+                    yield pd.DataFrame({"above": frame["place"], "place": places.view(np.int64), "node": frame["node"]})
+
+    placed = stored(sets.select("node", "sketch").mapInPandas(begin, "place long, node long"), "tree-nodes")
+    sizes = placed.groupBy("place").agg(F.count("*").alias("size")).where("size > 1")
+    placed = stored(placed.join(sizes, "place").select("place", "node", "size"), "tree-nodes")
+    ready = placed.where(F.col("size") <= node_rows)
+    while not (large := placed.where(F.col("size") > node_rows)).isEmpty():
+        below = large.select("place", "node").join(sets.select("node", "sketch"), "node")
+        below = stored(below.mapInPandas(deeper, "above long, place long, node long"), "tree-nodes")
+        sizes = stored(below.groupBy("above", "place").agg(F.count("*").alias("size")), "node-sizes")
+        # Branches are worth it if they halve the pairs to compare, so this ends. One row for each large node.
+        pairs = sizes.groupBy("above").agg(F.sum(F.col("size").cast("double") ** 2).alias("after"), (F.sum("size") / fan).alias("rows"))
+        branched = F.broadcast(stored(pairs.where(2 * F.col("after") <= F.col("rows") ** 2).select("above"), "branched"))
+        whole = large.join(branched, F.col("place") == F.col("above"), "left_anti")
+        placed = below.join(branched, "above", "left_semi").join(sizes.where("size > 1").drop("above"), "place")
+        placed = stored(placed.select("place", "node", "size"), "tree-nodes")
+        ready = ready.unionByName(whole).unionByName(placed.where(F.col("size") <= node_rows))
 
     # Five standard deviations below the threshold: a pair at the threshold passes but for one in two million.
     enough = math.floor(SKETCH * similarity - 5 * math.sqrt(SKETCH * similarity * (1 - similarity)))
@@ -156,7 +180,7 @@ def _sketch_links(sets: DataFrame, similarity: float, trees: int, depth: int, no
             return lambda one, rest: (tokens[rest] == tokens[one]).sum(axis=1) >= enough
         yield from _links(frames, close)
 
-    members = _blocks(small.select("place", "node", "size"), F.ceil(F.col("size") / node_rows))
+    members = _blocks(ready, F.ceil(F.col("size") / node_rows))
     members = members.join(sets.select("node", "sketch"), "node").select("place", "block_a", "block_b", "node", "sketch")
     return _grouped(members).mapInPandas(compare, "a long, b long").distinct()
 

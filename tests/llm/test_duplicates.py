@@ -50,6 +50,17 @@ def test_near_duplicates_equal_brute_force(spark):
         assert all(r.n_shingles == len(sets[i]) and r.kept == (root[i] == i) for i, r in found.items())
 
 
+def test_near_duplicates_meet_in_large_nodes(spark):
+    # Made-up texts: all share 60 of their 200 words, and each has one partner at a similarity of 178 / 222.
+    shared, rows = [f"all{i}" for i in range(60)], []
+    for pair in range(300):
+        own = [f"p{pair}x{i}" for i in range(118)]
+        rows += [(2 * pair + side, " ".join(shared + own + [f"p{pair}s{side}x{i}" for i in range(22)]), "") for side in (0, 1)]
+    docs = spark.createDataFrame(rows, SHAPE)
+    found = near_duplicates(docs, words=1, depth=1, node_rows=2).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i - i % 2 for i in range(600)}
+
+
 def test_near_duplicates_odd_rows(spark):
     same = "a b c d e f g"
     docs = spark.createDataFrame([(None, same, ""), (4, same, ""), (4, same, ""), (9, same, ""), (7, None, "")], SHAPE)
