@@ -75,13 +75,13 @@ def assign(units: DataFrame, centers: np.ndarray) -> DataFrame:
     return base.mapInPandas(score, schema=schema)
 
 
-def _cell_sums(assigned: DataFrame, dim: int) -> dict[int, np.ndarray]:
-    """Sum of member vectors per cell (one row per cell, collected)."""
+def _cell_sums(assigned: DataFrame) -> tuple[dict[int, np.ndarray], float]:
+    """Sum of member vectors per cell (one row per cell, collected), and the sum of all `sim`."""
     from pyspark.ml.functions import array_to_vector
     from pyspark.ml.stat import Summarizer
     rows = assigned.groupBy("cell").agg(Summarizer.sum(array_to_vector("u")).alias("s"),
-                                        F.count(F.lit(1)).alias("n")).collect()
-    return {r["cell"]: np.asarray(r["s"].toArray()) for r in rows}
+                                        F.sum("sim").alias("near")).collect()
+    return {r["cell"]: np.asarray(r["s"].toArray()) for r in rows}, math.fsum(r["near"] for r in rows)
 
 
 def _normalise(v: np.ndarray) -> np.ndarray:
@@ -105,7 +105,7 @@ def _sample_kmeans(x: np.ndarray, c: int, iters: int = 50) -> np.ndarray:
     return centers
 
 
-def cosine_cells(units: DataFrame, n_cells: int | None = None, max_iter: int = 100, seed: int = 7,
+def cosine_cells(units: DataFrame, n_cells: int | None = None, seed: int = 7,
                  sample_rows: int = 20_000):
     """Spherical k-means to a fixed point. Returns (assigned DataFrame, centers array).
 
@@ -113,8 +113,11 @@ def cosine_cells(units: DataFrame, n_cells: int | None = None, max_iter: int = 1
     `sample_rows` vectors); Lloyd steps over all vectors then run to the fixed
     point — assign each vector to its nearest centroid, move each centroid to
     the normalised sum of its members — until the centroids stop moving. An
-    empty cell is re-seeded with the vector farthest from its own centroid.
-    Each step is one Spark job; only the c centroids come back.
+    empty cell is re-seeded with the vector farthest from its own centroid, and
+    stays empty only if every vector equals its centroid. Each step is one Spark
+    job; only the c centroids come back. Steps bring the vectors closer to their
+    centroids, so they end; a layout that stops getting closer and still moves
+    is an error.
     """
     units = units.cache()
     n = units.count()
@@ -128,21 +131,23 @@ def cosine_cells(units: DataFrame, n_cells: int | None = None, max_iter: int = 1
         sample = units.orderBy(F.xxhash64(F.col(units.columns[0]), F.lit(seed))).limit(c).select("u").collect()
     x = np.array([np.asarray(r["u"], dtype=float) for r in sample])
     centers = _sample_kmeans(x, c)
-    dim = centers.shape[1]
-    for _ in range(max_iter):
+    closest, idle = -math.inf, 0
+    while True:
         assigned = assign(units, centers)
-        sums = _cell_sums(assigned, dim)
+        sums, near = _cell_sums(assigned)
         empty = [i for i in range(c) if i not in sums]
         new = np.array([_normalise(sums[i]) if i in sums else centers[i] for i in range(c)])
         if empty:
-            far = assigned.orderBy(F.col("sim").asc(), F.col(units.columns[0])).limit(len(empty)).select("u").collect()
+            far = assigned.where(F.col("sim") < 1 - 1e-12).orderBy(F.col("sim").asc(), F.col(units.columns[0])) \
+                .limit(len(empty)).select("u").collect()
             for i, r in zip(empty, far):
                 new[i] = _normalise(np.asarray(r["u"]))
-        if not empty and np.allclose(new, centers, rtol=0, atol=1e-13):
-            centers = new
-            break
+        if np.allclose(new, centers, rtol=0, atol=1e-10):
+            return assigned, centers  # not `new`: a vector between two cells could change sides again
+        closest, idle = (near, 0) if near > closest else (closest, idle + 1)
+        if idle == 100:
+            raise RuntimeError(f"the {c} cells of {n} vectors do not settle")
         centers = new
-    return assign(units, centers), centers
 
 
 def cell_sizes(assigned: DataFrame, n_cells: int) -> list[int]:

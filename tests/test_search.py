@@ -78,6 +78,25 @@ def test_cells_are_a_fixed_point(spark):
     assert np.all(own >= sims.max(axis=1) - 1e-6)
 
 
+def test_cells_settle_however_many_steps_it_takes(spark):
+    # vectors crowded at one end of an arc: the cells spread out slowly
+    angle = np.linspace(0, 1, 900) ** 3 * 3
+    rows = [(f"v{i:03d}", [float(np.cos(a)), float(np.sin(a))]) for i, a in enumerate(angle)]
+    units = spark.createDataFrame(rows, "entry_id string, u array<double>").coalesce(1)
+    assigned, cents = vectors.cosine_cells(units)
+    u, cell = map(np.array, zip(*[(r["u"], r["cell"]) for r in assigned.collect()]))
+    means = np.array([u[cell == c].sum(axis=0) for c in range(len(cents))])
+    means /= np.linalg.norm(means, axis=1, keepdims=True)
+    sims = u @ means.T
+    assert np.all(sims[np.arange(len(u)), cell] >= sims.max(axis=1) - 1e-12)
+
+
+def test_equal_vectors_leave_cells_empty(spark):
+    units = spark.createDataFrame([(f"v{i}", [0.6, 0.8]) for i in range(9)], "entry_id string, u array<double>")
+    assigned, _ = vectors.cosine_cells(units)
+    assert assigned.select("cell").distinct().count() == 1
+
+
 def test_probe_count_reaches_the_recall_target(spark):
     rng = np.random.default_rng(11)
     centers = rng.normal(size=(8, 12))
