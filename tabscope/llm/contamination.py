@@ -3,7 +3,8 @@
 Everything here is DataFrame work. The index holds the positions of chosen terms of the
 training texts, each with the words around it. A benchmark passage is looked up by its
 rarest term: its posting list gives the places where the passage would have to start, and
-the passage's other terms are matched at their own distances from there.
+the passage's other terms are matched at their own distances from there. Where some words
+may be missing, a passage is looked up by as many more of its rarest terms.
 """
 
 from __future__ import annotations
@@ -68,19 +69,42 @@ def phrase_matches(index: DataFrame, runs: DataFrame) -> DataFrame:
         "doc_id", "item_id", start.alias("start"), F.size("words").alias("length"))
 
 
+def with_rare(runs: DataFrame, counts: DataFrame, share: float) -> DataFrame:
+    """Each passage with so many of its rarest distinct terms that one is left wherever `share` of them are.
+
+    One row for each such term that some document has.
+    """
+    placed = runs.select("item_id", "words", F.explode(F.array_distinct("words")).alias("term"))
+    ranked = placed.join(counts, "term", "left").groupBy("item_id", "words").agg(
+        F.array_sort(F.collect_list(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "term"))).alias("terms"))
+    missing = F.size("terms") - F.ceil(share * F.size("terms"))
+    chosen = ranked.select("item_id", "words", F.explode(F.slice("terms", F.lit(1), (missing + 1).cast("int"))).alias("rare"))
+    return chosen.select("item_id", "words", "rare.n", "rare.term").where("n > 0")
+
+
 def near_matches(index: DataFrame, runs: DataFrame, share: float = 0.8) -> DataFrame:
-    """doc_id, item_id and position of every rarest term that has at least `share` of its passage's
-    distinct words around it, in any order."""
+    """doc_id, item_id and position of every looked-up term that has at least `share` of its passage's
+    distinct words around it, in any order. `near_index` looks up enough terms to find every such place."""
     common = F.size(F.array_intersect("around", "words"))
     return index.join(runs, "term").where(common >= share * F.size(F.array_distinct("words"))).select(
         "doc_id", "item_id", "position").distinct()
 
 
-def benchmark_index(docs: DataFrame, items: DataFrame, length: int = 13) -> tuple[DataFrame, DataFrame]:
-    """The stored postings that `items` need, and their passages with the rarest terms."""
+def counted_passages(docs: DataFrame, items: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
+    """The stored passages of `items`, and how often `docs` have their terms."""
     runs = stored(passages(items, length), "passages")
-    counts = stored(term_counts(docs, runs.select(F.explode("words").alias("term")).distinct()), "term-counts")
-    runs = stored(with_rarest(runs, counts), "passages")
+    return runs, stored(term_counts(docs, runs.select(F.explode("words").alias("term")).distinct()), "term-counts")
+
+
+def near_index(docs: DataFrame, items: DataFrame, length: int = 13, share: float = 0.8) -> tuple[DataFrame, DataFrame]:
+    """The stored postings and passages with which `near_matches` finds all places that have `share` of a passage's words."""
+    runs = stored(with_rare(*counted_passages(docs, items, length), share), "passages")
+    return stored(postings(docs, runs.select("term").distinct(), length - 1), "postings"), runs
+
+
+def benchmark_index(docs: DataFrame, items: DataFrame, length: int = 13) -> tuple[DataFrame, DataFrame]:
+    """The stored postings that exact matches of `items` need, and their passages with the rarest terms."""
+    runs = stored(with_rarest(*counted_passages(docs, items, length)), "passages")
     return stored(postings(docs, runs.select("term").distinct(), length - 1), "postings"), runs
 
 

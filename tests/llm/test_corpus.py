@@ -36,6 +36,16 @@ def test_near_matches_in_any_order(spark):
     assert contamination.phrase_matches(index, runs).count() == 0
 
 
+def test_near_matches_with_changed_words(spark):
+    words = [f"term{i}" for i in range(13)]
+    items = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(["unseen", *words[1:]]))], "item_id long, text string")
+    # Of the 13 words, 11 are enough. term0 is the rarest: only the last text has it.
+    texts = [["other", *words[1:]], ["other", "other", *words[2:]], ["a", "b", "c", *words[3:]], ["term0"]]
+    docs = spark.createDataFrame([(i, " ".join(t), "", 0) for i, t in enumerate(texts)], DOCS)
+    found = contamination.near_matches(*contamination.near_index(docs, items))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(0, 1), (0, 2), (1, 1), (1, 2)}
+
+
 def test_languages_on_held_out_texts(spark):
     rng = random.Random(3)
     syllables = {"aa": ["ka", "to", "mi", "ru"], "bb": ["sch", "ung", "eit", "ver"]}
