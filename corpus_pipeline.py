@@ -7,6 +7,7 @@ writes each stage's result as Parquet and reads it again for the next.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tabscope.llm import contamination, jobs, language_id, mixing, near_duplicates, sharding
 from tabscope.llm.common import stored
@@ -16,9 +17,10 @@ from tabscope.session import table_path
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without a letter, and those whose language stays unclear; set lang where it is missing."""
     languages, weights = language_id.learn(docs)
-    found = language_id.identify(docs, languages, weights)
-    unclear = found.where(f"lang_pred = '{language_id.UNKNOWN}' or score < 0.5").select("doc_id")
-    return docs.join(unclear, "doc_id", "left_anti").select(docs.columns)
+    # The whole row takes the place of the id, so every row is judged for itself.
+    found = language_id.identify(docs.select(F.struct(*docs.columns).alias("doc_id"), "text"), languages, weights)
+    clear = found.where(f"lang_pred != '{language_id.UNKNOWN}' and score >= 0.5").select("doc_id.*", "lang_pred")
+    return clear.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

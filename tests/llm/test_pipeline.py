@@ -20,3 +20,13 @@ def test_pipeline_drops_what_its_stages_reject(spark):
     kept = {r.doc_id for r in out.collect()}
     assert out.columns == [*docs.columns, "shard", "slot"]
     assert kept < set(range(30)) and 23 <= len(kept) <= 27
+
+
+def test_language_stage_labels_documents_without_a_language(spark):
+    # Made-up languages of one word each.
+    rows = [(i, "kato miru " * 9, "aa") for i in range(5)] + [(i, "schung eitver " * 9, "bb") for i in range(5, 10)]
+    rows += [(10, "kato miru kato", None), (11, "eitver schung", None), (12, "12 + 3", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = corpus_pipeline.known_language(spark, docs, "")
+    assert found.columns == docs.columns
+    assert {r.doc_id: r.lang for r in found.collect()} == {i: "aa" if i < 5 or i == 10 else "bb" for i in range(12)}
