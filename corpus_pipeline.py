@@ -14,6 +14,12 @@ from tabscope.llm.common import stored
 from tabscope.session import table_path
 
 
+def with_keys(docs: DataFrame) -> DataFrame:
+    """`docs` stored with a `row_key` of its own for each row, as ids may be missing or repeat. Keys are in the order of the ids."""
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.monotonically_increasing_id().alias("row"))
+    return stored(docs.withColumn("row_key", key), "keyed-documents")
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without a letter, and those whose language stays unclear; set lang where it is missing."""
     languages, weights = language_id.learn(docs)
@@ -25,14 +31,16 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    found = near_duplicates.near_duplicates(docs)
-    return docs.join(found.where("not kept and doc_id is not null").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    keyed = with_keys(docs)
+    found = near_duplicates.near_duplicates(keyed.select(F.col("row_key").alias("doc_id"), "text"))
+    return keyed.join(found.where("not kept").select(F.col("doc_id").alias("row_key")), "row_key", "left_anti").select(docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents of which a twentieth or more is benchmark text."""
-    found = contamination.contamination(docs, spark.read.parquet(table_path(sf_dir, "benchmark")))
-    return docs.join(found.where("contaminated").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    keyed = with_keys(docs)
+    found = contamination.contamination(keyed.select(F.col("row_key").alias("doc_id"), "text"), spark.read.parquet(table_path(sf_dir, "benchmark")))
+    return keyed.join(found.where("contaminated").select(F.col("doc_id").alias("row_key")), "row_key", "left_anti").select(docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

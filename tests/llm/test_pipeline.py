@@ -30,3 +30,14 @@ def test_language_stage_labels_documents_without_a_language(spark):
     found = corpus_pipeline.known_language(spark, docs, "")
     assert found.columns == docs.columns
     assert {r.doc_id: r.lang for r in found.collect()} == {i: "aa" if i < 5 or i == 10 else "bb" for i in range(12)}
+
+
+def test_stages_judge_rows_without_ids_or_with_repeated_ones(spark):
+    passage, other, third = (" ".join(f"{word}{i}" for i in range(30)) for word in ("term", "word", "part"))
+    folder = tempfile.mkdtemp()
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    frame = lambda rows: spark.createDataFrame(rows, "doc_id long, text string")
+    found = lambda stage, rows: sorted(((r.doc_id, r.text) for r in stage(spark, frame(rows), folder).collect()), key=str)
+    assert found(corpus_pipeline.without_benchmark, [(None, passage), (None, other), (1, passage), (1, third)]) == [(1, third), (None, other)]
+    assert found(corpus_pipeline.one_of_each_group, [(None, other), (2, other), (2, other), (2, third), (1, passage), (None, passage)]) == [
+        (1, passage), (2, third), (2, other)]
