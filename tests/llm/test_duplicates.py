@@ -51,14 +51,14 @@ def test_near_duplicates_equal_brute_force(spark):
 
 
 def test_near_duplicates_meet_in_large_nodes(spark):
-    # Made-up texts: all share 60 of their 200 words, and each has one partner at a similarity of 178 / 222.
-    shared, rows = [f"all{i}" for i in range(60)], []
-    for pair in range(300):
-        own = [f"p{pair}x{i}" for i in range(118)]
-        rows += [(2 * pair + side, " ".join(shared + own + [f"p{pair}s{side}x{i}" for i in range(22)]), "") for side in (0, 1)]
-    docs = spark.createDataFrame(rows, SHAPE)
-    found = near_duplicates(docs, words=1, depth=1, node_rows=2).collect()
-    assert {r.doc_id: r.component_id for r in found} == {i: i - i % 2 for i in range(600)}
+    # Made-up texts: all share many of their 200 words, and each has one partner at a similarity of 178 / 222.
+    for shared in (150, 60):
+        rows = []
+        for pair in range(300):
+            both = [f"all{i}" for i in range(shared)] + [f"p{pair}x{i}" for i in range(178 - shared)]
+            rows += [(2 * pair + side, " ".join(both + [f"p{pair}s{side}x{i}" for i in range(22)]), "") for side in (0, 1)]
+        found = near_duplicates(spark.createDataFrame(rows, SHAPE), words=1, depth=1, node_rows=2 if shared == 60 else 50).collect()
+        assert {r.doc_id: r.component_id for r in found} == {i: i - i % 2 for i in range(600)}
 
 
 def test_near_duplicates_odd_rows(spark):
