@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import new_job_dir, table_path
-from . import contamination, exact_duplicates, language_id, mixing, near_duplicates, sharding, text_model, token_counts, token_files
+from . import contamination, exact_duplicates, language_id, merkle_manifest, mixing, near_duplicates, sharding, text_model, token_counts, token_files
+from .common import lower_ascii
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -93,3 +94,14 @@ def document_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     token_files.write_tokens(_table(spark, tables_dir, "documents"), path, folder)
     return token_files.read_tokens(spark, folder, with_ids=False)
+
+
+def document_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A proof for every document against the root of all, where a third of the texts has been put in lower case since."""
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars", "text")]
+    changed = F.crc32(F.col("doc_id").cast("string")) % 3 == 0
+    now = F.when(changed, merkle_manifest.row_digest(*fields[:-1], lower_ascii(F.col("text")))).otherwise(F.col("leaf"))
+    docs = _table(spark, tables_dir, "documents").withColumn("leaf", merkle_manifest.row_digest(*fields))
+    made = merkle_manifest.manifest(docs.select("doc_id", "lang", "leaf", now.alias("now")), "lang", "doc_id", "leaf")
+    return merkle_manifest.proofs(made, made.leaves, "now").select(
+        "doc_id", F.col("digest").alias("leaf"), "subroot", "root", "proof_sha256", "folded_root", "verified")
