@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import new_job_dir, table_path
-from . import contamination, exact_duplicates, language_id, merkle_manifest, mixing, near_duplicates, sharding, text_model, token_counts, token_files
+from . import contamination, exact_duplicates, language_id, merkle_manifest, mixing, near_duplicates, sharding, shingle_join, text_model, token_counts, token_files
 from .common import lower_ascii
 
 
@@ -105,3 +105,8 @@ def document_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     made = merkle_manifest.manifest(docs.select("doc_id", "lang", "leaf", now.alias("now")), "lang", "doc_id", "leaf")
     return merkle_manifest.proofs(made, made.leaves, "now").select(
         "doc_id", F.col("digest").alias("leaf"), "subroot", "root", "proof_sha256", "folded_root", "verified")
+
+
+def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents linked by 85% of their four-word shingles, no link left out."""
+    return shingle_join.shingle_join(_table(spark, tables_dir, "documents"), words=4, similarity=0.85)

@@ -109,7 +109,8 @@ def manifest(rows: DataFrame, tree: str, order: str, digest: str, block_levels:
     4,096 leaves and 150 KB.
     """
     others = [F.col(f"`{c}`") for c in rows.columns if c not in (tree, digest, "tree", "place", "digest")]
-    named = rows.select(F.col(tree).alias("tree"), F.col(digest).alias("digest"), *others)
+    # Sorting reads its input twice, so the digests are fixed before.
+    named = stored(rows.select(F.col(tree).alias("tree"), F.col(digest).alias("digest"), *others), "row-digests")
     key = F.col("tree").asc_nulls_first()
     leaves = _placed(named.orderBy(key, F.col(f"`{order}`").asc_nulls_first(), "digest"), ["tree"])
     blocks, roots = _layers(leaves, block_levels)

@@ -3,8 +3,11 @@
 import hashlib
 import random
 
+import numpy as np
+
 from tabscope.llm.exact_duplicates import exact_duplicates
 from tabscope.llm.near_duplicates import near_duplicates
+from tabscope.llm.shingle_join import band_start, partition_groups, shared_places, shingle_join, signatures
 
 SHAPE = "doc_id long, text string, component_id string"
 
@@ -27,14 +30,14 @@ def _shingles(text, size):
     return {tuple(words[i:i + size]) for i in range(max(1, len(words) - size + 1))} if words else set()
 
 
-def _components(texts, size):
+def _components(texts, size, percent=80):
     sets, root = {i: _shingles(t, size) for i, t in texts.items()}, {i: i for i in texts}
     changed = True
     while changed:
         changed = False
         for i in texts:
             for j in texts:
-                if sets[i] and sets[j] and 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j]) and root[i] > root[j]:
+                if sets[i] and sets[j] and 100 * len(sets[i] & sets[j]) >= percent * len(sets[i] | sets[j]) and root[i] > root[j]:
                     root[i], changed = root[j], True
     return sets, root
 
@@ -91,3 +94,44 @@ def test_exact_duplicates_without_ids(spark):
     found = sorted((str(r.doc_id), str(r.keep_id), r.group_size, r.kept) for r in exact_duplicates(docs).collect())
     assert found == [("3", "3", 2, True), ("None", "3", 2, False), ("None", "None", 2, True), ("None", "None", 2, True)]
     assert exact_duplicates(docs.limit(0)).count() == 0
+
+
+def test_similar_sets_share_a_signature():
+    rng = np.random.default_rng(4)
+    fresh = lambda n: rng.integers(0, 2**64, n, dtype=np.uint64)
+    for percent in (80, 85):
+        for size in [6, 7, 8, 12, 19, 45, 130, 400] * 60:
+            lost, new = rng.integers(0, size // 5 + 1, 2)
+            if 100 * (size - lost) < percent * (size + new) or not lost + new:
+                continue
+            one = fresh(size)
+            two = np.concatenate([one[lost:], fresh(new)])
+            assert len(np.intersect1d(signatures(np.unique(one), percent), signatures(np.unique(two), percent)))
+    assert all(partition_groups(band, 85) for band in range(40)) and band_start(40, 85) > 1_000_000
+
+
+def test_shared_places_with_little_memory():
+    rng = np.random.default_rng(5)
+    chunks = [(rng.integers(0, 300, 40).astype(np.uint64), rng.integers(0, 9, 40)) for _ in range(20)]
+    pairs = {(p, n) for places, nodes in chunks for p, n in zip(places.tolist(), nodes.tolist())}
+    expected = {(p, n) for p, n in pairs if any((p, m) in pairs for m in range(9) if m != n)}
+    for held in (1, 100, 10**6):
+        assert {row for p, n in shared_places(chunks, held) for row in zip(p.tolist(), n.tolist())} == expected
+
+
+def test_shingle_join_equals_brute_force(spark):
+    texts = _texts()
+    docs = spark.createDataFrame([(i, t, "x") for i, t in texts.items()], SHAPE)
+    for words, limit in ((4, 4_000_000), (1, 300)):
+        sets, root = _components(texts, words, 85)
+        found = {r.doc_id: r for r in shingle_join(docs, words, 0.85, limit).collect()}
+        assert {i: r.component_id for i, r in found.items()} == root
+        assert all(r.n_shingles == len(sets[i]) for i, r in found.items())
+
+
+def test_shingle_join_odd_rows(spark):
+    same = "a b c d e f g"
+    docs = spark.createDataFrame([(None, same, ""), (4, same, ""), (4, same + " h", ""), (7, None, ""), (8, "  ", "")], SHAPE)
+    found = sorted(((str(r.doc_id), r.n_shingles, r.component_id) for r in shingle_join(docs, 1).collect()))
+    assert found == [("4", 7, 4), ("4", 8, 4), ("7", 0, 7), ("8", 0, 8), ("None", 7, 4)]
+    assert shingle_join(docs.limit(0)).count() == 0
