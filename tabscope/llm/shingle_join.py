@@ -212,7 +212,7 @@ def _signature_groups(docs: DataFrame, words: int, percent: int, buckets: int) -
                 yield pd.DataFrame({"place": places.view(np.int64), "node": nodes})
 
     packed = docs.select("text").mapInArrow(sign, "bucket long, places binary, nodes binary")
-    return packed.repartition("bucket").sortWithinPartitions("bucket").mapInPandas(meet, "place long, node long").distinct()
+    return packed.repartition(buckets, "bucket").sortWithinPartitions("bucket").mapInPandas(meet, "place long, node long").distinct()
 
 
 def _close_sets(docs: DataFrame, rows: DataFrame, words: int, percent: int, group_shingles: int) -> DataFrame:
