@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.columns import col, is_string
+from ..functions.columns import clean, col, is_string
 from ..functions.text import trim_unicode
 
 
@@ -30,12 +30,12 @@ def spellings(df: DataFrame) -> DataFrame:
 def conflicts(df: DataFrame, key: str, order_by: str, changed_at: str) -> DataFrame:
     """(`key`, column, n_rows, n_values, latest_row) for every column in which rows of one key disagree.
 
-    Null is a value of its own and NaN equals NaN. latest_row is the `order_by` of the row
+    Null is a value of its own, and NaN is null. latest_row is the `order_by` of the row
     changed last, ties going to the larger one.
     """
     latest = df.groupBy(key).agg(F.count("*").alias("n_rows"), F.max(F.struct(changed_at, order_by))[order_by].alias("latest_row"))
-    names = [n for n in df.columns if n not in (key, order_by, changed_at)]
-    pairs = F.array(*[F.struct(F.lit(n).alias("column"), col(n).cast("string").alias("value")) for n in names])
+    fields = [f for f in df.schema.fields if f.name not in (key, order_by, changed_at)]
+    pairs = F.array(*[F.struct(F.lit(f.name).alias("column"), clean(f.name, f.dataType).cast("string").alias("value")) for f in fields])
     values = df.select(key, F.inline(pairs)).groupBy(key, "column").agg(
         (F.count_distinct("value") + F.max(F.col("value").isNull().cast("long"))).alias("n_values"))
     return values.where("n_values > 1").join(latest, key).select(key, "column", "n_rows", "n_values", "latest_row")

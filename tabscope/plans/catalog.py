@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.columns import analysed_fields, as_double, is_numeric, type_name
+from ..functions.columns import analysed_fields, as_double, is_numeric
 from ..operators import catalog as cat
 from ..operators import embed, profile, semantic, textsearch, vectors
 from ..operators import upload_profile as up
@@ -92,13 +92,9 @@ def describe_table(df: DataFrame, name: str, exclude=()) -> DataFrame:
             for f in num]).alias("a")).select(F.inline("a"))
     else:
         nstats = df.sparkSession.createDataFrame([], "column string, vmin double, vmax double, vmean double")
-    kinds = {f.name: ("fractional" if type_name(f.dataType) in ("double", "float") or
-                      type_name(f.dataType).startswith("decimal") else "integral") for f in num}
-    kind = F.create_map(*[x for k, v in kinds.items() for x in (F.lit(k), F.lit(v))]) if kinds else F.lit(None)
     parts = stats.join(roles.select("column", "role"), "column").join(nstats, "column", "left").select(
         "position", "n_rows",
-        cat.column_part(F.col("column"), F.col("role"), (kind[F.col("column")] if kinds else F.lit("integral")),
-                        F.col("vmin"), F.col("vmax"), F.col("vmean"), F.col("distinct_count")).alias("text"))
+        cat.column_part(F.col("column"), F.col("role"), F.col("vmin"), F.col("vmax"), F.col("vmean"), F.col("distinct_count")).alias("text"))
     desc = parts.agg(F.collect_list(F.struct("position", "text")).alias("p"), F.max("n_rows").alias("n"))
     return desc.select(F.lit(name).alias("name"),
                        cat.describe(F.lit(name), F.coalesce("n", F.lit(0)), F.col("p")).alias("description"))
@@ -296,7 +292,7 @@ def upload_entries(uploads: DataFrame, created_at=None) -> tuple[DataFrame, Data
     col_info = prof.groupBy("file_id").agg(F.array_sort(F.collect_list(F.struct(
         "position", F.col("header").alias("name"), F.col("type").alias("dtype"), F.col("role").alias("col_type"),
         F.col("nunique"), F.col("null_pct"), F.col("sample"),
-        cat.column_part(F.col("header"), F.col("role"), F.col("kind"), F.col("vmin"), F.col("vmax"), F.col("vmean"),
+        cat.column_part(F.col("header"), F.col("role"), F.col("vmin"), F.col("vmax"), F.col("vmean"),
                         F.col("nunique")).alias("part"),
         F.struct(F.col("vmin").alias("min"), F.col("vmax").alias("max"), F.col("vmean").alias("mean"),
                  F.col("nunique").alias("unique")).alias("stats")))).alias("cols"))

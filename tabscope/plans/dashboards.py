@@ -40,13 +40,20 @@ def dashboard_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dashboard_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Evaluate every widget and store the chart data per widget, plus each widget's status."""
-    rows = _widget_rows(spark, tables_dir)
-    data, status = dash.dashboard_data(roster(spark, tables_dir), rows, ORDER_KEY)
-    out_dir = out_dir or new_job_dir(spark, "dashboard_refresh")
-    owners = spark.createDataFrame([(r["dash_id"], r["id"]) for r in rows], "dash_id string, widget_id string") \
-        .dropDuplicates(["widget_id"])
-    stored = data.join(owners, "widget_id", "left")
+    return refresh(roster(spark, tables_dir), _widget_rows(spark, tables_dir), ORDER_KEY, out_dir or new_job_dir(spark, "dashboard_refresh"))
+
+
+def refresh(df: DataFrame, rows: list[dict], order_by: str, out_dir: str) -> DataFrame:
+    """Chart data of the widgets `rows` (dash_id, id, ...), stored by dashboard under `out_dir` with each widget's status.
+
+    Dashboards may use the same widget id.
+    """
+    spark = df.sparkSession
+    data, status = dash.dashboard_data(df, [row | {"id": str(place)} for place, row in enumerate(rows)], order_by)
+    owners = spark.createDataFrame([(str(place), r["dash_id"], r["id"]) for place, r in enumerate(rows)], "place string, dash_id string, id string")
+    named = lambda found: found.withColumnRenamed("widget_id", "place").join(owners, "place").drop("place").withColumnRenamed("id", "widget_id")
+    stored = named(data).select(*data.columns, "dash_id")
     stored.write.mode("errorifexists").partitionBy("dash_id").parquet(f"{out_dir}/chart_data")
-    spark.createDataFrame(status, "widget_id string, status string, error string") \
+    named(spark.createDataFrame(status, "widget_id string, status string, error string")) \
         .write.mode("errorifexists").parquet(f"{out_dir}/status")
     return spark.read.schema(stored.schema).parquet(f"{out_dir}/chart_data")

@@ -14,3 +14,8 @@ def test_conflicts(spark):
                                  "code string, no int, at int, pay double, note string")
     found = sorted(tuple(r) for r in consistency.conflicts(rows, "code", "no", "at").collect())
     assert found == [("a", "note", 3, 2, 3), ("a", "pay", 3, 2, 3)]
+
+
+def test_missing_numbers_agree(spark):
+    rows = spark.createDataFrame([("a", 1, 1, float("nan")), ("a", 2, 2, None)], "code string, no int, at int, pay double")
+    assert consistency.conflicts(rows, "code", "no", "at").count() == 0

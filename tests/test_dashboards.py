@@ -1,6 +1,7 @@
 import math
 
 from tabscope.operators import browse, charts, dashboards
+from tabscope.plans.dashboards import refresh
 
 
 def table(spark):
@@ -83,3 +84,14 @@ def test_heat_map_spans_only_rows_with_both_values(spark):
     got = {(int(r["x"]), int(r["series"])): r["y"] for r in data.collect()}
     assert got == {(r["bx"], r["by"]): float(r["count"]) for r in charts.density2d(df, "a", "b").collect()}
     assert set(got) == {(1, 1), (11, 20), (20, 11)}
+
+
+def test_dashboards_may_share_widget_ids(spark, tmp_path):
+    df = spark.createDataFrame([(0, "a", 1.0), (1, "b", 3.0)], "row_no bigint, dept string, pay double")
+    widget = dict(id="w", chartType="bar", x="dept", color=None, agg="sum", title="")
+    rows = [widget | {"dash_id": "one", "y": "pay"}, widget | {"dash_id": "two", "y": "row_no"}, widget | {"dash_id": "three", "y": "nothing"}]
+    found = refresh(df, rows, "row_no", str(tmp_path / "out")).collect()
+    assert sorted((r.dash_id, r.widget_id, r.x, r.y) for r in found) == [
+        ("one", "w", "a", 1.0), ("one", "w", "b", 3.0), ("two", "w", "a", 0.0), ("two", "w", "b", 1.0)]
+    status = spark.read.parquet(str(tmp_path / "out" / "status")).collect()
+    assert {(r.dash_id, r.widget_id, r.status) for r in status} == {("one", "w", "ok"), ("two", "w", "ok"), ("three", "w", "error")}
