@@ -105,19 +105,44 @@ def _sample_kmeans(x: np.ndarray, c: int, iters: int = 50) -> np.ndarray:
     return centers
 
 
+def _first_centers(units: DataFrame, n: int, c: int, seed: int, sample_rows: int) -> np.ndarray:
+    frac = min(1.0, 2.0 * sample_rows / max(n, 1))
+    sample = units.sample(fraction=frac, seed=seed).limit(sample_rows).select("u").collect()
+    if len(sample) < c:
+        sample = units.orderBy(F.xxhash64(F.col(units.columns[0]), F.lit(seed))).limit(c).select("u").collect()
+    return _sample_kmeans(np.array([np.asarray(r["u"], dtype=float) for r in sample]), c)
+
+
+def _share_equal(assigned: DataFrame, centers: np.ndarray, empty: list[int]) -> DataFrame:
+    """Each of the `empty` cells gets one vector and the centroid of a cell whose vectors are all equal."""
+    id_col, sizes = assigned.columns[0], {r["cell"]: r["n"] for r in assigned.groupBy("cell").agg(F.count(F.lit(1)).alias("n")).collect()}
+    shares: dict[int, int] = {}
+    moves = []
+    for cell in empty:
+        giver = max(sizes, key=lambda given: sizes[given] - shares.get(given, 0))
+        shares[giver] = shares.get(giver, 0) + 1
+        moves.append((giver, shares[giver], cell))
+        centers[cell] = centers[giver]
+    place = F.row_number().over(Window.partitionBy("cell").orderBy(id_col))
+    first = assigned.select(id_col, "cell", place.alias("place")).where(F.col("place") <= max(shares.values()))
+    # one row for each empty cell
+    given = first.join(F.broadcast(assigned.sparkSession.createDataFrame(moves, "cell int, place int, new int")), ["cell", "place"]).select(id_col, "new")
+    return assigned.join(F.broadcast(given), id_col, "left").withColumn("cell", F.coalesce("new", "cell")).drop("new")
+
+
 def cosine_cells(units: DataFrame, n_cells: int | None = None, seed: int = 7,
-                 sample_rows: int = 20_000):
+                 sample_rows: int = 20_000, start: np.ndarray | None = None):
     """Spherical k-means to a fixed point. Returns (assigned DataFrame, centers array).
 
     Starting centroids come from k-means on a bounded random sample (at most
     `sample_rows` vectors); Lloyd steps over all vectors then run to the fixed
     point — assign each vector to its nearest centroid, move each centroid to
     the normalised sum of its members — until the centroids stop moving. An
-    empty cell is re-seeded with the vector farthest from its own centroid, and
-    stays empty only if every vector equals its centroid. Each step is one Spark
-    job; only the c centroids come back. Steps bring the vectors closer to their
-    centroids, so they end; a layout that stops getting closer and still moves
-    is an error.
+    empty cell is re-seeded with the vector farthest from its own centroid; if every
+    vector equals its centroid, cells of equal vectors share them. Each step is one
+    Spark job; only the c centroids come back. Steps bring the vectors closer to
+    their centroids, so they end; a layout that stops getting closer and still moves
+    is an error. `start` are the centroids of an earlier layout, to go on from.
     """
     units = units.cache()
     n = units.count()
@@ -125,12 +150,10 @@ def cosine_cells(units: DataFrame, n_cells: int | None = None, seed: int = 7,
         empty = units.withColumn("cell", F.lit(None).cast("int")).withColumn("sim", F.lit(None).cast("double"))
         return empty, np.zeros((0, 0))
     c = max(1, min(n_cells or math.ceil(math.sqrt(n)), n))
-    frac = min(1.0, 2.0 * sample_rows / max(n, 1))
-    sample = units.sample(fraction=frac, seed=seed).limit(sample_rows).select("u").collect()
-    if len(sample) < c:
-        sample = units.orderBy(F.xxhash64(F.col(units.columns[0]), F.lit(seed))).limit(c).select("u").collect()
-    x = np.array([np.asarray(r["u"], dtype=float) for r in sample])
-    centers = _sample_kmeans(x, c)
+    centers = _first_centers(units, n, c, seed, sample_rows) if start is None or not len(start) else start[:c]
+    if len(centers) < c:  # the vectors that the earlier layout serves worst
+        far = assign(units, centers).orderBy("sim", units.columns[0]).limit(c - len(centers)).select("u").collect()
+        centers = np.vstack([centers, *[np.asarray(row["u"], dtype=float) for row in far]])
     closest, idle = -math.inf, 0
     while True:
         assigned = assign(units, centers)
@@ -143,7 +166,7 @@ def cosine_cells(units: DataFrame, n_cells: int | None = None, seed: int = 7,
             for i, r in zip(empty, far):
                 new[i] = _normalise(np.asarray(r["u"]))
         if np.allclose(new, centers, rtol=0, atol=1e-10):
-            return assigned, centers  # not `new`: a vector between two cells could change sides again
+            return (_share_equal(assigned, centers, empty) if empty else assigned), centers  # not `new`: a vector between two cells could change sides again
         closest, idle = (near, 0) if near > closest else (closest, idle + 1)
         if idle == 100:
             raise RuntimeError(f"the {c} cells of {n} vectors do not settle")

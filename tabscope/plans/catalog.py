@@ -251,6 +251,50 @@ def vector_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     return assigned.select("entry_id", (F.col("cell") + 1).cast("int").alias("cell"))
 
 
+def refresh_layout(units: DataFrame, root: str) -> DataFrame:
+    """entry_id, old_cell, new_cell and moved after laying out `units` (entry_id, u) anew from the layout stored at `root`.
+
+    The successor of an old cell is the new cell that holds most of its entries (on a tie, the
+    smallest number); an entry has moved if it is elsewhere. Entries that the stored layout
+    lacks have no old cell and null for moved; without any the layout stays as it is. Cells and
+    centroids are replaced together, as one new version of one table, and `root`_moves
+    gets a row with the numbers of entries, new entries and moved ones.
+    """
+    spark = units.sparkSession
+    shape = "entry_id string, cell int, centroid array<double>"
+    stored = versioned.read_current(spark, root) if versioned.current_path(spark, root) else spark.createDataFrame([], shape)
+    old = stored.where("entry_id is not null").select("entry_id", F.col("cell").alias("old_cell"))
+    if units.join(old, "entry_id", "left_anti").isEmpty():
+        new = old.select("entry_id", F.col("old_cell").alias("new_cell"))
+    else:
+        start = np.array([row["centroid"] for row in stored.where("entry_id is null").orderBy("cell").collect()])
+        assigned, centers = vectors.cosine_cells(units, start=start)
+        centroids = spark.createDataFrame([(None, i + 1, [float(x) for x in row]) for i, row in enumerate(centers)], shape)
+        cells = assigned.select("entry_id", (F.col("cell") + 1).cast("int").alias("cell"), F.lit(None).cast("array<double>").alias("centroid"))
+        new = spark.read.parquet(versioned.write_version(cells.unionByName(centroids), root)) \
+            .where("entry_id is not null").select("entry_id", F.col("cell").alias("new_cell"))
+    both = new.join(old, "entry_id", "left")
+    company = both.where("old_cell is not null").groupBy("old_cell", "new_cell").agg(F.count(F.lit(1)).alias("n"))
+    successor = company.groupBy("old_cell").agg(F.max_by("new_cell", F.struct("n", -F.col("new_cell"))).alias("successor"))
+    found = materialize(both.join(successor, "old_cell", "left").select("entry_id", "old_cell", "new_cell", (F.col("new_cell") != F.col("successor")).alias("moved")))
+    versioned.append(found.agg(F.count(F.lit(1)).alias("entries"), F.count_if(F.col("old_cell").isNull()).alias("new_entries"),
+                               F.count_if("moved").alias("moved")), f"{root}_moves")
+    return found
+
+
+def vector_layout_refresh(spark: SparkSession, tables_dir: str, since: str = "2026-01-01", root: str | None = None) -> DataFrame:
+    """Lay out the catalog's vectors after new registrations, from the layout stored at `root`.
+
+    Where none is stored, that of the entries created before `since` is made first.
+    """
+    root = root or new_job_dir(spark, "vector-layout")
+    units = vectors.unit_vectors(_catalog(spark, tables_dir), "entry_id", "embedding")
+    if versioned.current_path(spark, root) is None:
+        earlier = _catalog(spark, tables_dir).where(F.col("created_at") < F.lit(since).cast("timestamp_ntz")).select("entry_id")
+        refresh_layout(units.join(earlier, "entry_id", "left_semi"), root)
+    return refresh_layout(units, root)
+
+
 def search_batch(searches: DataFrame, catalog: DataFrame, default_k: int = 10,
                  layout_key: str | None = None) -> DataFrame:
     """Vector ranking for searches with a usable vector, text matching for the rest."""

@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tabscope.operators import textsearch, vectors
+from tabscope.plans.catalog import refresh_layout
 
 
 def test_text_search_matches_brute_force(spark):
@@ -91,10 +92,10 @@ def test_cells_settle_however_many_steps_it_takes(spark):
     assert np.all(sims[np.arange(len(u)), cell] >= sims.max(axis=1) - 1e-12)
 
 
-def test_equal_vectors_leave_cells_empty(spark):
+def test_equal_vectors_share_cells(spark):
     units = spark.createDataFrame([(f"v{i}", [0.6, 0.8]) for i in range(9)], "entry_id string, u array<double>")
-    assigned, _ = vectors.cosine_cells(units)
-    assert assigned.select("cell").distinct().count() == 1
+    assigned, centers = vectors.cosine_cells(units)
+    assert sorted(vectors.cell_sizes(assigned, 3)) == [1, 1, 7] and np.allclose(centers, [0.6, 0.8])
 
 
 def test_probe_count_reaches_the_recall_target(spark):
@@ -128,3 +129,26 @@ def test_catalog_without_usable_vectors_gives_no_vector_results(spark):
     qu = vectors.unit_vectors(qdf, "search_id", "query_vec").withColumnRenamed("u", "qu").join(
         qdf.select("search_id", "k"), "search_id")
     assert vectors.search(qu, assigned, cents, []).count() == 0
+
+
+def test_layout_goes_on_with_new_entries(spark, tmp_path):
+    rng = np.random.default_rng(12)
+    groups = rng.normal(size=(9, 8))
+    rows = [(f"e{i:03d}", [float(x) for x in groups[i % 5 if i < 60 else i % 9] + 0.3 * rng.normal(size=8)]) for i in range(130)]
+    units = vectors.unit_vectors(spark.createDataFrame(rows, "entry_id string, embedding array<float>"), "entry_id", "embedding").cache()
+    root, old = str(tmp_path / "layout"), units.where("entry_id < 'e060'")
+    assert refresh_layout(old, root).where("old_cell is null and moved is null").count() == 60
+    again = refresh_layout(old, root).collect()
+    assert all(r.old_cell == r.new_cell and r.moved is False for r in again)
+    found = {r.entry_id: r for r in refresh_layout(units, root).collect()}
+    assert {name: r.old_cell for name, r in found.items()} == {name: None for name, _ in rows} | {r.entry_id: r.new_cell for r in again}
+    cells = {}
+    for r in found.values():
+        cells.setdefault(r.old_cell, []).append(r.new_cell)
+    successor = {old: min(set(new), key=lambda cell: (-new.count(cell), cell)) for old, new in cells.items()}
+    assert all(r.moved == (None if r.old_cell is None else r.new_cell != successor[r.old_cell]) for r in found.values())
+    assert {r.new_cell for r in found.values()} == set(range(1, 13))
+    unit = {r.entry_id: np.array(r.u) for r in units.collect()}
+    centers = {cell: sum(unit[name] for name, r in found.items() if r.new_cell == cell) for cell in range(1, 13)}
+    centers = {cell: total / np.linalg.norm(total) for cell, total in centers.items()}
+    assert all(unit[name] @ centers[r.new_cell] >= max(unit[name] @ center for center in centers.values()) - 1e-6 for name, r in found.items())
