@@ -104,9 +104,10 @@ def dataset_description(spark: SparkSession, tables_dir: str) -> DataFrame:
     return describe_table(roster(spark, tables_dir), "roster.csv", EXCLUDE)
 
 
-def embed_text(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A vector for every catalog description with the built-in hashed embedder."""
-    return embed.hashed_embedding(_catalog(spark, tables_dir), "entry_id", "description")
+def embed_text(spark: SparkSession, tables_dir: str, model: semantic.Model | None = None) -> DataFrame:
+    """A vector for every catalog description, from `model` or, without one, from hashed words."""
+    rows = _catalog(spark, tables_dir)
+    return embed.model_embedding(rows, "entry_id", "description", model) if model else embed.hashed_embedding(rows, "entry_id", "description")
 
 
 def catalog_reembed(spark: SparkSession, tables_dir: str, root: str | None = None, model: semantic.Model | None = None) -> DataFrame:
@@ -323,7 +324,7 @@ def catalog_semantic_search(spark: SparkSession, tables_dir: str, model: semanti
 # ---- ingest uploads into the catalog ------------------------------------------------------
 
 
-def upload_entries(uploads: DataFrame, created_at=None) -> tuple[DataFrame, DataFrame]:
+def upload_entries(uploads: DataFrame, created_at=None, model: semantic.Model | None = None) -> tuple[DataFrame, DataFrame]:
     """Catalog entries for accepted, parseable uploads (one per fingerprint, smallest
     file_id), and the accepted uploads that could not be parsed (no header)."""
     screened, recs, heads = U.parsed_uploads(uploads)
@@ -356,21 +357,22 @@ def upload_entries(uploads: DataFrame, created_at=None) -> tuple[DataFrame, Data
     entries = entries.withColumn("entry_id", F.substring("file_hash", 1, 32)) \
         .withColumn("created_at", F.lit(created_at).cast("timestamp_ntz") if created_at is not None
                     else F.localtimestamp())
-    vecs = embed.hashed_embedding(entries, "file_id", "description")
-    entries = entries.join(vecs, "file_id", "left")
+    text = F.col("description")
+    entries = entries.withColumn("embedding", embed.model_vector(text, model) if model else embed.hashed_vector(text))
     unparsed = screened.where("accepted").join(heads.select("file_id"), "file_id", "left_anti") \
         .select("file_id", "filename")
     return entries, unparsed
 
 
-def catalog_ingest(spark: SparkSession, tables_dir: str, created_at=None, root: str | None = None) -> DataFrame:
+def catalog_ingest(spark: SparkSession, tables_dir: str, created_at=None, root: str | None = None, model: semantic.Model | None = None) -> DataFrame:
     """Profile, fingerprint and describe accepted uploads; append new fingerprints to the catalog.
 
     A rerun on the same `root` adds no entry twice. Uploads without a header are listed
-    beside the catalog, in `<root>_unparsed`.
+    beside the catalog, in `<root>_unparsed`. Pass the `model` that made the vectors of the
+    stored entries, so that new ones can be compared with them; without one they are hashed words.
     """
     root = _stored_catalog(spark, tables_dir, "catalog_ingest", root)
-    entries, unparsed = upload_entries(read_table(spark, tables_dir, "upload_files"), created_at)
+    entries, unparsed = upload_entries(read_table(spark, tables_dir, "upload_files"), created_at, model)
     versioned.write_version(unparsed, f"{root}_unparsed")
     store = versioned.read_current(spark, root)
     fresh = materialize(entries.join(store.select("file_hash").distinct(), "file_hash", "left_anti"))
