@@ -1,22 +1,37 @@
 """Literal, case-insensitive substring search of catalog text, newest entries first.
 
-Instead of testing every search against every entry, entries are indexed by
-their character n-grams (n = 1..3). A search looks up only the entries that
-contain its rarest n-gram (any entry containing the query must contain it),
-then checks the full substring on those candidates. An empty query matches
-everything, so it takes the global newest entries: one small top-k, expanded
-per empty search without a join.
+Entries are indexed by their character n-grams (n = 0..3), in blocks by age: the first
+block holds the newest entries, and every further one twice as many as the one before. A
+search looks up its rarest n-gram (any entry with the query's text has it), checks the
+full text of those entries, and goes on to the next block only while it lacks results. So
+a common letter costs one small block, whatever the size of the catalog. The empty text is
+an n-gram of every entry, which makes the empty query a search like any other.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import materialize
+from .browse import global_rank
+
 _SEP = "\u0000"
+FIRST_BLOCK = 1024
+
 
+@dataclass
+class TextIndex:
+    """entries (block, entry_id, created_at, description, filename), postings (block, gram, entry_id)
+    and grams (gram, n_entries) of one catalog."""
+    entries: DataFrame
+    postings: DataFrame
+    grams: DataFrame
 
-def searchable_text(catalog: DataFrame) -> F.Column:
+
+def searchable_text() -> F.Column:
     return F.concat_ws(_SEP, F.lower(F.coalesce("description", F.lit(""))), F.lower("filename"))
 
 
@@ -26,11 +41,16 @@ def _grams(text, n):
         .otherwise(F.array().cast("array<string>"))
 
 
-def gram_index(catalog: DataFrame, max_n: int = 3) -> DataFrame:
-    """(gram, entry_id) for every distinct 1..max_n character gram of an entry's text."""
-    text = searchable_text(catalog)
-    grams = F.array_distinct(F.flatten(F.array(*[_grams(text, n) for n in range(1, max_n + 1)])))
-    return catalog.select("entry_id", F.explode(grams).alias("gram"))
+def text_index(catalog: DataFrame, max_n: int = 3, first_block: int = FIRST_BLOCK) -> TextIndex:
+    """The index of `catalog` (entry_id, description, filename, created_at)."""
+    newest = catalog.select("entry_id", "created_at", "description", "filename").orderBy(F.desc("created_at"), "entry_id")
+    block = F.floor(F.log2((F.col("rank") - 1) / first_block + 1)).cast("int")
+    entries = global_rank(newest).select(block.alias("block"), "entry_id", "created_at", "description", "filename")
+    text = searchable_text()
+    # the empty text, also of an entry without any
+    grams = F.array_distinct(F.flatten(F.array(F.array(F.lit("")), *[_grams(text, n) for n in range(1, max_n + 1)])))
+    postings = entries.select("block", "entry_id", F.explode(grams).alias("gram"))
+    return TextIndex(entries, postings, postings.groupBy("gram").agg(F.count("*").alias("n_entries")))
 
 
 def matches(q) -> F.Column:
@@ -40,38 +60,39 @@ def matches(q) -> F.Column:
 
 
 def text_search(searches: DataFrame, catalog: DataFrame, default_k: int = 10,
-                max_n: int = 3, index: DataFrame | None = None) -> DataFrame:
+                max_n: int = 3, index: TextIndex | None = None) -> DataFrame:
     """(search_id, rank, entry_id, created_at) for each search; k per search or `default_k`.
 
     `searches` has search_id, query_text and k; `catalog` has entry_id,
-    description, filename and created_at. `index` is a prebuilt `gram_index`
-    of the same catalog (built here when not given).
+    description, filename and created_at. `index` is a prebuilt `text_index`
+    of the same catalog (built here when not given). Equal texts are searched once.
     """
-    s = searches.select("search_id", F.lower("query_text").alias("q"),
-                        F.coalesce(F.col("k"), F.lit(default_k)).alias("k"))
-    entries = catalog.select("entry_id", "description", "filename", "created_at")
-    index = index if index is not None else gram_index(entries, max_n)
-    n = F.least(F.length("q"), F.lit(max_n))
-    qgrams = s.where(F.length("q") > 0).select("search_id", F.explode(_grams(F.col("q"), n)).alias("gram"))
-    # document frequencies only of the grams some query holds
-    freq = index.join(qgrams.select("gram").distinct(), "gram").groupBy("gram").agg(F.count(F.lit(1)).alias("df"))
-    rarest = (qgrams.join(freq, "gram", "left")
-              .groupBy("search_id").agg(F.min(F.struct(F.coalesce("df", F.lit(0)).alias("df"), "gram")).alias("g"))
-              .select("search_id", F.col("g.gram").alias("gram"), F.col("g.df").alias("df")))
-    cand = (rarest.where(F.col("df") > 0).join(index, "gram").join(s, "search_id")
-            .join(entries, "entry_id").where(matches(F.col("q"))))
-    ranked_cols = ["search_id", "k", "entry_id", "created_at"]
-    hits = cand.select(*ranked_cols)
-    # the empty query: every entry matches, so only the newest entries matter, as many as the
-    # largest k of such a search; that list is collected and expanded per empty search
-    max_k = s.where(F.length("q") == 0).agg(F.max("k")).first()[0] or 0
-    newest = entries.orderBy(F.col("created_at").desc(), "entry_id").limit(max_k) \
-        .select("entry_id", "created_at").collect()
-    listed = F.array(*[F.struct(F.lit(r["entry_id"]).alias("entry_id"),
-                                F.lit(r["created_at"]).cast("timestamp_ntz").alias("created_at")) for r in newest]) \
-        if newest else F.array().cast("array<struct<entry_id:string,created_at:timestamp_ntz>>")
-    empty = s.where(F.length("q") == 0).select("search_id", "k", F.inline(listed)).select(*ranked_cols)
-    allhits = hits.unionByName(empty)
-    w = Window.partitionBy("search_id").orderBy(F.col("created_at").desc(), "entry_id")
-    ranked = allhits.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= F.col("k"))
-    return ranked.select("search_id", F.col("rank").cast("int").alias("rank"), "entry_id", "created_at")
+    index = index or text_index(catalog, max_n)
+    asked = searches.select("search_id", F.lower("query_text").alias("q"), F.coalesce(F.col("k"), F.lit(default_k)).alias("k"))
+    texts = asked.groupBy("q").agg(F.max("k").alias("wanted"))
+    grams = texts.select("q", "wanted", F.explode(_grams(F.col("q"), F.least(F.length("q"), F.lit(max_n)))).alias("gram"))
+    # a text with an n-gram that no entry has finds nothing
+    known = grams.join(index.grams, "gram", "left").groupBy("q", "wanted").agg(
+        F.min(F.struct(F.coalesce("n_entries", F.lit(0)).alias("n_entries"), "gram")).alias("rarest"))
+    left = materialize(known.where("rarest.n_entries > 0").select("q", "wanted", "rarest.gram"))
+
+    newest = Window.partitionBy("q").orderBy(F.desc("created_at"), "entry_id")
+    found, block = None, 0
+    last = index.entries.agg(F.max("block")).first()[0]
+    while last is not None and block <= last:
+        here = F.col("block") == block
+        hits = left.join(index.postings.where(here).drop("block"), "gram").join(index.entries.where(here), "entry_id").where(matches(F.col("q")))
+        hits = hits.withColumn("place", F.row_number().over(newest)).where("place <= wanted").select("q", "entry_id", "created_at")
+        if block < last:
+            hits = materialize(hits)
+            counts = hits.groupBy("q").agg(F.count("*").alias("n"))
+            left = left.join(counts, "q", "left").select("q", (F.col("wanted") - F.coalesce("n", F.lit(0))).alias("wanted"), "gram")
+            left = materialize(left.where("wanted > 0"))
+        found = hits if found is None else found.unionByName(hits)
+        if block < last and left.isEmpty():
+            break
+        block += 1
+    if found is None:
+        found = index.entries.select(F.lit("").alias("q"), "entry_id", "created_at")
+    ranked = found.withColumn("rank", F.row_number().over(newest))
+    return asked.join(ranked, "q").where("rank <= k").select("search_id", F.col("rank").cast("int").alias("rank"), "entry_id", "created_at")

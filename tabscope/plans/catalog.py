@@ -138,20 +138,23 @@ def _searches(spark, tables_dir):
     return read_table(spark, tables_dir, "search_log")
 
 
-def catalog_gram_index(spark: SparkSession, catalog: DataFrame, layout_key: str | None = None) -> DataFrame:
+def catalog_text_index(spark: SparkSession, catalog: DataFrame, layout_key: str | None = None) -> textsearch.TextIndex:
     """The catalog's n-gram index; with a `layout_key` it is kept in the shared state
     folder and reused by later searches of the same catalog version."""
     if not layout_key:
-        return textsearch.gram_index(catalog)
-    root = f"{state_root(spark)}/text_index/{hashlib.sha1(layout_key.encode()).hexdigest()[:16]}"
-    if versioned.current_path(spark, root) is None:
-        versioned.write_version(textsearch.gram_index(catalog), root)
-    return versioned.read_current(spark, root)
+        return textsearch.text_index(catalog)
+    root = f"{state_root(spark)}/text_blocks/{hashlib.sha1(layout_key.encode()).hexdigest()[:16]}"
+    if versioned.current_path(spark, f"{root}/grams") is None:
+        made = textsearch.text_index(catalog)
+        versioned.write_version(made.entries, f"{root}/entries", "block")
+        versioned.write_version(made.postings, f"{root}/postings", "block")
+        versioned.write_version(versioned.read_current(spark, f"{root}/postings").groupBy("gram").agg(F.count("*").alias("n_entries")), f"{root}/grams")
+    return textsearch.TextIndex(*[versioned.read_current(spark, f"{root}/{part}") for part in ("entries", "postings", "grams")])
 
 
 def text_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     c = _catalog(spark, tables_dir)
-    index = catalog_gram_index(spark, c, _layout_key(spark, tables_dir))
+    index = catalog_text_index(spark, c, _layout_key(spark, tables_dir))
     res = textsearch.text_search(_searches(spark, tables_dir), c, index=index)
     return res.select("search_id", "rank", "entry_id", F.date_format("created_at", "yyyy-MM-dd HH:mm").alias("created"))
 
@@ -305,7 +308,7 @@ def search_batch(searches: DataFrame, catalog: DataFrame, default_k: int = 10,
         "search_id", F.col("rank").cast("int").alias("rank"), "entry_id", F.lit("vector").alias("mode"),
         F.bround("similarity", 3).alias("similarity"))
     text_q = searches.join(q.select("search_id"), "search_id", "left_anti")
-    index = catalog_gram_index(searches.sparkSession, catalog, layout_key)
+    index = catalog_text_index(searches.sparkSession, catalog, layout_key)
     txt = textsearch.text_search(text_q, catalog, default_k, index=index).select(
         "search_id", "rank", "entry_id", F.lit("text").alias("mode"), F.lit(None).cast("double").alias("similarity"))
     return vec.unionByName(txt)

@@ -50,11 +50,11 @@ def read_current(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def write_version(df: DataFrame, root: str) -> str:
-    """Write `df` as a new version; it becomes current when its write commits."""
+def write_version(df: DataFrame, root: str, *folders: str) -> str:
+    """Write `df` as a new version, in `folders` by these columns; it becomes current when its write commits."""
     existing = _version_dirs(df.sparkSession, root)
     path = f"{root}/v{(existing[-1][0] + 1) if existing else 1:06d}"
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").partitionBy(*folders).parquet(path)
     return path
 
 

@@ -32,6 +32,26 @@ def test_text_search_matches_brute_force(spark):
         assert sorted(got.get(sid, [])) == want, text
 
 
+def test_common_letters_read_the_newest_blocks_only(spark):
+    # made-up entries, the newest first in the alphabet of numbers
+    base = dt.datetime(2025, 1, 1)
+    rows = [(f"e{i:03d}", "rare" if i in (0, 250) else None, f"f{i % 7}.csv", base - dt.timedelta(hours=i // 3)) for i in range(300)]
+    cat = spark.createDataFrame(rows, "entry_id string, description string, filename string, created_at timestamp_ntz")
+    index = textsearch.text_index(cat, first_block=20)
+    assert [r["count"] for r in index.entries.groupBy("block").count().orderBy("block").collect()] == [20, 40, 80, 160]
+    queries = [(1, "f", 5), (2, "RARE", 9), (3, "", 70), (4, "f3", None), (5, "f3", 300), (6, "q", 3), (7, None, 3)]
+    q = spark.createDataFrame(queries, "search_id bigint, query_text string, k int")
+    found = {}
+    for r in textsearch.text_search(q, cat, index=index).orderBy("search_id", "rank").collect():
+        found.setdefault(r.search_id, []).append(r.entry_id)
+    for search, text, k in queries:
+        hits = [] if text is None else [name for name, about, file, _ in rows if text.lower() in (about or "") or text.lower() in file]
+        assert found.get(search, []) == hits[:k or 10]
+    # a query of one letter is answered although older blocks cannot be read
+    newest = textsearch.TextIndex(index.entries, index.postings.where("block = 0 or raise_error('read') is null"), index.grams)
+    assert textsearch.text_search(q.where("search_id = 1"), cat, index=newest).count() == 5
+
+
 def test_exact_vector_search_matches_brute_force(spark):
     rng = np.random.default_rng(3)
     centers = rng.normal(size=(6, 16))
