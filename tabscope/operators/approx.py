@@ -59,7 +59,7 @@ def column_profile(df: DataFrame, exclude: Iterable[str] = (), rsd: float = 0.01
     exact = {}
     if small:
         exact = {r["column"]: r["distinct_count"]
-                 for r in profile.column_stats(df, small).select("column", "distinct_count").collect()}
+                 for r in profile.column_stats(df, small, with_top=False).select("column", "distinct_count").collect()}
     out = []
     for i, f in enumerate(fields):
         r = by_pos.get(i + 1)

@@ -31,6 +31,7 @@ from ..functions.columns import (
 )
 from ..functions.dates import parse_date_text
 from ..functions.numbers import pct, round_even
+from ..session import materialize
 from .correlation import correlation_pairs
 from .quantiles import grouped_quantiles
 
@@ -55,13 +56,25 @@ def long_text(df: DataFrame, fields: Sequence[T.StructField], keep: Iterable[str
     return df.select(*[col(k) for k in keep], _positions(fields, lambda f: as_text(f.name, f.dataType)))
 
 
+HEAD = 40
+
+
 def value_counts(df: DataFrame, fields: Sequence[T.StructField]) -> DataFrame:
-    """(position, value, n) for every value of every field, null being one value."""
-    return long_text(df, fields).groupBy("position", "value").agg(F.count(F.lit(1)).alias("n"))
+    """(position, head, digest, n) for every value of every field, null being one value.
+
+    head is the value itself with a null digest; of a text longer than `HEAD` characters it is
+    the beginning, and a 128-bit digest stands for the whole, so that long texts don't move.
+    """
+    return long_text(df, fields).groupBy("position", F.substring("value", 1, HEAD).alias("head"), _digest().alias("digest")) \
+        .agg(F.count(F.lit(1)).alias("n"))
+
 
+def _digest() -> F.Column:
+    return F.when(F.length("value") > HEAD, F.unhex(F.md5("value")))
 
-def column_stats(df: DataFrame, fields: Sequence[T.StructField]) -> DataFrame:
-    """Per field: rows, nulls, exact distinct non-null count and the most frequent value.
+
+def column_stats(df: DataFrame, fields: Sequence[T.StructField], with_top: bool = True) -> DataFrame:
+    """Per field: rows, nulls, exact distinct non-null count and, `with_top`, the most frequent value.
 
     Ties for the most frequent value go to the smallest value in text order
     (code-point order for strings, time order for timestamps).
@@ -69,11 +82,16 @@ def column_stats(df: DataFrame, fields: Sequence[T.StructField]) -> DataFrame:
     vc = value_counts(df, fields)
     stats = vc.groupBy("position").agg(
         F.sum("n").alias("n_rows"),
-        F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(F.lit(0))).alias("n_null"),
-        F.count("value").alias("distinct_count"),
-        F.min(F.when(F.col("value").isNotNull(),
-                     F.struct((-F.col("n")).alias("neg"), F.col("value").alias("value")))).alias("top"),
+        F.sum(F.when(F.col("head").isNull(), F.col("n")).otherwise(F.lit(0))).alias("n_null"),
+        F.count("head").alias("distinct_count"),
+        F.min(F.when(F.col("head").isNotNull(),
+                     F.struct((-F.col("n")).alias("neg"), "head", F.col("digest").isNotNull().alias("long")))).alias("top"),
     )
+    if with_top and any(is_string(f.dataType) for f in fields):
+        stats = materialize(stats)
+        stats = _with_long_tops(df, fields, stats)
+    else:
+        stats = stats.withColumn("value", F.col("top.head"))
     meta = field_table(df, fields)
     return (
         meta.join(stats, "position", "left")
@@ -82,12 +100,26 @@ def column_stats(df: DataFrame, fields: Sequence[T.StructField]) -> DataFrame:
             F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"),
             F.coalesce("n_null", F.lit(0)).cast("bigint").alias("n_null"),
             F.coalesce("distinct_count", F.lit(0)).cast("bigint").alias("distinct_count"),
-            F.col("top.value").alias("top"),
-            (-F.col("top.neg")).cast("bigint").alias("freq"),
+            *([F.col("value").alias("top"), (-F.col("top.neg")).cast("bigint").alias("freq")] if with_top else []),
         )
     )
 
 
+def _with_long_tops(df: DataFrame, fields: Sequence[T.StructField], stats: DataFrame) -> DataFrame:
+    """`stats` with `value`, the whole most frequent value: where it is long, the smallest of the
+    equally frequent texts with its beginning, fetched from the rows."""
+    tops = stats.where("top.long").select("position", "top.head", (-F.col("top.neg")).alias("n")).orderBy("position").collect()
+    if not tops:
+        return stats.withColumn("value", F.col("top.head"))
+    begins = F.substring("value", 1, HEAD) == F.element_at(F.array(*[F.lit(r["head"]) for r in tops]), F.col("position"))
+    times = F.element_at(F.array(*[F.lit(r["n"]) for r in tops]), F.col("position"))
+    texts = long_text(df, [fields[r["position"] - 1] for r in tops]).where(begins).withColumn("digest", _digest())
+    most = texts.where("digest is not null").groupBy("position", "digest").agg(F.count("*").alias("n")).where(F.col("n") == times)
+    whole = texts.join(most, ["position", "digest"], "left_semi").groupBy("position").agg(F.min("value").alias("whole"))
+    whole = whole.withColumn("position", F.element_at(F.array(*[F.lit(r["position"]) for r in tops]), F.col("position")))
+    return stats.join(whole, "position", "left").withColumn("value", F.coalesce("whole", "top.head"))
+
+
 def first_values(df: DataFrame, fields: Sequence[T.StructField], order_by: str | None, k: int = 3) -> DataFrame:
     """(position, sample): each field's first k non-null values as text, in `order_by` order."""
     keep = [order_by] if order_by else []
@@ -107,7 +139,7 @@ def first_values(df: DataFrame, fields: Sequence[T.StructField], order_by: str |
 def column_profile(df: DataFrame, exclude: Iterable[str] = (), order_by: str | None = None) -> DataFrame:
     """Per analysed column: position, type, distinct non-null count, percent null and samples."""
     fields = analysed_fields(df, exclude)
-    stats = column_stats(df, fields)
+    stats = column_stats(df, fields, with_top=False)
     samples = first_values(df, fields, order_by)
     return (
         stats.join(samples, "position", "left")
@@ -198,7 +230,7 @@ def column_roles(df: DataFrame, exclude: Iterable[str] = (), stats: DataFrame |
     `category_ratio` of the rows); otherwise text.
     """
     fields = analysed_fields(df, exclude)
-    stats = stats if stats is not None else column_stats(df, fields)
+    stats = stats if stats is not None else column_stats(df, fields, with_top=False)
     strings = [f for f in fields if is_string(f.dataType)]
     if strings and wide is not None:
         stats = stats.join(wide.select(F.inline("dates")), "column", "left")

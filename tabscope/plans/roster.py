@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from ..operators import approx, browse, charts, cleaning, consistency, insights, pii, profile, sqlops
+from ..operators import approx, browse, charts, cleaning, consistency, dependencies, insights, pii, profile, sqlops
 from ..session import new_job_dir
 from ..sources.tables import read_table
 
@@ -302,6 +302,11 @@ def record_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return consistency.conflicts(roster(spark, tables_dir), "emp_code", ORDER_KEY, "updated_at")
 
 
+def column_dependencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each roster column determines each other one: keys, lookup columns and rules with their exceptions."""
+    return dependencies.column_dependencies(roster(spark, tables_dir), EXCLUDE)
+
+
 def roster_clean(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """A typed roster without repeated rows, ready for charts and SQL.
 

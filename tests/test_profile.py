@@ -203,3 +203,14 @@ def test_user_rules_follow_built_ins_and_failures_are_skipped(employees):
     ids = [r["id"] for r in charts.suggest_charts(employees, profile.column_roles(employees, EX),
                                                   custom=[("bad", bad), ("extra", extra)]).orderBy("rank").collect()]
     assert ids == ["hist_age", "scatter_age_salary", "bar_name_age", "box_comparison", "pie_x"]
+
+
+def test_long_texts_are_counted_whole(spark):
+    same = "the same beginning of forty characters, "
+    notes = [same + "b", same + "a", same + "b", same + "a", same, None, "zz", same + "c", "é" * 60]
+    words = ["x", "x", "long " * 20, "long " * 20, "long " * 20, None, None, "y", "long " * 20 + "er"]
+    table = spark.createDataFrame([(i, *row) for i, row in enumerate(zip(notes, words, range(9)))], "row_no int, notes string, words string, n int")
+    found = by(profile.categorical_summary(table, EX).collect(), "column")
+    assert tuple(found["notes"]) == ("notes", 8, 6, same + "a", 2)
+    assert tuple(found["words"]) == ("words", 7, 4, "long " * 20, 3)
+    assert [r.distinct_count for r in profile.column_profile(table, EX).collect()] == [6, 4, 9]
