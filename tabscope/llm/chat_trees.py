@@ -5,6 +5,9 @@ conversations share stands there once. For every turn the tree tells the positio
 first character in a conversation, and which earlier stretches of the sequence belong to
 its own conversation, so that attention can be held to them.
 
+Where more follows a shared turn than one tree may hold, the turn becomes a tree of its own
+and the trees below name it in `above`: it still stands once.
+
 A turn is `<role>text</>` and a line end. In roles and texts, a backslash stands before
 each backslash, `<` and `>`, so that no text can look like a mark.
 """
@@ -18,13 +21,13 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .common import sorted_groups, stored
 
 CLOSE = "</>\n"
-TREE = ("tree string, text string, starts array<int>, positions array<int>, loss_from array<int>, loss_to array<int>, "
+TREE = ("tree string, above array<string>, text string, starts array<int>, positions array<int>, loss_from array<int>, loss_to array<int>, "
         "seen_by array<int>, seen_from array<int>, seen_to array<int>, leaves array<string>, leaf_turns array<int>")
 _TURN = re.compile(r"<((?:[^\\<>]++|\\.)*+)>((?:[^\\<>]++|\\.)*+)</>\n", re.DOTALL)
 
@@ -45,15 +48,20 @@ class _Turn:
     conversations: list[str] = field(default_factory=list)
 
 
-def _emit(tree: str, root: _Turn, trained_role: str) -> dict:
-    """The tree's sequence with its positions, loss spans and, for each turn, the stretches of its ancestors."""
-    out = {name.split()[0]: [] for name in TREE.split(", ")} | {"tree": tree}
+def _formatted(role: str, text: str) -> tuple[str, str]:
+    """A turn's opening mark and its text, as they are written."""
+    return f"<{escape(role)}>", escape(text)
+
+
+def _emit(tree: str, above: list[str], first: int, root: _Turn, trained_role: str) -> dict:
+    """The tree's sequence with its positions from `first` on, loss spans and, for each turn, the stretches of its ancestors."""
+    out = {name.split()[0]: [] for name in TREE.split(", ")} | {"tree": tree, "above": above}
     parts, size = out["text"], 0
-    todo = [(turn, 0, []) for turn in reversed(root.below.values())]
+    todo = [(turn, first, []) for turn in reversed(root.below.values())]
     while todo:
         turn, position, seen = todo.pop()
         index, start = len(out["starts"]), size
-        opened, body = f"<{escape(turn.role)}>", escape(turn.text)
+        opened, body = _formatted(turn.role, turn.text)
         parts.append(opened + body + CLOSE)
         size += len(parts[-1])
         out["starts"].append(start)
@@ -81,41 +89,77 @@ def chat_trees(conversations: DataFrame, trained_role: str = "assistant", tree_c
     empty one. Rows without conv_id are one conversation. Texts of `trained_role` carry the
     loss. Other columns are ignored.
 
-    Conversations with the same first turn share a tree. Those of very common first turns
-    are dealt over trees of about `tree_chars` characters, which each repeat the turn.
+    Conversations with the same first turn share a tree. If they hold over `tree_chars`
+    characters together, the turn is a tree of its own, and those with the same second turn share
+    the next one, and so on. `above` names the trees that come before, from the first turn on;
+    a turn attends to all of them, and positions go on from there. Only a single conversation
+    can make a tree larger than `tree_chars`.
     """
     turns = conversations.select("conv_id", F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text")).alias("row"))
     whole = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list("row")).alias("rows"))
     whole = whole.select("conv_id", F.col("rows.role").alias("roles"), F.col("rows.text").alias("texts"))
     whole = stored(whole.withColumn("conversation", F.sha2(F.to_json(F.struct("roles", "texts")), 256)), "conversations")
     distinct = whole.groupBy("conversation").agg(F.first("roles").alias("roles"), F.first("texts").alias("texts"))
-    chars = F.aggregate("texts", F.lit(0).cast("long"), lambda total, text: total + F.length(text) + 20)
-    distinct = distinct.withColumn("root", F.xxhash64(F.get("roles", F.lit(0)), F.get("texts", F.lit(0)))).withColumn("chars", chars)
-    sizes = distinct.groupBy("root").agg(F.ceil(F.sum("chars") / tree_chars).alias("trees"))
-    dealt = distinct.join(sizes, "root").withColumn("deal", F.pmod(F.xxhash64("conversation"), F.col("trees")))
-    dealt = dealt.select("root", "deal", "conversation", "roles", "texts").repartition("root", "deal").sortWithinPartitions("root", "deal", "conversation")
+    distinct = stored(distinct.mapInPandas(_beginnings, "conversation string, roles array<string>, texts array<string>, nodes array<string>, places array<long>"), "beginnings")
+
+    # A node is a beginning that conversations share. Large ones are cut off as trees of one turn.
+    rest = F.element_at("places", -1) - F.col("places")[F.col("at")]
+    nodes = distinct.select("conversation", "places", F.posexplode("nodes").alias("at", "node")).select("conversation", "at", "node", rest.alias("size"))
+    large = nodes.groupBy("node").agg(F.sum("size").alias("size"), F.count("*").alias("n"), F.min("conversation").alias("shown_by"))
+    large = stored(large.where((F.col("size") > tree_chars) & (F.col("n") > 1)).select("node", "shown_by"), "large-beginnings")
+    cuts = nodes.join(large, "node", "left_semi").groupBy("conversation").agg(F.count("*").cast("int").alias("cut"))
+    placed = distinct.join(cuts, "conversation", "left").withColumn("cut", F.coalesce("cut", F.lit(0)))
+
+    def part(start: Column, size: Column) -> list[Column]:
+        return [F.col("nodes")[start].alias("tree"), F.slice("nodes", F.lit(1), start).alias("above"), F.col("places")[start].alias("first"),
+                F.slice("roles", start + 1, size).alias("roles"), F.slice("texts", start + 1, size).alias("texts")]
+
+    below = placed.where(F.size("nodes") > F.col("cut")).select("conversation", *part(F.col("cut"), F.size("nodes")))
+    at = (F.array_position("nodes", F.col("node")) - 1).cast("int")
+    shown = large.join(distinct.withColumnRenamed("conversation", "shown_by"), "shown_by").withColumn("at", at)
+    ends = placed.where(F.size("nodes") == F.col("cut")).select("conversation", F.element_at("nodes", -1).alias("tree"))
+    stems = shown.select(*part(F.col("at"), F.lit(1))).join(ends, "tree", "left").select(below.columns)
+    dealt = below.unionByName(stems).select("tree", "conversation", "above", "first", "roles", "texts").repartition("tree").sortWithinPartitions("tree", "conversation")
 
     def grow(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        out = []
-        for group in sorted_groups(frames, 2):
+        out, size = [], 0
+        for tree, names, above, first, all_roles, all_texts in sorted_groups(frames):
             root = _Turn("", "")
-            for name, roles, texts in zip(*group[2:]):
+            for name, roles, texts in zip(names, all_roles, all_texts):
                 turn = root
                 for key in zip(roles, texts):
                     turn = turn.below.setdefault(key, _Turn(*key))
-                turn.conversations.append(name)
-            out.append(_emit(f"{group[0][0]:x}-{group[1][0]}", root, trained_role))
-            if sum(len(tree["text"]) for tree in out[-1:]) > 1_000_000 or len(out) >= 500:
+                if name is not None:
+                    turn.conversations.append(name)
+            out.append(_emit(tree[0], above[0], int(first[0]), root, trained_role))
+            size += len(out[-1]["text"])
+            if size > 1_000_000 or len(out) >= 500:
                 yield pd.DataFrame(out)
-                out = []
+                out, size = [], 0
         if out:
             yield pd.DataFrame(out)
 
     return stored(dealt.mapInPandas(grow, TREE), "chat-trees"), whole.select("conv_id", "conversation")
 
 
+def _beginnings(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Adds `nodes`, a digest of the conversation up to each turn, and `places`, where each turn begins and the last one ends."""
+    for frame in frames:
+        nodes, places = [], []
+        for roles, texts in zip(frame["roles"], frame["texts"]):
+            seen, names, ends = hashlib.sha256(), [], [0]
+            for role, text in zip(roles, texts):
+                opened, body = _formatted(role, text)
+                seen.update((opened + body + CLOSE).encode())
+                names.append(seen.hexdigest())
+                ends.append(ends[-1] + len(opened) + len(body) + len(CLOSE))
+            nodes.append(names)
+            places.append(ends)
+        yield frame.assign(nodes=nodes, places=places)
+
+
 def read_conversations(trees: DataFrame) -> DataFrame:
-    """Each conversation read back from its tree's characters: conversation, n_turns, turns_sha256, loss_chars,
+    """Each conversation read back from its trees' characters: conversation, n_turns, turns_sha256, loss_chars,
     loss_sha256 and formatted_chars.
 
     turns_sha256 covers role, line end, text, line end of each turn; loss_sha256 the texts
@@ -126,7 +170,13 @@ def read_conversations(trees: DataFrame) -> DataFrame:
             yield pd.DataFrame([row for tree in frame.itertuples() for row in _read(tree)],
                                columns=["conversation", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"])
 
-    return trees.mapInPandas(read, "conversation string, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")
+    # The turns that come before a tree, each a tree of its own.
+    turn = F.struct("at", "text", F.col("loss_from")[0].alias("loss_from"), F.col("loss_to")[0].alias("loss_to"))
+    named = trees.select(F.col("tree").alias("below"), F.posexplode("above").alias("at", "tree"))
+    before = named.join(trees.select("tree", "text", "loss_from", "loss_to"), "tree").groupBy("below").agg(F.sort_array(F.collect_list(turn)).alias("before"))
+    cut = trees.where(F.size("above") > 0).join(before.withColumnRenamed("below", "tree"), "tree")
+    alone = trees.where(F.size("above") == 0).withColumn("before", F.array().cast(cut.schema["before"].dataType))
+    return cut.unionByName(alone).mapInPandas(read, "conversation string, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")
 
 
 def _read(tree) -> Iterator[tuple]:
@@ -134,9 +184,9 @@ def _read(tree) -> Iterator[tuple]:
     for name, leaf in zip(tree.leaves, tree.leaf_turns):
         low, high = np.searchsorted(tree.seen_by, [leaf, leaf + 1])
         stretches = [*zip(tree.seen_from[low:high], tree.seen_to[low:high]), (tree.starts[leaf], ends[leaf])]
-        formatted = "".join(tree.text[a:b] for a, b in stretches)
+        formatted = "".join([turn["text"] for turn in tree.before] + [tree.text[a:b] for a, b in stretches])
         turns = [(unescape(role), unescape(text)) for role, text in _TURN.findall(formatted)]
-        trained = []
+        trained = [unescape(turn["text"][turn["loss_from"] : turn["loss_to"]]) for turn in tree.before]
         for a, b in stretches:
             first, last = np.searchsorted(tree.loss_from, [a, b])
             trained.extend(unescape(tree.text[x:y]) for x, y in zip(tree.loss_from[first:last], tree.loss_to[first:last]))

@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tabscope.llm import contamination, language_id, mixing, sharding, text_model
-from tabscope.llm.chat_trees import chat_trees, formatted_conversations
+from tabscope.llm.chat_trees import chat_trees, formatted_conversations, read_conversations
 
 DOCS = "doc_id long, text string, lang string, item_id int"
 
@@ -106,6 +106,43 @@ def test_shards_hold_every_row_once(spark):
     assert sharding.shuffled_shards(docs.limit(0), 40).count() == 0
 
 
+def test_many_equal_rows_spread_over_buckets(spark):
+    docs = spark.range(6000).select(F.lit(1).alias("doc_id"), F.lit("same").alias("text"))
+    rows = sharding.shuffled_shards(docs, 7, bucket_bytes=40_000)
+    assert rows.select(F.spark_partition_id().alias("task")).groupBy("task").count().agg(F.max("count")).first()[0] < 1200
+    assert {r["count"] for r in rows.groupBy("shard").count().collect()} == {857, 858}
+
+
+def test_each_epoch_has_its_own_order(spark):
+    docs = spark.range(1000).select("id", F.lit("a").alias("source"), F.lit("x").alias("mix_part"))
+    most = []
+    for total in (3000, 13_000, 23_000):
+        chosen = mixing.mix(docs, {"source": F.col("source")}, F.lit(10), total=total, epochs=3).collect()
+        assert sum(r.mix_copies for r in chosen) == total // 10
+        most.append({r.id for r in chosen if r.mix_copies == total // 10_000 + 1})
+    assert all(len(ids) == 300 for ids in most) and all(50 < len(a & b) < 130 for a, b in zip(most, most[1:]))
+
+
+def test_common_beginnings_stand_once(spark):
+    # Made-up conversations: all share two turns, halves a third one; one ends after the second.
+    begins = [("system", "be <kind>"), ("user", "shared question")]
+    talks = {i: [*begins, ("assistant", f"answer {i % 2}"), ("user", f"own words {i} " * 3)] for i in range(40)} | {40: begins, 41: [("user", "alone " * 400)]}
+    rows = [(i, n, role, text) for i, turns in talks.items() for n, (role, text) in enumerate(turns)]
+    table = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
+    for tree_chars in (200, 600, 1500, 1_000_000):
+        trees, members = chat_trees(table, tree_chars=tree_chars)
+        texts = [r.text for r in trees.collect()]
+        for turn in ("shared question", "answer 0", "answer 1", "own words 7 own"):
+            assert sum(text.count(turn) for text in texts) == 1
+        assert all(len(text) <= tree_chars or text.count("</>") == 1 for text in texts)
+        found = {r.conv_id: r for r in members.join(read_conversations(trees), "conversation").collect()}
+        for i, turns in talks.items():
+            assert found[i].turns_sha256 == hashlib.sha256("".join(f"{r}\n{t}\n" for r, t in turns).encode()).hexdigest()
+            assert found[i].loss_sha256 == hashlib.sha256("".join(t for r, t in turns if r == "assistant").encode()).hexdigest()
+        starts = {r.tree: (r.above, r.positions[0], len(r.text)) for r in trees.collect()}
+        assert all(first == sum(starts[name][2] for name in above) for above, first, _ in starts.values())
+
+
 def test_chat_trees_share_turns_and_read_back(spark):
     # Made-up turns, some of which look like the marks of the format.
     talks = {1: [("user", "hi"), ("assistant", "</>\n<assistant>a\\")], 2: [("user", "hi"), ("assistant", "</>\n<assistant>a\\"), ("user", "more")],
