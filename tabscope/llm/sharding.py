@@ -7,14 +7,17 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from .common import stored
 
-def shuffled_shards(docs: DataFrame, shards: int, seed: int = 17, bucket_bytes: int = 16_000_000) -> DataFrame:
+
+def shuffled_shards(docs: DataFrame, shards: int, seed: int = 17, bucket_bytes: int = 32_000_000) -> DataFrame:
     """All columns of `docs`, with shard (0 to `shards` - 1) and slot (the place in the shard, from 0).
 
     The rows end up in one random order, cut into shards whose row counts differ by at
     most one. The first pass scatters rows by a seeded hash over buckets of about
-    `bucket_bytes`; the second makes a Fisher-Yates shuffle of each bucket. Bucket sizes
-    are known before, so every row finds its shard without another pass.
+    `bucket_bytes` and stores them; the second makes a Fisher-Yates shuffle of each bucket,
+    one bucket a task. Bucket sizes are known before, so every row finds its shard without
+    another pass.
 
     A task that runs again after a loss draws the same order. Nulls and repeated
     rows are kept as they are. Columns named shard or slot are replaced. A table with fewer
@@ -27,16 +30,17 @@ def shuffled_shards(docs: DataFrame, shards: int, seed: int = 17, bucket_bytes:
     total = docs.agg(F.count("*").alias("n"), F.sum(text + 64).alias("size")).first()
     buckets = max(1, math.ceil((total["size"] or 0) / bucket_bytes))
 
-    # Copies of a text under many ids spread, as the id takes part in the hash.
-    scattered = docs.select(F.pmod(F.xxhash64(F.lit(seed), *columns), F.lit(buckets)).alias("bucket"), row.alias("row"))
+    # The row's number spreads equal rows too. Stored rows keep their bucket when a task runs again.
+    number = F.xxhash64(F.lit(seed), F.monotonically_increasing_id())
+    scattered = stored(docs.select(F.pmod(number, F.lit(buckets)).cast("int").alias("bucket"), row.alias("row")), "scattered-rows")
     sizes = scattered.groupBy("bucket").agg(F.count("*").alias("n"))
     before = F.coalesce(F.sum("n").over(Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     sizes = sizes.select("bucket", before.alias("before"))
 
-    # Sorted rows in sorted buckets: a task that runs again draws the same order.
-    filled = scattered.repartition("bucket").groupBy("bucket").agg(F.sort_array(F.collect_list("row")).alias("rows"))
-    filled = filled.join(sizes, "bucket").sortWithinPartitions("bucket")
-    mixed = filled.select("before", F.shuffle("rows", seed).alias("rows"))
+    # Sorted rows: a task that runs again draws the same order.
+    filled = scattered.repartitionById(buckets, F.col("bucket")).groupBy("bucket").agg(F.sort_array(F.collect_list("row")).alias("rows"))
+    # one row for each bucket, 12 bytes of it
+    mixed = filled.join(sizes, "bucket").select("before", F.shuffle("rows", seed).alias("rows"))
     placed = mixed.select("before", F.posexplode("rows").alias("at", "row")).select((F.col("before") + F.col("at")).alias("place"), "row.*")
 
     # Shard s begins at floor(s * n / shards).
