@@ -74,31 +74,31 @@ def mix(docs: DataFrame, levels: Mapping[str, Column], tokens: Column, total: fl
     tokens begin within the budget, so it passes its budget by less than one row.
 
     Nulls among level values are a value of their own. Rows without tokens are chosen as
-    long as their place in the order is within the budget. Repeated rows each count.
+    long as their place in the order is within the budget. Repeated rows each count. Columns
+    of `docs` must not be named like a level with mix_ before it, nor like the ones added here.
     """
     names = [f"mix_{name}" for name in levels]
-    # The order covers all columns, so that repeated ids do not fall together.
-    order = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *docs.columns), 64 - ORDER_BITS)
-    rows = docs.withColumns({f"mix_{name}": value for name, value in levels.items()} | {"mix_tokens": F.coalesce(tokens, F.lit(0)).cast("long"), "mix_order": order})
-    ranges = rows.agg(F.sum("mix_tokens")).first()[0] or 0
-    step = max(1, (1 << ORDER_BITS) // max(1, ranges // bucket_tokens + 1))
-    rows = rows.withColumn("mix_range", F.floor(F.col("mix_order") / step))
+    rows = docs.withColumns({f"mix_{name}": value for name, value in levels.items()} | {"mix_tokens": F.coalesce(tokens, F.lit(0)).cast("long")})
+    leaves = stored(rows.groupBy(*names).agg(F.sum("mix_tokens").cast("double").alias("held")), "token-leaves")
+    held = int(leaves.agg(F.sum("held")).first()[0] or 0)
+    budgets = leaf_budgets(leaves.withColumn("capacity", F.col("held") * epochs), names, float(total) if total is not None else share * held, weights)
+    whole = F.coalesce(F.floor(F.try_divide(F.col("budget"), "held")), F.lit(0))
+    budgets = stored(budgets.select(*names, whole.alias("mix_whole"), (F.col("budget") - whole * F.col("held")).alias("mix_rest")), "token-budgets")
+
+    # Each epoch has its own order. It covers all columns, so that repeated ids do not fall together.
+    order = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "mix_whole", *docs.columns), 64 - ORDER_BITS)
+    step = max(1, (1 << ORDER_BITS) // max(1, held // bucket_tokens + 1))
+    rows = _join(rows, budgets, names).withColumn("mix_order", order).withColumn("mix_range", F.floor(F.col("mix_order") / step))
 
     # A leaf's order is cut into ranges of hashes: sums of ranges place each range, and only within one are rows sorted.
-    parts = stored(rows.groupBy(*names, "mix_range").agg(F.sum("mix_tokens").alias("size")), "token-ranges")
-    leaves = parts.groupBy(*names).agg(F.sum("size").cast("double").alias("held")).withColumn("capacity", F.col("held") * epochs)
-    wanted = float(total) if total is not None else share * ranges
-    budgets = leaf_budgets(leaves, names, wanted, weights)
+    parts = rows.groupBy(*names, "mix_range").agg(F.sum("mix_tokens").alias("size"))
     earlier = Window.partitionBy(*names).orderBy("mix_range").rowsBetween(Window.unboundedPreceding, -1)
-    parts = parts.withColumn("before", F.coalesce(F.sum("size").over(earlier), F.lit(0)))
-    whole = F.coalesce(F.floor(F.try_divide(F.col("budget"), "held")), F.lit(0))
-    parts = _join(parts, budgets.select(*names, whole.alias("whole"), (F.col("budget") - whole * F.col("held")).alias("rest")), names)
-    parts = stored(parts, "token-ranges")
+    parts = stored(parts.select(*names, "mix_range", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("mix_before")), "token-ranges")
 
-    placed = _join(rows, parts.drop("size"), [*names, "mix_range"])
+    placed = _join(rows, parts, [*names, "mix_range"])
     within = Window.partitionBy(*names, "mix_range").orderBy("mix_order", *_sortable(docs)).rowsBetween(Window.unboundedPreceding, -1)
-    start = F.col("before") + F.coalesce(F.sum("mix_tokens").over(within), F.lit(0))
-    placed = placed.withColumn("mix_copies", (F.col("whole") + (start < F.col("rest")).cast("long")).cast("int"))
+    start = F.col("mix_before") + F.coalesce(F.sum("mix_tokens").over(within), F.lit(0))
+    placed = placed.withColumn("mix_copies", (F.col("mix_whole") + (start < F.col("mix_rest")).cast("long")).cast("int"))
     return placed.where("mix_copies > 0").select(*docs.columns, "mix_tokens", "mix_copies")
 
 
