@@ -133,7 +133,7 @@ def write_tokens(docs: DataFrame, tokenizer_path: str, folder: str, end_id: int
     alone. Rows that repeat an id are in the order of their texts. Other columns are left
     out. Every machine needs the tokenizer file; the folder is any that Spark can write.
     """
-    shape = pa.schema([("part", pa.int32()), ("first", pa.int64()), ("width", pa.int32()), ("doc_ids", pa.list_(pa.int64())),
+    shape = pa.schema([("part", pa.int32()), ("first", pa.int64()), ("last", pa.int64()), ("width", pa.int32()), ("doc_ids", pa.list_(pa.int64())),
                        ("lengths", pa.list_(pa.int64())), ("packed", pa.binary())])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,7 +143,7 @@ def write_tokens(docs: DataFrame, tokenizer_path: str, folder: str, end_id: int
 
         def block() -> pa.RecordBatch:
             packed = pack(np.frombuffer(b"".join(ids), "<u4"), encoder.width)
-            row = {"part": part, "first": first, "width": encoder.width, "doc_ids": doc_ids, "lengths": [len(x) // 4 for x in ids], "packed": packed}
+            row = {"part": part, "first": first, "last": first + size, "width": encoder.width, "doc_ids": doc_ids, "lengths": [len(x) // 4 for x in ids], "packed": packed}
             return pa.RecordBatch.from_pylist([row], schema=shape)
 
         for batch in batches:
@@ -159,7 +159,7 @@ def write_tokens(docs: DataFrame, tokenizer_path: str, folder: str, end_id: int
 
     rows = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    blocks = ordered.mapInArrow(encode, "part int, first long, width int, doc_ids array<long>, lengths array<long>, packed binary")
+    blocks = ordered.mapInArrow(encode, "part int, first long, last long, width int, doc_ids array<long>, lengths array<long>, packed binary")
     blocks.write.parquet(f"{folder}/blocks")
     spark = docs.sparkSession
     sizes = _blocks(spark, folder).groupBy("part").agg(F.sum(_size()).alias("size"))
@@ -172,7 +172,7 @@ def _size() -> Column:
 
 
 def _blocks(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.schema("part int, first long, width int, doc_ids array<long>, lengths array<long>, packed binary").parquet(f"{folder}/blocks")
+    return spark.read.schema("part int, first long, last long, width int, doc_ids array<long>, lengths array<long>, packed binary").parquet(f"{folder}/blocks")
 
 
 def read_tokens(spark: SparkSession, folder: str, start: int = 0, stop: int | None = None, with_ids: bool = True) -> DataFrame:
@@ -182,10 +182,15 @@ def read_tokens(spark: SparkSession, folder: str, start: int = 0, stop: int | No
     little-endian 32-bit integers. Blocks outside the range are not unpacked.
     """
     parts = spark.read.schema("part int, begins long").parquet(f"{folder}/parts")
-    blocks = _blocks(spark, folder).join(parts, "part").withColumn("at", F.col("begins") + F.col("first"))
-    blocks = blocks.where(F.col("at") + _size() > start)
+    blocks = _blocks(spark, folder)
+    # Parts follow one another, so two places name all that are needed; Parquet skips the other blocks.
+    place = F.struct("part", "begins")
+    low, high = parts.agg(F.max(F.when(F.col("begins") <= start, place)), F.max(place if stop is None else F.when(F.col("begins") < stop, place))).first()
+    if low is not None:
+        blocks = blocks.where((F.col("part") > low.part) | ((F.col("part") == low.part) & (F.col("last") > start - low.begins)))
     if stop is not None:
-        blocks = blocks.where(F.col("at") < stop)
+        blocks = blocks.where((F.col("part") < high.part) | ((F.col("part") == high.part) & (F.col("first") < stop - high.begins)) if high else F.lit(False))
+    blocks = blocks.join(parts, "part").withColumn("at", F.col("begins") + F.col("first"))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
