@@ -16,7 +16,9 @@ CACHED_WORDS = 400_000
 
 
 def vocabulary(path: str) -> list[tuple[str, float]]:
-    """Pieces of a sentencepiece file with log probabilities, in id order.
+    """Pieces of a sentencepiece file that stand for text, with log probabilities, in id order.
+
+    Control, unknown, byte and unused pieces are left out: `<s>` in a text is spelled out.
 
     Files of unigram models carry them. Other files list pieces by frequency; there, the
     piece of rank r gets the log probability of Zipf's law, up to a constant: -ln(r + 1).
@@ -29,7 +31,8 @@ def vocabulary(path: str) -> list[tuple[str, float]]:
     processor = SentencePieceProcessor(model_file=path)
     unigram = model.trainer_spec.model_type == model.trainer_spec.UNIGRAM
     return [(processor.id_to_piece(i), processor.get_score(i) if unigram else -math.log(i + 1))
-            for i in range(processor.get_piece_size())]
+            for i in range(processor.get_piece_size())
+            if not (processor.is_control(i) or processor.is_unknown(i) or processor.is_byte(i) or processor.is_unused(i))]
 
 
 class TokenCounter:

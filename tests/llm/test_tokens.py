@@ -21,13 +21,25 @@ def _docs(spark):
 
 def test_counts_equal_the_unigram_tokenizer(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    same = Tokenizer(models.Unigram(vocabulary(path), unk_id=0, byte_fallback=True))
+    # The library wants pieces for unknown characters and bytes. They would match in texts, which here have none.
+    marks = [("<unk>", 0.0), *((f"<0x{byte:02X}>", 0.0) for byte in range(256))]
+    same = Tokenizer(models.Unigram(marks + vocabulary(path), unk_id=0, byte_fallback=True))
     same.pre_tokenizer = pre_tokenizers.Metaspace()
     found = token_counts(_docs(spark).where("doc_id is not null and text <> 'again' or text is null"), path).collect()
     assert {r.doc_id: r.n_tokens for r in found} == {i: len(same.encode(t or "").ids) for i, t in enumerate(TEXTS)}
     assert token_counts(_docs(spark).limit(0), path).count() == 0
 
 
+def test_control_pieces_in_texts_are_spelled_out(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    plain = Tokenizer(models.Unigram([("", 0.0), *vocabulary(path)], unk_id=0))
+    plain.pre_tokenizer = pre_tokenizers.Metaspace()
+    texts = ["<s>old price</s> new", "<0x41> and <unk>"]  # made up for the test
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.n_tokens for r in token_counts(docs, path).collect()}
+    assert found == {i: len(plain.encode(text).ids) for i, text in enumerate(texts)} and found[0] > 8
+
+
 def test_files_round_trip(spark):
     path, folder = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), tempfile.mkdtemp()
     tokenizer = Tokenizer.from_file(path)
