@@ -6,46 +6,62 @@ writes each stage's result as Parquet and reads it again for the next.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabscope.functions.columns import col
 from tabscope.llm import contamination, jobs, language_id, mixing, near_duplicates, sharding
 from tabscope.llm.common import stored
 from tabscope.session import table_path
 
 
+READ = ["doc_id", "text", "lang", "source"]
+
+
+def apart(docs: DataFrame) -> DataFrame:
+    """`docs` with the columns that no stage reads in one named `others`, so that no name of theirs can clash."""
+    others = [col(name) for name in docs.columns if name not in READ]
+    return docs.select(*READ, F.struct(F.lit(0), *others).alias("others"))
+
+
+def as_before(docs: DataFrame) -> list[Column]:
+    """The columns of `docs`, taken from what `apart` made of them."""
+    return [F.col(name) if name in READ else F.col("others")[name].alias(name) for name in docs.columns]
+
+
 def with_keys(docs: DataFrame) -> DataFrame:
     """`docs` stored with a `row_key` of its own for each row, as ids may be missing or repeat. Keys are in the order of the ids."""
     key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.monotonically_increasing_id().alias("row"))
-    return stored(docs.withColumn("row_key", key), "keyed-documents")
+    return stored(apart(docs).withColumn("row_key", key), "keyed-documents")
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without a letter, and those whose language stays unclear; set lang where it is missing."""
     languages, weights = language_id.learn(docs)
     # The whole row takes the place of the id, so every row is judged for itself.
-    found = language_id.identify(docs.select(F.struct(*docs.columns).alias("doc_id"), "text"), languages, weights)
+    rows = apart(docs)
+    found = language_id.identify(rows.select(F.struct(*rows.columns).alias("doc_id"), "text"), languages, weights)
     clear = found.where(f"lang_pred != '{language_id.UNKNOWN}' and score >= 0.5").select("doc_id.*", "lang_pred")
-    return clear.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    return clear.withColumn("lang", F.coalesce("lang", "lang_pred")).select(as_before(docs))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
     keyed = with_keys(docs)
     found = near_duplicates.near_duplicates(keyed.select(F.col("row_key").alias("doc_id"), "text"))
-    return keyed.join(found.where("not kept").select(F.col("doc_id").alias("row_key")), "row_key", "left_anti").select(docs.columns)
+    return keyed.join(found.where("not kept").select(F.col("doc_id").alias("row_key")), "row_key", "left_anti").select(as_before(docs))
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents of which a twentieth or more is benchmark text."""
     keyed = with_keys(docs)
     found = contamination.contamination(keyed.select(F.col("row_key").alias("doc_id"), "text"), spark.read.parquet(table_path(sf_dir, "benchmark")))
-    return keyed.join(found.where("contaminated").select(F.col("doc_id").alias("row_key")), "row_key", "left_anti").select(docs.columns)
+    return keyed.join(found.where("contaminated").select(F.col("doc_id").alias("row_key")), "row_key", "left_anti").select(as_before(docs))
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Choose four fifths of the tokens so that languages and sources come as close to equal weights as they can."""
-    return mixing.mix(docs, jobs.mix_levels(), jobs.text_words(), share=0.8).select(docs.columns)
+    return mixing.mix(apart(docs), jobs.mix_levels(), jobs.text_words(), share=0.8).select(as_before(docs))
 
 
 def shuffled_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
