@@ -19,14 +19,14 @@ READ = ["doc_id", "text", "lang", "source"]
 
 
 def apart(docs: DataFrame) -> DataFrame:
-    """`docs` with the columns that no stage reads in one named `others`, so that no name of theirs can clash."""
-    others = [col(name) for name in docs.columns if name not in READ]
-    return docs.select(*READ, F.struct(F.lit(0), *others).alias("others"))
+    """`docs` with the columns that no stage reads in one named `others`, by their places, so that no name of theirs can clash."""
+    others = [col(name).alias(f"c{i}") for i, name in enumerate(docs.columns) if name not in READ]
+    return docs.select(*[name for name in docs.columns if name in READ], F.struct(F.lit(0).alias("none"), *others).alias("others"))
 
 
 def as_before(docs: DataFrame) -> list[Column]:
     """The columns of `docs`, taken from what `apart` made of them."""
-    return [F.col(name) if name in READ else F.col("others")[name].alias(name) for name in docs.columns]
+    return [F.col(name) if name in READ else F.col(f"others.c{i}").alias(name) for i, name in enumerate(docs.columns)]
 
 
 def with_keys(docs: DataFrame) -> DataFrame:
