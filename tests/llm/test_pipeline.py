@@ -41,3 +41,16 @@ def test_stages_judge_rows_without_ids_or_with_repeated_ones(spark):
     assert found(corpus_pipeline.without_benchmark, [(None, passage), (None, other), (1, passage), (1, third)]) == [(1, third), (None, other)]
     assert found(corpus_pipeline.one_of_each_group, [(None, other), (2, other), (2, other), (2, third), (1, passage), (None, passage)]) == [
         (1, passage), (2, third), (2, other)]
+
+
+def test_columns_with_the_stages_own_names_pass_through(spark):
+    text = lambda word: " ".join(f"{word}{i}" for i in range(40))
+    folder = tempfile.mkdtemp()
+    spark.createDataFrame([(1, text("passage"))], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    names = ["lang_pred", "row_key", "mix_tokens", "mix_copies", "others", "score", "a.b"]
+    docs = spark.createDataFrame([(i, text(word), "en", "web", *([i] * len(names))) for i, word in enumerate(["one", "two", "six"])],
+                                 ["doc_id", "text", "lang", "source", *names])
+    for stage in (corpus_pipeline.known_language, corpus_pipeline.one_of_each_group, corpus_pipeline.without_benchmark, corpus_pipeline.mixed_sources):
+        found = stage(spark, docs, folder)
+        rows = found.collect()
+        assert found.columns == docs.columns and rows and all(set(row[4:]) == {row.doc_id} for row in rows)
