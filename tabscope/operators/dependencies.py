@@ -25,13 +25,15 @@ def column_dependencies(df: DataFrame, exclude: Iterable[str] = ()) -> DataFrame
     """
     fields = analysed_fields(df, exclude)
     names = [f.name for f in fields]
-    digests = df.select(*[F.unhex(F.md5(as_text(f.name, f.dataType))).alias(f"c{i}") for i, f in enumerate(fields)])
     places = range(len(fields))
-    pairs = [F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), F.col(f"c{i}").alias("a"), F.col(f"c{j}").alias("b")) for i in places for j in places if i < j]
     schema = "determinant string, dependent string, n_rows bigint, n_values bigint, n_kept bigint, strength double, baseline double"
-    if not pairs:
+    if len(fields) < 2:
         return df.sparkSession.createDataFrame([], schema)
-    met = materialize(digests.select(F.inline(F.array(*pairs))).groupBy("i", "j", "a", "b").agg(F.count("*").alias("n")))
+    cells = df.select(F.array(*[F.unhex(F.md5(as_text(f.name, f.dataType))) for f in fields]).alias("cells"))
+    # each cell with those behind it
+    left = cells.select("cells", F.posexplode("cells").alias("i", "a"))
+    pairs = left.select("i", "a", F.posexplode(F.slice("cells", F.col("i") + 2, F.lit(len(fields)))).alias("next", "b"))
+    met = materialize(pairs.groupBy("i", (F.col("i") + F.col("next") + 1).alias("j"), "a", "b").agg(F.count("*").alias("n")))
     both = met.unionByName(met.select(F.col("j").alias("i"), F.col("i").alias("j"), F.col("b").alias("a"), F.col("a").alias("b"), "n")).where("a is not null")
     kept = both.groupBy("i", "j", "a").agg(F.sum("n").alias("n"), F.max("n").alias("most")).groupBy("i", "j").agg(
         F.sum("n").alias("n_rows"), F.count("*").alias("n_values"), F.sum("most").alias("n_kept"))
