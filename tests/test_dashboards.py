@@ -95,3 +95,22 @@ def test_dashboards_may_share_widget_ids(spark, tmp_path):
         ("one", "w", "a", 1.0), ("one", "w", "b", 3.0), ("two", "w", "a", 0.0), ("two", "w", "b", 1.0)]
     status = spark.read.parquet(str(tmp_path / "out" / "status")).collect()
     assert {(r.dash_id, r.widget_id, r.status) for r in status} == {("one", "w", "ok"), ("two", "w", "ok"), ("three", "w", "error")}
+
+
+def test_charts_of_first_rows_read_on_where_values_are_rare(spark):
+    # made-up rows: `rare` has a value in every 50th row only
+    df = spark.range(40_000).selectExpr("id as row_no", "cast(id % 7 as string) as kind", "if(id % 50 = 3, cast(id as double), null) as rare", "cast(id as double) as full")
+    widgets = [dict(id=y, chartType="scatter", x="kind", y=y, color=None, agg="none", title="") for y in ("rare", "full")]
+    got = by_widget(dashboards.dashboard_data(df, widgets, "row_no")[0].collect())
+    assert sorted((r["item"], r["y"]) for r in got["rare"]) == [(i + 1, 50.0 * i + 3) for i in range(800)]
+    assert sorted((r["item"], r["y"]) for r in got["full"]) == [(i + 1, float(i)) for i in range(5000)]
+
+
+def test_medians_of_small_and_large_groups(spark, monkeypatch):
+    monkeypatch.setattr(dashboards, "SORTED_ROWS", 20)
+    df = spark.createDataFrame([(i, "large" if i % 2 else f"small{i % 6}", float(i * i % 101) if i % 10 else None) for i in range(120)] + [(120, "none", None)],
+                               "row_no bigint, kind string, pay double")
+    data, _ = dashboards.dashboard_data(df, [dict(id="m", chartType="bar", x="kind", y="pay", color=None, agg="median", title="")], "row_no")
+    ref = charts.group_agg_topk(df, "kind", "pay", ["median"]).orderBy("rank").collect()
+    assert [(r["x"], r["y"]) for r in data.orderBy("item").collect()] == [(r["x"], r["y"]) for r in ref]
+    assert ref[-1]["x"] == "none" and ref[-1]["y"] is None
