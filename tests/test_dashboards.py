@@ -114,3 +114,10 @@ def test_medians_of_small_and_large_groups(spark, monkeypatch):
     ref = charts.group_agg_topk(df, "kind", "pay", ["median"]).orderBy("rank").collect()
     assert [(r["x"], r["y"]) for r in data.orderBy("item").collect()] == [(r["x"], r["y"]) for r in ref]
     assert ref[-1]["x"] == "none" and ref[-1]["y"] is None
+
+
+def test_chart_data_takes_few_files_however_many_dashboards(spark, tmp_path):
+    df = spark.createDataFrame([(i, f"k{i}", float(i)) for i in range(20)], "row_no bigint, dept string, pay double")
+    rows = [dict(dash_id=f"dashboard{i}", id="w", chartType="bar", x="dept", y="pay", color=None, agg="sum", title="") for i in range(300)]
+    assert refresh(df, rows, "row_no", str(tmp_path / "out")).count() == 6000
+    assert len(list((tmp_path / "out" / "chart_data").rglob("*.parquet"))) < 300
