@@ -49,7 +49,8 @@ def text_index(catalog: DataFrame, max_n: int = 3, first_block: int = FIRST_BLOC
     text = searchable_text()
     # the empty text, also of an entry without any
     grams = F.array_distinct(F.flatten(F.array(F.array(F.lit("")), *[_grams(text, n) for n in range(1, max_n + 1)])))
-    postings = entries.select("block", "entry_id", F.explode(grams).alias("gram"))
+    # Sorted entries may stand in very few partitions, and their n-grams are far more than the entries.
+    postings = entries.repartition(entries.sparkSession.sparkContext.defaultParallelism * 4, "entry_id").select("block", "entry_id", F.explode(grams).alias("gram"))
     return TextIndex(entries, postings, postings.groupBy("gram").agg(F.count("*").alias("n_entries")))
 
 

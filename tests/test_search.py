@@ -172,3 +172,14 @@ def test_layout_goes_on_with_new_entries(spark, tmp_path):
     centers = {cell: sum(unit[name] for name, r in found.items() if r.new_cell == cell) for cell in range(1, 13)}
     centers = {cell: total / np.linalg.norm(total) for cell, total in centers.items()}
     assert all(unit[name] @ centers[r.new_cell] >= max(unit[name] @ center for center in centers.values()) - 1e-6 for name, r in found.items())
+
+
+def test_postings_hold_every_ngram_and_are_made_by_many_tasks(spark):
+    texts = ["", "a", "äß", "aaa b", "naïve 😀 crêpe", "x" * 40]
+    rows = [(f"e{i}", text, "f", i) for i, text in enumerate(texts)]
+    catalog = spark.createDataFrame(rows, "entry_id string, description string, filename string, created_at int")
+    postings = textsearch.text_index(catalog).postings
+    expected = {(f"e{i}", whole[at : at + n]) for i, text in enumerate(texts) for whole in [f"{text}\0f"]
+                for n in range(4) for at in range(len(whole) - n + 1)}
+    assert sorted((r.entry_id, r.gram) for r in postings.collect()) == sorted(expected)
+    assert postings.select(F.spark_partition_id()).distinct().count() > 1
