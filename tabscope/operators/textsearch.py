@@ -36,9 +36,13 @@ def searchable_text() -> F.Column:
 
 
 def _grams(text, n):
-    return F.when(F.length(text) >= n, F.array_distinct(F.transform(
-        F.sequence(F.lit(1), F.length(text) - n + 1), lambda i: F.substring(text, i, n)))) \
-        .otherwise(F.array().cast("array<string>"))
+    """The distinct `n`-grams of `text`. Letters are joined from arrays: cutting each n-gram out of the text would walk it from its start every time."""
+    letters = F.split(text, "")
+    found = letters
+    for size in range(2, n + 1):
+        count = F.greatest(F.length(text) - size + 1, F.lit(0))
+        found = F.zip_with(F.slice(found, F.lit(1), count), F.slice(letters, F.lit(size), count), lambda start, letter: F.concat(start, letter))
+    return F.when(F.length(text) >= n, F.array_distinct(found)).otherwise(F.array().cast("array<string>"))
 
 
 def text_index(catalog: DataFrame, max_n: int = 3, first_block: int = FIRST_BLOCK) -> TextIndex:
@@ -71,7 +75,8 @@ def text_search(searches: DataFrame, catalog: DataFrame, default_k: int = 10,
     index = index or text_index(catalog, max_n)
     asked = searches.select("search_id", F.lower("query_text").alias("q"), F.coalesce(F.col("k"), F.lit(default_k)).alias("k"))
     texts = asked.groupBy("q").agg(F.max("k").alias("wanted"))
-    grams = texts.select("q", "wanted", F.explode(_grams(F.col("q"), F.least(F.length("q"), F.lit(max_n)))).alias("gram"))
+    grams = texts.select("q", "wanted", F.explode(
+        F.when(F.length("q") >= max_n, _grams(F.col("q"), max_n)).otherwise(F.array("q"))).alias("gram"))
     # a text with an n-gram that no entry has finds nothing
     known = grams.join(index.grams, "gram", "left").groupBy("q", "wanted").agg(
         F.min(F.struct(F.coalesce("n_entries", F.lit(0)).alias("n_entries"), "gram")).alias("rarest"))
