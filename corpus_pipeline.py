@@ -32,7 +32,7 @@ def as_before(docs: DataFrame) -> list[Column]:
 def with_keys(docs: DataFrame) -> DataFrame:
     """`docs` stored with a `row_key` of its own for each row, as ids may be missing or repeat. Keys are in the order of the ids."""
     key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.monotonically_increasing_id().alias("row"))
-    return stored(apart(docs).withColumn("row_key", key), "keyed-documents")
+    return stored(apart(docs).withColumn("row_key", key), "keyed-documents", "zstd")
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
