@@ -158,3 +158,29 @@ def test_chat_trees_share_turns_and_read_back(spark):
     trees, _ = chat_trees(table)
     assert sum(r.text.count("<user>hi") for r in trees.collect()) == 1
     assert formatted_conversations(table.limit(0)).count() == 0
+
+
+def test_texts_are_learned_word_by_word():
+    # Words 0 to 5 with made-up costs, read one after the other.
+    rng = np.random.default_rng(4)
+    given = -np.log(rng.dirichlet(np.ones(6), 4).T)
+    texts = [rng.integers(0, 6, n) for n in (1, 40, 7, 1, 23)]
+
+    def expected(text):
+        weights, cost, before = np.full(6, 1 / 6), 0.0, []
+        for i, word in enumerate(text):
+            pairs = [b for a, b in zip(before, before[1:]) if a == before[-1]]
+            spelled = np.exp(-given[word, 1])
+            so_far = (before.count(word) + spelled) / (i + 1)
+            chances = np.array([*np.exp(-given[word]), so_far, (pairs.count(word) + so_far) / (len(pairs) + 1)])
+            total = weights @ chances
+            cost -= np.log(total)
+            weights = (1 - text_model.SHARE) * weights * chances / total + text_model.SHARE / 6
+            before.append(word)
+        return cost
+
+    words = np.concatenate(texts)
+    found = text_model.text_costs(words, given[words], np.array(list(map(len, texts))))
+    assert np.allclose(found, list(map(expected, texts)))
+    again = np.sort(texts[1])
+    assert not np.isclose(text_model.text_costs(again, given[again], np.array([40]))[0], found[1])
