@@ -18,6 +18,7 @@ NumPy. Entries are only joined to queries by cell id.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -46,6 +47,13 @@ def unit_vectors(df: DataFrame, id_col: str, vec_col: str) -> DataFrame:
     return Normalizer(p=2.0, inputCol="_v", outputCol="_u").transform(rows).select(id_col, vector_to_array("_u").alias("u"))
 
 
+def _slices(batches: Iterator[pd.DataFrame], rows: int = 1024) -> Iterator[pd.DataFrame]:
+    """The batches in short frames, so that a row of numbers for each cell doesn't fill a task's memory."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.iloc[start:start + rows]
+
+
 def assign(units: DataFrame, centers: np.ndarray) -> DataFrame:
     """Adds `cell` (0-based, ties to the lower index) and `sim` (cosine with its centroid).
 
@@ -252,46 +260,63 @@ def probes_for_recall(queries: DataFrame, cells: DataFrame, centers: np.ndarray,
 
 
 SCORED = "search_id bigint, k int, entry_id string, similarity double"
+PART_MEMBERS = 20_000
+CHUNK_QUERIES = 32_768
 
 
-def score_in_cells(pairs: DataFrame, members: DataFrame, chunk_queries: int = 4096) -> DataFrame:
-    """Best k members per (query, probed cell), scored one cell at a time.
+def score_in_cells(probed: DataFrame, members: DataFrame, sizes: list[int], n_queries: int) -> DataFrame:
+    """The best k members, at least `least` near, of the cells that each query probes.
 
-    `pairs`: search_id, k, qu, cell. `members`: entry_id, cell, u. Queries and
-    members of a cell meet in one pandas group and are scored with one matrix
-    product. A cell probed by many queries is split into chunks of about
-    `chunk_queries` queries (the member side, bounded by the cell size, is
-    repeated per chunk), so a hot cell never becomes one huge task.
+    `probed`: search_id, k, qu, least, cells. `members`: entry_id, cell, u. Members are
+    dealt into parts in the order of their cells, and a query goes to a part once, however
+    many of its cells it probes there. So vectors move in proportion to parts and not to
+    cells. Large cells reach over several parts, and many queries meet a part in chunks.
     """
-    spark = pairs.sparkSession
-    load = pairs.groupBy("cell").agg(F.count(F.lit(1)).alias("n")).collect()
-    splits = spark.createDataFrame([(r["cell"], max(1, math.ceil(r["n"] / chunk_queries))) for r in load],
-                                   "cell int, parts int")
-    # one row per cell: a bounded broadcast
-    q = pairs.join(F.broadcast(splits), "cell").withColumn(
-        "chunk", F.pmod(F.xxhash64("search_id"), F.col("parts")).cast("int")).drop("parts")
-    m = members.join(F.broadcast(splits), "cell").withColumn(
-        "chunk", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts")
-
-    def top(qp, mp):
-        if len(qp) == 0 or len(mp) == 0:
-            return pd.DataFrame({"search_id": [], "k": [], "entry_id": [], "similarity": []})
-        qm = np.stack(qp["qu"].to_numpy())
-        mm = np.stack(mp["u"].to_numpy())
-        sims = qm @ mm.T
-        ids = mp["entry_id"].to_numpy()
-        id_rank = np.argsort(np.argsort(ids, kind="stable"), kind="stable")
-        out_s, out_k, out_e, out_v = [], [], [], []
-        for i in range(len(qp)):
-            take = min(int(qp["k"].iat[i]), len(ids))
-            order = np.lexsort((id_rank, -sims[i]))[:take]
-            out_s.extend([qp["search_id"].iat[i]] * take)
-            out_k.extend([qp["k"].iat[i]] * take)
-            out_e.extend(ids[order])
-            out_v.extend(sims[i, order])
-        return pd.DataFrame({"search_id": out_s, "k": out_k, "entry_id": out_e, "similarity": out_v})
-
-    return q.groupBy("cell", "chunk").cogroup(m.groupBy("cell", "chunk")).applyInPandas(top, schema=SCORED)
+    ends = np.cumsum(sizes)
+    rows = max(1, min(PART_MEMBERS, math.ceil(ends[-1] / 16)))
+    starts = ends - sizes
+    chunks = max(1, math.ceil(n_queries / CHUNK_QUERIES))
+    start, size, first, last = (F.lit(x.astype("int64")) for x in (starts, np.maximum(sizes, 1), starts // rows, np.maximum(ends - 1, starts) // rows))
+    place = F.get(start, F.col("cell")) + F.pmod(F.xxhash64("entry_id"), F.get(size, F.col("cell")))
+    m = members.withColumn("part", F.floor(place / rows)).withColumn("chunk", F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))))
+    parts = F.array_distinct(F.flatten(F.transform("cells", lambda c: F.sequence(F.get(first, c), F.get(last, c)))))
+    q = probed.withColumn("part", F.explode(parts)).withColumn("chunk", F.pmod(F.xxhash64("search_id"), F.lit(chunks)).cast("int")).withColumn(
+        "cells", F.filter("cells", lambda c: (F.get(first, c) <= F.col("part")) & (F.get(last, c) >= F.col("part"))))
+
+    def best(qp: pd.DataFrame, mp: pd.DataFrame) -> pd.DataFrame:
+        names = "search_id", "k", "entry_id", "similarity"
+        if not len(qp) or not len(mp):
+            return pd.DataFrame([], columns=names, dtype=object)
+        mp = mp.sort_values("cell")
+        ids, units, (cells, begins) = mp["entry_id"].to_numpy(), np.stack(mp["u"].to_numpy()), np.unique(mp["cell"], return_index=True)
+        spans = dict(zip(cells, map(slice, begins, [*begins[1:], len(ids)])))
+        order = np.argsort(np.argsort(ids))
+        found = [_nearest(some, ids, order, units, spans) for some in _slices(iter([qp]), 256)]
+        return pd.DataFrame(dict(zip(names, map(np.concatenate, zip(*found)))))
+
+    return q.groupBy("part", "chunk").cogroup(m.groupBy("part", "chunk")).applyInPandas(best, schema=SCORED)
+
+
+def _nearest(queries: pd.DataFrame, ids: np.ndarray, order: np.ndarray, units: np.ndarray, spans: dict[int, slice]) -> tuple[np.ndarray, ...]:
+    """search_id, k, entry_id and similarity of the best k of the members (`ids`, their `order`, `units`) for each query, among the `spans` of the cells that it probes."""
+    asked, k, least = np.stack(queries["qu"].to_numpy()), queries["k"].to_numpy(), queries["least"].to_numpy()
+    near = np.full((len(asked), len(ids)), -9.0)
+    cells = np.concatenate(queries["cells"].to_numpy())
+    who = np.repeat(np.arange(len(asked)), queries["cells"].map(len))
+    for cell in np.unique(cells):
+        if cell in spans:
+            rows = who[cells == cell]
+            near[rows, spans[cell]] = asked[rows] @ units[spans[cell]].T
+    if least.min() < -1 and k.max() < len(ids):
+        least = np.maximum(least, np.partition(near, -k.max(), axis=1)[:, -k.max()] - EPS)
+    row, member = np.nonzero(near >= np.maximum(least, -2)[:, None])
+    # equal vectors may differ in the last digits of their products
+    similarity = np.round(near[row, member], 12)
+    by_rank = np.lexsort((order[member], -similarity, row))
+    row, member, similarity = row[by_rank], member[by_rank], similarity[by_rank]
+    kept = np.arange(len(row)) - np.searchsorted(row, row) < k[row]
+    row, member = row[kept], member[kept]
+    return queries["search_id"].to_numpy()[row], k[row], ids[member], similarity[kept]
 
 
 def search(queries: DataFrame, cells: DataFrame, centers: np.ndarray, radius: list[float],
@@ -306,18 +331,17 @@ def search(queries: DataFrame, cells: DataFrame, centers: np.ndarray, radius: li
     if len(centers) == 0:  # no usable vectors: no results
         return queries.sparkSession.createDataFrame([], "search_id bigint, rank int, entry_id string, similarity double")
     bounded = cell_bounds(queries, centers, radius, probes, sizes)
-    members = cells.select("entry_id", "cell", "u")
-    first_cells = bounded.select("search_id", "k", "qu", F.explode("probe").alias("cell"))
-    first = _top_k(score_in_cells(first_cells, members))
+    members, held, n_queries = cells.select("entry_id", "cell", "u"), sizes or cell_sizes(cells, len(centers)), queries.count()
+    first_cells = bounded.select("search_id", "k", "qu", F.lit(-2.0).alias("least"), F.col("probe").alias("cells"))
+    first = _top_k(score_in_cells(first_cells, members, held, n_queries))
     if not exact or probes >= len(centers):  # approximate, or every cell was already probed
         return first.select("search_id", "rank", "entry_id", "similarity")
     first = first.cache()
     kth = first.groupBy("search_id").agg(
-        F.when(F.count(F.lit(1)) >= F.first("k"), F.min("similarity")).otherwise(F.lit(-2.0)).alias("kth"))
-    rest = bounded.join(kth, "search_id", "left").select(
-        "search_id", "k", "qu",
-        F.explode(F.filter(F.sequence(F.lit(0), F.size("bounds") - 1),
-                           lambda i: (F.element_at("bounds", i + 1) >= F.coalesce("kth", F.lit(-2.0)) - EPS)
-                           & ~F.array_contains("probe", i))).alias("cell"))
-    both = first.select("search_id", "k", "entry_id", "similarity").unionByName(score_in_cells(rest, members))
+        F.when(F.count(F.lit(1)) >= F.first("k"), F.min("similarity") - EPS).otherwise(F.lit(-2.0)).alias("kth"))
+    rest = bounded.join(kth, "search_id", "left").withColumn("least", F.coalesce("kth", F.lit(-2.0))).select(
+        "search_id", "k", "qu", "least",
+        F.filter(F.sequence(F.lit(0), F.size("bounds") - 1),
+                 lambda i: (F.get("bounds", i) >= F.col("least")) & ~F.array_contains("probe", i)).alias("cells"))
+    both = first.select("search_id", "k", "entry_id", "similarity").unionByName(score_in_cells(rest, members, held, n_queries))
     return _top_k(both).select("search_id", "rank", "entry_id", "similarity")

@@ -183,3 +183,20 @@ def test_postings_hold_every_ngram_and_are_made_by_many_tasks(spark):
                 for n in range(4) for at in range(len(whole) - n + 1)}
     assert sorted((r.entry_id, r.gram) for r in postings.collect()) == sorted(expected)
     assert postings.select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_large_cells_and_many_queries_are_divided(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "PART_MEMBERS", 5)
+    monkeypatch.setattr(vectors, "CHUNK_QUERIES", 3)
+    rng = np.random.default_rng(8)
+    units, asked = (x / np.linalg.norm(x, axis=1, keepdims=True) for x in (rng.normal(size=(60, 4)), rng.normal(size=(10, 4))))
+    cell = [0] * 40 + [1] * 3 + [3] * 17
+    members = spark.createDataFrame([(f"e{i:02d}", cell[i], u.tolist()) for i, u in enumerate(units)], "entry_id string, cell int, u array<double>")
+    queries = spark.createDataFrame([(i, 4, u.tolist(), -2.0, [0, 2, 3]) for i, u in enumerate(asked)],
+                                    "search_id long, k int, qu array<double>, least double, cells array<int>")
+    found = {}
+    for r in vectors.score_in_cells(queries, members, [40, 3, 0, 17], 10).collect():
+        found.setdefault(r.search_id, []).append((-r.similarity, r.entry_id))
+    for i, u in enumerate(asked):
+        near = sorted((-round(float(u @ v), 12), f"e{j:02d}") for j, v in enumerate(units) if cell[j] != 1)[:4]
+        assert [name for _, name in sorted(found[i])[:4]] == [name for _, name in near]
