@@ -69,9 +69,7 @@ def assign(units: DataFrame, centers: np.ndarray) -> DataFrame:
 
     def score(batches):
         c = bc.value
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
+        for pdf in _slices(batches):
             x = np.stack(pdf["u"].to_numpy())
             sims = x @ c.T
             best = np.argmax(sims, axis=1)
@@ -216,9 +214,7 @@ def cell_bounds(queries: DataFrame, centers: np.ndarray, radius: list[float], pr
 
     def score(batches):
         c, r, size = bc.value
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
+        for pdf in _slices(batches):
             q = np.stack(pdf["qu"].to_numpy())
             theta = np.arccos(np.clip(q @ c.T, -1.0, 1.0))
             bounds = np.where(theta <= r, 1.0, np.cos(np.maximum(theta - r, 0.0)))
