@@ -160,6 +160,8 @@ def cosine_cells(units: DataFrame, n_cells: int | None = None, seed: int = 7,
     if len(centers) < c:  # the vectors that the earlier layout serves worst
         far = assign(units, centers).orderBy("sim", units.columns[0]).limit(c - len(centers)).select("u").collect()
         centers = np.vstack([centers, *[np.asarray(row["u"], dtype=float) for row in far]])
+    # Every task sends a sum for each cell in every step, so more tasks than cores only move more.
+    units = units.coalesce(units.sparkSession.sparkContext.defaultParallelism)
     closest, idle = -math.inf, 0
     while True:
         assigned = assign(units, centers)

@@ -200,3 +200,8 @@ def test_large_cells_and_many_queries_are_divided(spark, monkeypatch):
     for i, u in enumerate(asked):
         near = sorted((-round(float(u @ v), 12), f"e{j:02d}") for j, v in enumerate(units) if cell[j] != 1)[:4]
         assert [name for _, name in sorted(found[i])[:4]] == [name for _, name in near]
+
+
+def test_layout_steps_use_no_more_tasks_than_cores(spark):
+    units = spark.range(200).repartition(60).selectExpr("string(id) entry_id", "array(cos(id), sin(id)) u")
+    assert vectors.cosine_cells(units)[0].rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
