@@ -157,3 +157,9 @@ def test_landing_twice_writes_each_file_once(spark, tmp_path):
     assert jobs.read_quarantine(spark, out).count() == 3
     t = jobs.read_upload_table(spark, out, 2).collect()
     assert [tuple(r) for r in t] == [("Smith, J", 'said "hi"'), ("multi\r\nline", "x"), ("last", "")]
+
+
+def test_records_are_not_sent_through_the_driver(spark):
+    records = spark.createDataFrame([(1, 0, ["a"]), (1, 1, ["x"])], "file_id long, record long, fields array<string>")
+    cells = U.cells(records, U.headers(records))
+    assert "Broadcast" not in cells._jdf.queryExecution().executedPlan().toString() and cells.first().value == "x"
