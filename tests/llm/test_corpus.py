@@ -113,6 +113,16 @@ def test_many_equal_rows_spread_over_buckets(spark):
     assert {r["count"] for r in rows.groupBy("shard").count().collect()} == {857, 858}
 
 
+def test_shards_move_each_row_once(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the buckets' sizes were not known to be small
+    try:
+        plan = sharding.shuffled_shards(spark.range(100).withColumn("text", F.lit("same")), 7)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_each_epoch_has_its_own_order(spark):
     docs = spark.range(1000).select("id", F.lit("a").alias("source"), F.lit("x").alias("mix_part"))
     most = []
