@@ -214,3 +214,17 @@ def test_long_texts_are_counted_whole(spark):
     assert tuple(found["notes"]) == ("notes", 8, 6, same + "a", 2)
     assert tuple(found["words"]) == ("words", 7, 4, "long " * 20, 3)
     assert [r.distinct_count for r in profile.column_profile(table, EX).collect()] == [6, 4, 9]
+
+
+def test_first_values_sort_few_rows(spark):
+    df = spark.range(0, 20_000, 1, 4).selectExpr(
+        "20000 - id AS row_no", "string(id) AS a", "if(id % 3 = 0, id, null) AS b", "if(id = 5, 'x', null) AS c", "string(null) AS d")
+    fields = df.schema.fields[1:]
+    assert profile.early_values(df, fields, "row_no", 3).count() < 200
+    found = {r["position"]: r["sample"] for r in profile.first_values(df, fields, "row_no").collect()}
+    assert found == {1: ["19999", "19998", "19997"], 2: ["19998", "19995", "19992"], 3: ["x"]}
+
+
+def test_first_values_keep_repeated_and_missing_orders(spark):
+    df = spark.createDataFrame([(2, "c"), (None, "a"), (1, "b"), (1, "b"), (3, "d")] * 2, "row_no long, v string")
+    assert profile.first_values(df, df.schema.fields[1:], "row_no", 7).first()["sample"] == ["a", "a", "b", "b", "b", "b", "c"]
