@@ -228,3 +228,13 @@ def test_first_values_sort_few_rows(spark):
 def test_first_values_keep_repeated_and_missing_orders(spark):
     df = spark.createDataFrame([(2, "c"), (None, "a"), (1, "b"), (1, "b"), (3, "d")] * 2, "row_no long, v string")
     assert profile.first_values(df, df.schema.fields[1:], "row_no", 7).first()["sample"] == ["a", "a", "b", "b", "b", "b", "c"]
+
+
+def test_a_task_counts_values_of_some_columns(spark):
+    df = spark.range(0, 50, 1, 2).selectExpr(*[f"id % {i + 2} AS c{i}" for i in range(9)])
+    counts = profile.value_counts(df, df.schema.fields)
+    found = {}
+    for r in counts.collect():
+        found.setdefault(r["position"], {})[r["head"]] = r["n"]
+    assert found == {i + 1: {str(v): len(range(v, 50, i + 2)) for v in range(i + 2)} for i in range(9)}
+    assert "Union" in counts._jdf.queryExecution().executedPlan().toString()
